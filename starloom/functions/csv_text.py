@@ -15,7 +15,7 @@ _RECORD = r'(?:"[^"]*+"?|[^"\r\n]++|\r(?!\n))++'
 
 
 def without_byte_order_mark(content: Column) -> Column:
-    return F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    return F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
 
 
 def is_well_quoted(text: Column) -> Column:

@@ -8,7 +8,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starloom.files import exists, materialize
@@ -31,6 +31,7 @@ from starloom.schemas import (
     RAW_ORDERS,
     Table,
 )
+from starloom.session import cached, one_row
 from starloom.sinks.parquet import replace_partitions
 from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import Warehouse
@@ -41,7 +42,11 @@ log = logging.getLogger(__name__)
 # An order stays in the partition of the month in which it was first stored, so corrections rewrite recent months only.
 ORDER_STATE = Table("order_state", {**RAW_ORDERS.types, "first_month": DATE}, partition_by=("first_month",))
 CUSTOMER_STATE = Table("customer_state", CUSTOMER_CHANGES.types)
-ARTICLE_STATE = Table("article_state", {**RAW_ARTICLES.types, "views_7d_rolling": LONG, "rank_in_category": INT})
+ARTICLE_STATE = Table(
+    "article_state",
+    {**RAW_ARTICLES.types, "views_7d_rolling": LONG, "rank_in_category": INT, "month": DATE},
+    partition_by=("month",),
+)
 CORRECTION_PRECEDENCE = (
     "batch_date",
     "status",
@@ -107,10 +112,58 @@ def upsert_customers(changes: DataFrame, state: Snapshots) -> None:
     state.write(customers.latest_state(state.read().unionByName(conform(changes, CUSTOMER_STATE))))
 
 
+def _month_list(months: Sequence[Row]) -> Column:
+    return F.lit([month for (month,) in months]).cast("array<date>")
+
+
+def _with_neighbours(months: Sequence[Row], sizes: DataFrame, direction: int) -> list[Row]:
+    """Add the months that hold any category's next few articles after (1) or before (-1) one of the given months.
+
+    sizes has the articles per category and month. Undated articles come before all others.
+    """
+
+    def place(month: Column) -> Column:
+        return direction * F.coalesce(F.unix_date(month), F.lit(float("-inf")))
+
+    months_passed = F.size(F.filter(_month_list(months), lambda given: place(given) < place(F.col("month"))))
+    gap = Window.partitionBy("category", "months_passed").orderBy(place(F.col("month")))
+    others = sizes.where(~in_partitions(months)).withColumn("months_passed", months_passed)
+    within_reach = others.withColumn("between", F.sum("articles").over(gap) - F.col("articles")).where(
+        (F.col("months_passed") > 0) & (F.col("between") < star.ROLLING_ARTICLES - 1)
+    )
+    return [*months, *within_reach.select("month").distinct().collect()]
+
+
 def refresh_articles(deliveries: DataFrame, state: Snapshots) -> None:
-    """Merge recounted articles into an ARTICLE_STATE table, so that rolling views and ranks follow them."""
-    versions = state.read().select(*RAW_ARTICLES.columns).unionByName(deliveries)
-    state.write(star.article_performance(editorial.current_articles(versions)))
+    """Merge new and recounted articles into an ARTICLE_STATE table, so that rolling views and ranks follow them.
+
+    The months that gain or lose an article are rewritten, and so are those that their rolling sums reach into.
+    Read the table through current_performance.
+    """
+    month = month_start("published_at").alias("month")
+    delivered = deliveries.where(F.col("article_id").isNotNull()).select(*RAW_ARTICLES.columns, month)
+    if not state.versions():
+        state.write(star.article_performance(editorial.current_articles(delivered)))
+        return
+    stored = state.read().where(F.col("article_id").isNotNull()).select(*delivered.columns)
+    recounted = stored.join(delivered.select("article_id").distinct(), "article_id", "semi")
+    touched = recounted.unionByName(delivered).select("month").distinct().collect()
+    if not touched:
+        return
+    with cached(stored.groupBy("category", "month").agg(F.count("*").alias("articles"))) as sizes:
+        rewritten = _with_neighbours(touched, sizes, 1)
+        needed = _with_neighbours(rewritten, sizes, -1)
+
+    versions = stored.where(in_partitions(needed)).unionByName(delivered)
+    performance = star.article_performance(editorial.current_articles(versions)).where(in_partitions(rewritten))
+    # One row without an id per month makes sure that a month is replaced even if it has lost its last article.
+    placeholders = one_row(deliveries.sparkSession).select(F.explode(_month_list(rewritten)).alias("month"))
+    state.write(performance.unionByName(placeholders, allowMissingColumns=True))
+
+
+def current_performance(state: Snapshots) -> DataFrame:
+    """Each stored article with its rolling views and daily rank."""
+    return state.read().where(F.col("article_id").isNotNull()).drop("batch_date", "month")
 
 
 def _ordered_in(month: dt.date | None) -> Column:

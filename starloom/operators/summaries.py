@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import column, first_match, sum_or_zero
+from starloom.session import one_row
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -40,7 +41,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
     counted = values.select("_column", "_rows", is_value.alias("_is_value"), length.alias("_length"))
     # An empty table has no groups, yet each of its columns gets a row.
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("_column"))
+    every_column = one_row(rows.sparkSession).select(F.explode(F.lit(names)).alias("_column"))
     value_rows = F.when(F.col("_is_value"), F.col("_rows"))
     return (
         counted.unionByName(every_column, allowMissingColumns=True)

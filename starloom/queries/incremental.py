@@ -135,7 +135,7 @@ def article_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     state = _new_state(spark, jobs.ARTICLE_STATE)
     for days in (THROUGH_RUN, AFTER_RUN):
         jobs.refresh_articles(days.select(articles), state)
-    return state.read().select(*schemas.ARTICLES.columns, "views_7d_rolling", "rank_in_category")
+    return jobs.current_performance(state)
 
 
 ARTICLE_PERFORMANCE_REFRESH_SQL = f"FROM {sql.article_performance(sql.CURRENT_ARTICLES)}"

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.files import scratch_folder
+from starloom.files import materialize, scratch_folder
 from starloom.jobs.ingest import ingest_articles, ingest_products
 from starloom.plans.extracts import product_requests
 from starloom.queries import shared_sql as sql
 from starloom.queries.inputs import Inputs
-from starloom.sources.responses import discover_fields, explode_records
+from starloom.sources.responses import discover_fields, explode_records, flatten_records, infer_layout
 
 
 def article_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,14 @@ API_RETRY_OUTCOMES_SQL = f"""
         ON answers.request_id = settled.request_id AND attempt = attempts_used"""
 
 
+def _with_underscores(flat: DataFrame) -> DataFrame:
+    return flat.toDF(*(name.replace(".", "_") for name in flat.columns))
+
+
 def product_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product service's nested records as a flat table, and give it with underscores for the dots."""
-    products = ingest_products(Inputs(spark, data_dir).product_responses(), scratch_folder(spark, "products")).accepted
-    return products.toDF(*(name.replace(".", "_") for name in products.columns))
+    products = ingest_products(Inputs(spark, data_dir).product_responses(), scratch_folder(spark, "products"))
+    return _with_underscores(products.accepted)
 
 
 def _number_at(path: str) -> str:
@@ -58,6 +62,13 @@ PRODUCT_API_INGEST_SQL = f"""
     FROM {sql.PRODUCT_RECORDS}"""
 
 
+def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product records with a column for every member that occurs in any of them, without a declared layout."""
+    requests = product_requests(Inputs(spark, data_dir).product_responses())
+    records = materialize(explode_records(requests, ["request_id"]), "products")
+    return _with_underscores(flatten_records(records, infer_layout(records)))
+
+
 def product_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dotted path in the product JSON, with the types of its values and how many records have each."""
     return discover_fields(explode_records(product_requests(Inputs(spark, data_dir).product_responses()), []))

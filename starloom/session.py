@@ -1,5 +1,7 @@
 """Starting a Spark session and sharing it between independent jobs."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +15,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_settings_lock = threading.Lock()
+_settings_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def start_session(app_name: str = "starloom") -> SparkSession:
     """The session of the command line. Master, memory and shuffle partitions are left to spark-submit."""
@@ -25,24 +30,35 @@ def start_session(app_name: str = "starloom") -> SparkSession:
     )
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row to select constants from. Unlike createDataFrame, this starts no Python worker."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in values}
+def default_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session hasn't made itself.
+
+    Blocks may overlap in threads. A setting is withdrawn when the last block that uses it ends.
+    """
+    with _settings_lock:
+        ours = [name for name in values if _settings_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, str(values[name]))
+            _settings_users[spark, name] += 1
     try:
-        for name, value in values.items():
-            spark.conf.set(name, str(value))
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in ours:
+                _settings_users[spark, name] -= 1
+                if not _settings_users[spark, name]:
+                    del _settings_users[spark, name]
+                    spark.conf.unset(name)
 
 
 @contextmanager

@@ -2,22 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from starloom.schemas import Table
+from starloom.session import default_settings
 from starloom.sources.parquet import read_table
 
+# Spark merges tasks by their bytes alone, which would leave one task to open the files of hundreds of small partitions.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def check_partition_columns(columns: Sequence[str], partition_by: Sequence[str]) -> None:
     if absent := [name for name in partition_by if name not in columns]:
         raise ValueError(f"can't partition by absent columns: {', '.join(absent)}")
 
 
-def _overwriting(rows: DataFrame, partition_by: Sequence[str], scope: str, rebalance: bool) -> DataFrameWriter:
+def _save(rows: DataFrame, folder: str, partition_by: Sequence[str], scope: str, rebalance: bool) -> None:
     check_partition_columns(rows.columns, partition_by)
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by)
+    with default_settings(rows.sparkSession, _KEEP_SMALL_TASKS if partition_by else {}):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(folder)
 
 
 def overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
@@ -26,7 +31,7 @@ def overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), re
     Rebalancing costs a shuffle. It gives a small partition a single file instead of one per task, and still spreads
     a large partition over many tasks.
     """
-    _overwriting(rows, partition_by, "static", rebalance).parquet(folder)
+    _save(rows, folder, partition_by, "static", rebalance)
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
@@ -40,4 +45,4 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]
 
     Spark swaps them in only after every task has succeeded, so rows may be computed from the same folder.
     """
-    _overwriting(rows, partition_by, "dynamic", rebalance=True).parquet(folder)
+    _save(rows, folder, partition_by, "dynamic", rebalance=True)

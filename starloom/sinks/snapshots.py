@@ -1,5 +1,7 @@
 """Tables that are computed from their own previous content."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import files
@@ -8,6 +10,11 @@ from starloom.sinks.parquet import overwrite
 from starloom.sources.parquet import empty_table
 
 
+def _version_and_rest(path: str) -> tuple[int, str]:
+    version, _, rest = path.rpartition("/version=")[2].partition("/")
+    return int(version), rest
+
+
 class Snapshots:
     """A Parquet table that is never changed in place: every write goes to the next folder version=<n>.
 
@@ -24,18 +31,20 @@ class Snapshots:
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
         markers = files.glob(self._spark, f"{self._folder}/version=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+        return sorted(version for version, _ in map(_version_and_rest, markers))
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
     def _history(self) -> list[list[str]]:
         """For each partition, its complete folders from oldest to newest."""
-        depth = len(self.table.partition_by)
-        by_partition: dict[str, list[str]] = {}
-        for version in self.versions():
-            for path in files.glob(self._spark, f"{self._folder}/version={version}" + "/*=*" * depth):
-                by_partition.setdefault(path.rpartition(f"/version={version}")[2], []).append(path)
+        complete = set(self.versions())
+        folders = files.glob(self._spark, f"{self._folder}/version=*" + "/*=*" * len(self.table.partition_by))
+        by_partition = defaultdict(list)
+        for folder in sorted(folders, key=_version_and_rest):
+            version, partition = _version_and_rest(folder)
+            if version in complete:
+                by_partition[partition].append(folder)
         return list(by_partition.values())
 
     def read(self) -> DataFrame:

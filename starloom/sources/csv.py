@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import files
 from starloom.functions import csv_text
-from starloom.functions.columns import first_match
+from starloom.functions.columns import column, first_match
 from starloom.functions.text import null_if_missing, parse_integer, parse_number
 from starloom.operators.cleaning import blank_missing_markers, values_needed
 
@@ -18,12 +19,40 @@ def _require_files(spark: SparkSession, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files that share one header. Every cell stays text, and missing markers become null.
 
-    A file with another header fails the read instead of being matched by position. Quoted line breaks keep Spark
-    from splitting a file, so turn multi_line off for very large files that have none.
+    A short record is filled up with nulls. A record with too many cells, or a file with another header, fails the
+    read, because its values would land in the wrong columns. Quoted line breaks keep Spark from splitting a file,
+    so turn multi_line off for very large files that have none.
     """
     _require_files(spark, path)
-    cells = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    return blank_missing_markers(cells)
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    header = reader.csv(path).schema
+    with_text = T.StructType([*header, T.StructField("_misfit", T.StringType())])
+    cells = reader.csv(path, with_text, columnNameOfCorruptRecord="_misfit")
+    overlong = F.size(csv_text.split_cells(F.col("_misfit"))) > len(header)
+    complaint = F.concat(F.lit(f"a CSV record has more than {len(header)} cells: "), "_misfit")
+    return blank_missing_markers(cells.where(F.when(overlong, F.raise_error(complaint)).isNull()).drop("_misfit"))
+
+
+def with_inferred_types(cells: DataFrame) -> DataFrame:
+    """Give each text column the narrowest of bigint, double and string that holds all its cells. This takes a pass.
+
+    As in infer_types, a column of integers with gaps becomes double, and dates stay text.
+    """
+    texts = {name: column(name) for name, kind in cells.dtypes if kind == "string"}
+    if not texts:
+        return cells
+    narrowest = (
+        first_match(
+            {
+                "bigint": F.bool_and(parse_integer(text).isNotNull()),
+                "double": F.bool_and(text.isNull() | parse_number(text).isNotNull()),
+            },
+            otherwise="string",
+        )
+        for text in texts.values()
+    )
+    kinds = cells.agg(*narrowest).first()
+    return cells.withColumns({name: text.cast(kind) for (name, text), kind in zip(texts.items(), kinds)})
 
 
 def read_drop(spark: SparkSession, path: str) -> DataFrame:
@@ -33,8 +62,8 @@ def read_drop(spark: SparkSession, path: str) -> DataFrame:
 
 
 def whole_files(texts: DataFrame) -> DataFrame:
-    """Name the rows of a batch or streaming whole-text read after their files."""
-    return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    """Name the rows of a batch or streaming whole-text read after their files' paths."""
+    return texts.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
 
 
 def with_header(drop: DataFrame) -> DataFrame:

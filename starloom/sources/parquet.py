@@ -12,12 +12,12 @@ from starloom.functions.columns import column
 from starloom.functions.dates import instant_as_utc
 from starloom.operators.summaries import union_all
 from starloom.schemas import Table
-from starloom.session import concurrently
+from starloom.session import concurrently, one_row
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in table.types.items())
-    return spark.range(0).where(F.lit(False)).select(*nulls)
+    return one_row(spark).where(F.lit(False)).select(*nulls)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -3,6 +3,7 @@
 An answer has a status_code, which is null on a timeout, and a body.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -84,6 +85,20 @@ def flatten_records(records: DataFrame, layout: T.StructType, quoted_numbers: bo
     return records.select(*(name for name in records.columns if name != "record"), *columns)
 
 
+def infer_layout(records: DataFrame) -> T.StructType:
+    """The layout of the column record, for services that declare none. This takes a pass over all records.
+
+    A member whose values have no type in common, or are always null, is read as text.
+    """
+    (shape,) = records.agg(F.schema_of_variant_agg("record")).first()
+    if not shape.startswith("OBJECT"):
+        return T.StructType()
+    spark_names = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+    # Member names are quoted or followed by a colon, and stay as they are.
+    words = r"`[^`]*`|\w+:?"
+    return T.StructType.fromDDL(re.sub(words, lambda word: spark_names.get(word[0], word[0]), shape))
+
+
 def _leaves(layout: T.StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], T.DataType]]:
     for field in layout:
         if isinstance(field.dataType, T.StructType):

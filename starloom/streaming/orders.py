@@ -19,7 +19,7 @@ from starloom.operators.cleaning import PASSED, missing_verdicts, split_by_verdi
 from starloom.operators.joins import HotKeys, salted_join
 from starloom.plans import csv_drop, csv_star, star
 from starloom.schemas import AUDIT, DATE, DOUBLE, FACT_ORDERS, LONG, ORDERS, STRING, TIMESTAMP, Table
-from starloom.session import concurrently
+from starloom.session import concurrently, one_row
 from starloom.sinks.parquet import overwrite
 from starloom.sinks.snapshots import Snapshots
 from starloom.sources.csv import accepted_files, parse_drop
@@ -163,6 +163,6 @@ def _pinned(spark: SparkSession, hot: HotKeys, folder: str) -> HotKeys:
     """The hot left keys that were first saved in a folder."""
     if not exists(spark, f"{folder}/_SUCCESS"):
         keys = F.lit(list(hot.left)).cast("array<bigint>")
-        overwrite(spark.range(1, numPartitions=1).select(keys.alias("keys"), F.lit(hot.spread).alias("spread")), folder)
+        overwrite(one_row(spark).select(keys.alias("keys"), F.lit(hot.spread).alias("spread")), folder)
     saved = spark.read.schema("keys array<bigint>, spread int").parquet(folder).first()
     return HotKeys(left=tuple(saved["keys"]), spread=saved["spread"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.schemas import Table
-from starloom.session import settings
+from starloom.session import default_settings
 from starloom.sinks.snapshots import Snapshots
 from starloom.sources.csv import whole_files
 
@@ -49,9 +49,8 @@ class Progress:
         """Start or resume a stream. Settings that the session has made itself are respected."""
         # State partitions are never coalesced, so by default there is one per core.
         defaults = {_PARTITIONS: spark.sparkContext.defaultParallelism, **(_STATE_ON_DISK if large_state else {})}
-        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with settings(spark, unset):
+        with default_settings(spark, defaults):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def append_to(self, rows: DataFrame, folder: str, table: Table) -> StreamingQuery:

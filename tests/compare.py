@@ -8,34 +8,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-SOURCE_TABLES = (
-    "raw_orders",
-    "csv_orders",
-    "order_csv_files",
-    "source_customers",
-    "customer_changes",
-    "raw_articles",
-    "article_responses",
-    "product_responses",
-)
+from tests.rows import SOURCE_TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A database with copies of the source tables. Filters on the files themselves could skip NaN."""
     database = duckdb.connect()
-    for name in SOURCE_TABLES:
-        database.register("loaded", pq.read_table(f"{data_dir}/{name}.parquet"))
-        database.execute(f"CREATE TABLE {name} AS SELECT * FROM loaded")
+    for table in SOURCE_TABLES:
+        database.register("loaded", pq.read_table(f"{data_dir}/{table.name}.parquet"))
+        database.execute(f"CREATE TABLE {table.name} AS SELECT * FROM loaded")
     return database
 
 
-def run_sql(database: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
-    return database.sql(sql).to_arrow_table()
-
-
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digits of a sum can't change the order of different rows."""
-    exact = repr([None if isinstance(value, float) else value for value in row])
+    exact = repr([float if isinstance(value, float) else value for value in row])
     return exact, [(1, 0) if math.isnan(value) else (0, value) for value in row if isinstance(value, float)]
 
 
@@ -56,9 +43,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, database: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The result has the statement's column names, types and rows."""
-    actual, expected = result.toArrow(), run_sql(database, sql)
+    expected = database.sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(*(zip(*(column.to_pylist() for column in table.columns)) for table in (actual, expected)))
