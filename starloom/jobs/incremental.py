@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.files import exists, materialize
 from starloom.functions.columns import all_of, all_present, any_of
 from starloom.functions.dates import month_start, timestamp_literal
-from starloom.operators.joins import find_hot_keys, join_null_safe, salted_join
+from starloom.operators.joins import find_hot_keys, join_null_safe, look_up, salted_join
 from starloom.operators.versions import latest_versions
 from starloom.plans import customers, editorial, extracts, star
 from starloom.run import Run
@@ -77,8 +77,7 @@ def append_new_orders(deliveries: DataFrame, warehouse: Warehouse, table: str =
         first_deliveries = materialize(first_deliveries, "new-order-ids")
         if first_deliveries.isEmpty():
             return
-    on = ["order_id", "batch_date"]
-    new = salted_join(valid.distinct(), first_deliveries, on, "inner", hot=find_hot_keys(valid, None, on))
+    new = look_up(valid.distinct(), first_deliveries, ["order_id", "batch_date"], "inner", like_rows=valid)
     warehouse.append(new.select(*ORDERS.columns, F.col("batch_date").cast("string").alias("etl_run_date")), table)
 
 
@@ -225,7 +224,7 @@ def repair_late_customers(folder: str, source_customers: DataFrame, changes: Dat
         .withColumnRenamed("id", "customer_id"),
         "late-customers",
     )
-    hot = find_hot_keys(read_table(spark, folder, FACT_ORDERS), None, ["customer_id"])
+    hot = find_hot_keys(read_table(spark, folder, FACT_ORDERS), lookup, ["customer_id"], unique_right=True)
     unmatched, late = F.col("known").isNull(), F.col("late")
     late_customers = lookup.where(unmatched).drop("known")
 

@@ -10,7 +10,7 @@ from starloom.files import materialize
 from starloom.functions.dates import timestamp_literal
 from starloom.functions.text import fold
 from starloom.models.classify import is_held_out, propose_labels
-from starloom.operators.joins import join_null_safe
+from starloom.operators.joins import look_up
 
 VIEW_FACTORS = ("category", "hour", "author_id")
 # Every effect is estimated as if it had this many more articles of exactly average success.
@@ -35,7 +35,7 @@ def predict_views(articles: DataFrame, first_day: dt.date) -> DataFrame:
     for factor in VIEW_FACTORS:
         effect = (F.sum(outcome - expected) / (F.count("*") + PRIOR_ARTICLES)).alias(f"{factor}_effect")
         effects = materialize(training.groupBy(factor).agg(effect), "effects")
-        training, upcoming = (join_null_safe(rows, effects, [factor], "left") for rows in (training, upcoming))
+        training, upcoming = (look_up(rows, effects, [factor], null_safe=True) for rows in (training, upcoming))
         expected += F.coalesce(f"{factor}_effect", F.lit(0.0))
     return upcoming.select("article_id", "views", F.greatest(F.expm1(expected), F.lit(0.0)).alias("predicted_views"))
 

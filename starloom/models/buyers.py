@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.files import materialize
-from starloom.functions.columns import all_present
+from starloom.functions.columns import all_present, any_of
 from starloom.functions.dates import days_until
+from starloom.functions.text import fold
 from starloom.models.classify import is_held_out, propose_labels
+from starloom.plans import star
 from starloom.plans.customers import sales_through
 from starloom.plans.revenue import dated
 
 LOOK_BACK_DAYS = (7, 14, 28, 56, 112)
+# Each of the busiest channels is a feature of its own, and all others share one.
+MAIN_CHANNELS = 8
 
 
 def cluster_buyers(sales: DataFrame, as_of: dt.date, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -98,43 +102,30 @@ def predict_repeat_purchases(sales: DataFrame, first_day: dt.date, last_day: dt.
     return scored.select("customer_id", F.col("now.orders").alias("past_orders"), "ordered_again", "probability")
 
 
-def _magnitude(value: Column, steps_per_doubling: int, slots: int) -> Column:
-    """A slot from 0 that grows with the logarithm of a value. Null and values up to 1 get slot 0."""
-    return F.least(F.floor(F.log2(F.greatest(value, F.lit(1))) * steps_per_doubling), F.lit(slots - 1))
-
-
-def _order_habits(sales: DataFrame) -> DataFrame:
-    """Per customer, in features: its orders counted by value, by quantity and by channel, and how many it has."""
-    traits = [
-        (_magnitude(F.col("amount"), 2, 32), 32),
-        (_magnitude(F.col("quantity"), 1, 8), 8),
-        (F.pmod(F.hash("channel"), F.lit(127)), 127),
-    ]
-    slots, width = [], 0
-    for trait, size in traits:
-        slots.append((trait + width).cast("int"))
-        width += size
-    counted = (
-        sales.select("customer_id", F.explode(F.array(*slots)).alias("slot"))
-        .groupBy("customer_id", "slot")
-        .count()
-        .groupBy("customer_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"), F.sum("count").alias("all"))
-    )
-    volume = width + _magnitude(F.col("all") / len(traits), 1, 8)
-    vector = F.transform(
-        F.sequence(F.lit(0), F.lit(width + 7)),
-        lambda slot: F.coalesce(F.col("counts")[slot], (slot == volume).cast("long")),
-    )
-    return counted.select("customer_id", array_to_vector(vector).alias("features"))
+def _magnitudes(value: Column, steps_per_doubling: int, slots: int) -> list[Column]:
+    """One condition for each slot of a logarithmic scale. The first takes null and values up to 1, the last the rest."""
+    slot = F.least(F.floor(F.log2(F.greatest(value, F.lit(1))) * steps_per_doubling), F.lit(slots - 1))
+    return [slot == place for place in range(slots)]
+
+
+def _order_habits(orders: DataFrame) -> DataFrame:
+    """Per customer, in features: its sales counted by value, by quantity and by channel, and how many it has."""
+    usage = orders.where(star.is_sale()).groupBy(fold("channel").alias("channel")).count()
+    main_channels = [row.channel for row in usage.sort(F.desc("count"), "channel").take(MAIN_CHANNELS)]
+    in_channel = [F.col("channel").eqNullSafe(channel) for channel in main_channels]
+    traits = [*_magnitudes(F.col("amount"), 2, 26), *_magnitudes(F.col("quantity"), 1, 6), *in_channel]
+    counts = [F.count_if(trait) for trait in (*traits, ~any_of(in_channel))]
+    volume = [slot.cast("long") for slot in _magnitudes(F.count("*"), 1, 8)]
+    return star.sales(orders).groupBy("customer_id").agg(array_to_vector(F.array(*counts, *volume)).alias("features"))
 
 
-def predict_segments(sales: DataFrame, source_customers: DataFrame) -> DataFrame:
-    """Propose a segment for every buyer from its orders alone. It learns from buyers with exactly one segment."""
+def predict_segments(orders: DataFrame, source_customers: DataFrame) -> DataFrame:
+    """Propose a segment for every buyer from its raw orders alone. It learns from buyers with exactly one segment."""
     known = (
         source_customers.where(all_present(["id", "segment"]))
         .groupBy(F.col("id").alias("customer_id"))
         .agg(F.when(F.min("segment") == F.max("segment"), F.min("segment")).alias("known_segment"))
     )
-    buyers = _order_habits(sales).join(known, "customer_id", "left").withColumn("held_out", is_held_out("customer_id"))
-    return propose_labels(materialize(buyers, "buyers"), "known_segment", "predicted_segment").drop("features")
+    buyers = materialize(_order_habits(orders).join(known, "customer_id", "left"), "buyers")
+    buyers = buyers.withColumn("held_out", is_held_out("customer_id"))
+    return propose_labels(buyers, "known_segment", "predicted_segment").drop("features")

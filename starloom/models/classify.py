@@ -4,8 +4,8 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model holds one weight per label and feature, and is sent to every task.
-MAX_LABELS = 1000
+# The model holds one weight per label and feature and is sent to every task, so it knows only the commonest labels.
+MAX_LABELS = 256
 
 
 def is_held_out(key: str) -> Column:
@@ -20,12 +20,11 @@ def propose_labels(rows: DataFrame, known: str, proposed: str) -> DataFrame:
     proposal is null.
     """
     training = rows.where(F.col(known).isNotNull() & ~F.col("held_out"))
-    labels = [label for (label,) in training.select(known).distinct().sort(known).take(MAX_LABELS + 1)]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"{known} has over {MAX_LABELS} different values, too many to be a class label")
+    labels = [label for label, _ in training.groupBy(known).count().sort(F.desc("count"), known).take(MAX_LABELS)]
     if len(labels) < 2:
         return rows.withColumn(proposed, F.lit(labels[0] if labels else None).cast("string"))
     names = F.lit(labels)
-    model = NaiveBayes().fit(training.withColumn("label", F.array_position(names, F.col(known)) - 1))
+    numbered = training.withColumn("label", F.array_position(names, F.col(known)) - 1)
+    model = NaiveBayes().fit(numbered.where(F.col("label") >= 0))
     model.setRawPredictionCol("").setProbabilityCol("")
     return model.transform(rows).withColumn(proposed, names[F.col("prediction").cast("int")]).drop("prediction")

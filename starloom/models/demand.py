@@ -56,8 +56,12 @@ def _with_usual_levels(channel_days: DataFrame, learn_from: Days) -> DataFrame:
     def usual(name: str) -> Column:
         return F.when(F.col("usual"), F.col(name))
 
+    def on_other_days(name: str) -> Column:
+        # A day is left out of its own yardstick, or one huge order would make itself look ordinary.
+        return F.sum(usual(name)).over(channel) - F.zeroifnull(usual(name))
+
     def per_order(name: str) -> Column:
-        return F.zeroifnull(F.try_divide(F.sum(usual(name)).over(channel), F.sum(usual("orders")).over(channel)))
+        return F.zeroifnull(F.try_divide(on_other_days(name), on_other_days("orders")))
 
     return marked.withColumns(
         {

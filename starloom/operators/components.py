@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.files import materialize
-from starloom.operators.joins import find_hot_keys, salted_join
+from starloom.operators.joins import look_up
 
 
 def _with_smallest(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Add smallest, the least value in each row's group."""
-    smallest = rows.groupBy(group).agg(F.min(value).alias("smallest"))
-    return salted_join(rows, smallest, [group], "inner", hot=find_hot_keys(rows, None, [group]))
+    return look_up(rows, rows.groupBy(group).agg(F.min(value).alias("smallest")), [group])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node under its parent's smallest parent."""
     grandparents = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    linked = salted_join(edges, grandparents, ["parent"], hot=find_hot_keys(edges, None, ["parent"]))
+    linked = look_up(edges, grandparents, ["parent"])
     return linked.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
@@ -58,5 +57,4 @@ def group_by_shared_values(uses: DataFrame, key: str, value: str) -> DataFrame:
 
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = uses.select(key).distinct().join(roots, key, "left").withColumn("group_id", F.coalesce("group_id", key))
-    sized = salted_join(members, sizes, ["group_id"], hot=find_hot_keys(roots, None, ["group_id"]))
-    return sized.fillna({"group_size": 1})
+    return look_up(members, sizes, ["group_id"], like_rows=roots).fillna({"group_size": 1})

@@ -6,30 +6,29 @@ Which keys count as hot changes where the work is done, never the result.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import all_of, column
+from starloom.functions.columns import all_of, all_present, column
 from starloom.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 100
+MIN_SAMPLED_ROWS = 20
 # A key outside the busiest 256 holds under 0.4% of the rows. It is joined unsalted and left to adaptive execution.
 MAX_HOT_KEYS = 256
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that dominate either side of a join, and the number of tasks to spread each over."""
+    """For either side of a join, the hashes of its dominant keys with the number of tasks to spread each over."""
 
-    left: tuple[int, ...] = ()
-    right: tuple[int, ...] = ()
-    spread: int = 1
+    left: Mapping[int, int] = field(default_factory=dict)
+    right: Mapping[int, int] = field(default_factory=dict)
 
 
 def _key_hash(on: Sequence[str]) -> Column:
@@ -37,14 +36,23 @@ def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*(part for name in on for part in (column(name), column(name).isNull())))
 
 
-def find_hot_keys(left: DataFrame, right: DataFrame | None, on: Sequence[str]) -> HotKeys:
-    """Find the busiest keys in a sample of both sides' key columns. This runs one small job.
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def find_hot_keys(left: DataFrame, right: DataFrame | None, on: Sequence[str], unique_right: bool = False) -> HotKeys:
+    """Find the busiest keys in a sample of the key columns. This runs one job, unless the join needs no shuffle.
 
     Any DataFrame with the same key distribution can stand in for the left side, such as its input before a costly
-    shuffle. The right side must be the one that is joined, because a left join trusts that its hot keys exist.
+    shuffle. The right side must be the one that is joined, because a left join trusts that its hot keys exist. It
+    isn't sampled if it is None or known to have one row per key.
     """
+    if right is not None and _will_be_broadcast(right):
+        return HotKeys()
     sampled = _sample_keys(left, on, "left")
-    if right is not None:
+    if right is not None and not unique_right:
         sampled = sampled.unionByName(_sample_keys(right, on, "right"))
     busiest = (
         sampled.groupBy("side", "key")
@@ -53,11 +61,12 @@ def find_hot_keys(left: DataFrame, right: DataFrame | None, on: Sequence[str]) -
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return HotKeys(
-        left=tuple(row.key for row in busiest if row.side == "left"),
-        right=tuple(row.key for row in busiest if row.side == "right"),
-        spread=shuffle_partitions(left.sparkSession),
-    )
+    # A key gets no more tasks than it has sampled rows, so the other side's copies never outnumber their matches.
+    tasks = shuffle_partitions(left.sparkSession)
+    spreads = {"left": {}, "right": {}}
+    for side, key, count in busiest:
+        spreads[side][key] = min(count, tasks)
+    return HotKeys(**spreads)
 
 
 def _sample_keys(rows: DataFrame, on: Sequence[str], side: str) -> DataFrame:
@@ -65,14 +74,21 @@ def _sample_keys(rows: DataFrame, on: Sequence[str], side: str) -> DataFrame:
     return keys.select(F.lit(side).alias("side"), _key_hash(on).alias("key"))
 
 
-def _deal_out(rows: DataFrame, is_hot: Column, salt: str, spread: int) -> DataFrame:
+def _spread(on: Sequence[str], spreads: Mapping[int, int]) -> Column:
+    """The number of tasks that a row's key is spread over."""
+    key = _key_hash(on)
+    by_key = F.map_from_arrays(F.lit(list(spreads)), F.lit(list(spreads.values())))
+    return F.when(key.isin(*spreads), by_key[key]).otherwise(1)
+
+
+def _deal_out(rows: DataFrame, salt: str, spread: Column) -> DataFrame:
     # The partition id separates copies of one row. Unlike a random number it is the same when a task is retried.
-    dealt = F.pmod(F.hash(*map(column, rows.columns), F.spark_partition_id()), F.lit(spread))
-    return rows.withColumn(salt, F.when(is_hot, dealt).otherwise(0))
+    dealt = F.pmod(F.hash(*map(column, rows.columns), F.spark_partition_id()), spread)
+    return rows.withColumn(salt, F.when(spread > 1, dealt).otherwise(0))
 
 
-def _copy_out(rows: DataFrame, is_hot: Column, salt: str, spread: int) -> DataFrame:
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))))
+def _copy_out(rows: DataFrame, salt: str, spread: Column) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
 
 
 def salted_join(
@@ -100,17 +116,13 @@ def salted_join(
     output = [*left.columns, *(name for name in right.columns if name not in on)]
     salts = []
     if hot.left:
-        is_hot = _key_hash(on).isin(*hot.left)
-        left = _deal_out(left, is_hot, "_left_salt", hot.spread)
-        right = _copy_out(right, is_hot, "_left_salt", hot.spread)
+        spread = _spread(on, hot.left)
+        left, right = _deal_out(left, "_left_salt", spread), _copy_out(right, "_left_salt", spread)
         salts.append("_left_salt")
     if hot.right:
-        # Such a key has at least MIN_SAMPLED_ROWS right rows, so a left row's copies never outnumber its matches.
-        spread = min(hot.spread, MIN_SAMPLED_ROWS)
-        is_hot = _key_hash(on).isin(*hot.right)
-        always_matches = is_hot if null_safe else is_hot & all_of(column(name).isNotNull() for name in on)
-        right = _deal_out(right, is_hot, "_right_salt", spread)
-        left = _copy_out(left, always_matches, "_right_salt", spread)
+        spread = _spread(on, hot.right)
+        copies = spread if null_safe else F.when(all_present(on), spread).otherwise(1)
+        left, right = _copy_out(left, "_right_salt", copies), _deal_out(right, "_right_salt", spread)
         salts.append("_right_salt")
 
     partner = {name: f"_partner_{place}" for place, name in enumerate([*on, *salts])}
@@ -122,10 +134,24 @@ def salted_join(
     joined = left.join(right, same_key if condition is None else same_key & condition, how)
     if hot.right and how == "left":
         # A copy that met no partner is not an unmatched row: its partners were dealt to the other copies.
-        joined = joined.where(F.col(partner["_right_salt"]).isNotNull() | ~always_matches)
+        joined = joined.where(F.col(partner["_right_salt"]).isNotNull() | (copies == 1))
     return joined.select(*map(column, output))
 
 
+def look_up(
+    rows: DataFrame,
+    values: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    like_rows: DataFrame | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """A salted join to a table with one row per key. like_rows stands in for rows in the search for hot keys."""
+    hot = find_hot_keys(rows if like_rows is None else like_rows, values, on, unique_right=True)
+    return salted_join(rows, values, on, how, hot=hot, null_safe=null_safe)
+
+
 def enrich(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, suffix: str, like_left: DataFrame | None = None
 ) -> DataFrame:

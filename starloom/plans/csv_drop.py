@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.files import materialize
 from starloom.functions.columns import all_present, labels_where, sum_or_zero
 from starloom.functions.dates import day_of
-from starloom.operators.joins import find_hot_keys, salted_join
+from starloom.operators.joins import look_up
 from starloom.plans.csv_star import type_orders
 from starloom.schemas import CSV_ORDERS
 from starloom.sources.csv import cell, clean_records, has_collision, with_header
@@ -81,8 +81,7 @@ def load_each_file(accepted: DataFrame, customers: DataFrame) -> DataFrame:
     orders = materialize(type_orders(records), "csv-records")
 
     versions = customers.groupBy(F.col("id").alias("customer_id")).agg(F.count("*").alias("versions"))
-    hot = find_hot_keys(orders, None, ["customer_id"])
-    matched = salted_join(orders, versions, ["customer_id"], hot=hot, null_safe=True)
+    matched = look_up(orders, versions, ["customer_id"], null_safe=True)
     fact_rows = F.when(~F.col("is_record"), 0).when(F.col("unmatchable"), 1).otherwise(F.coalesce("versions", F.lit(1)))
     groups = matched.groupBy(*per_file, day_of("order_date").alias("date"), "amount_category").agg(
         F.count_if("is_record").alias("clean_rows"),

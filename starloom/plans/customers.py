@@ -5,14 +5,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.files import materialize
 from starloom.functions.columns import all_present, sum_or_zero
 from starloom.functions.dates import day_of, days_until, month_start, months_apart, timestamp_literal
 from starloom.functions.text import fold
 from starloom.operators.components import group_by_shared_values
+from starloom.operators.joins import look_up
 from starloom.operators.versions import as_of_join, compare_snapshots, latest_versions, validity_periods
+from starloom.plans import star
 from starloom.plans.extracts import active_customers
 from starloom.plans.revenue import dated, monthly_totals
-from starloom.plans.star import customer_dimension
 from starloom.schemas import CUSTOMER_CHANGES, CUSTOMERS
 from starloom.sources.parquet import conform
 
@@ -32,7 +34,7 @@ def latest_state(versions: DataFrame) -> DataFrame:
 
 def current_dimension(state: DataFrame, as_of: dt.date) -> DataFrame:
     """The dimension of the customers whose latest state is active and has an e-mail address: one row per id."""
-    return customer_dimension(active_customers(state).where(all_present(CUSTOMERS.required)), as_of)
+    return star.customer_dimension(active_customers(state).where(all_present(CUSTOMERS.required)), as_of)
 
 
 def dimension_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -59,24 +61,38 @@ def segment_history(versions: DataFrame) -> DataFrame:
     return validity_periods(_segment_versions(versions), "id", "updated_at", "segment")
 
 
-def revenue_by_segment_as_of(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """Monthly revenue by the segment a customer had when ordering and the one it has now.
+def revenue_by_segment_as_of(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly revenue of raw orders by the segment a customer had when ordering and the one it has now.
 
-    An order from before a customer's first version counts under that version.
+    An order from before a customer's first version counts under that version. Most orders are settled by the first
+    or the last version; only those between two that could differ go through the as-of join.
     """
     # Each state is a struct, so that a change to a null segment is still a value to carry forward.
     states = _segment_versions(versions).select(
         F.col("id").alias("customer_id"), "updated_at", F.struct("updated_at", "segment").alias("then")
     )
-    from_the_start = states.groupBy("customer_id").agg(F.min("then").alias("then"), F.max("then").alias("now"))
-    segmented = as_of_join(
-        dated(sales).select("order_id", "customer_id", "order_date", "amount"),
-        states.unionByName(from_the_start, allowMissingColumns=True),
-        "customer_id",
-        "order_date",
-        "updated_at",
-    ).withColumns({"segment_then": F.col("then.segment"), "segment_now": F.col("now.segment")})
-    return monthly_totals(segmented, "segment_then", "segment_now")
+    segment = F.struct("then.segment")
+    ends = states.groupBy("customer_id").agg(
+        F.min("then").alias("first"), F.max("then").alias("now"), (F.min(segment) != F.max(segment)).alias("varies")
+    )
+    is_current = F.col("order_date") >= F.col("now.updated_at")
+    is_open = F.col("varies") & (F.col("order_date") > F.col("first.updated_at")) & ~is_current
+    labels = {
+        "segment_then": F.when(is_current, F.col("now.segment")).otherwise(F.col("first.segment")),
+        "segment_now": F.col("now.segment"),
+        "open": F.when(is_open, F.struct("customer_id", "order_date")),
+    }
+    sold = look_up(dated(star.sales(orders)), ends, ["customer_id"], like_rows=orders)
+    totals = materialize(monthly_totals(sold.withColumns(labels), *labels), "segment-totals")
+
+    unsettled = totals.where(F.col("open").isNotNull()).select("*", "open.*")
+    resolved = as_of_join(unsettled, states, "customer_id", "order_date", "updated_at")
+    return (
+        totals.where(F.col("open").isNull())
+        .unionByName(resolved.withColumn("segment_then", F.col("then.segment")).select(*totals.columns))
+        .groupBy("order_month", "segment_then", "segment_now")
+        .agg(*(F.sum(name).alias(name) for name in ("order_count", "total_revenue")))
+    )
 
 
 def revenue_by_tier_and_domain(sales: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def valid_articles(articles: DataFrame) -> DataFrame:
 
 def hot_customers(orders: DataFrame, customers: DataFrame) -> HotKeys:
     """The ids to salt when joining orders to valid customers. Pass the raw orders, which are cheap to sample."""
-    return find_hot_keys(orders, customers.select(F.col("id").alias("customer_id")), ["customer_id"])
+    return find_hot_keys(orders, customer_labels(customers), ["customer_id"])
 
 
 def customer_labels(customers: DataFrame) -> DataFrame:

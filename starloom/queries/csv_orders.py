@@ -10,6 +10,7 @@ from starloom.operators.summaries import row_counts
 from starloom.plans import csv_drop, csv_star
 from starloom.queries import shared_sql as sql
 from starloom.queries.inputs import RUN, Inputs
+from starloom.schemas import ORDER_CSV_FILES
 from starloom.sinks.warehouse import ParquetWarehouse
 from starloom.sources.csv import accepted_files, infer_types, parse_drop
 
@@ -91,7 +92,7 @@ CSV_FILES_SCAN_SQL = f"FROM {sql.FILE_ORDERS}"
 
 def csv_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts among the order files, with the expected columns that each lacks and the others it adds."""
-    return csv_drop.header_layouts(Inputs(spark, data_dir).csv_drop())
+    return csv_drop.header_layouts(Inputs(spark, data_dir).read(ORDER_CSV_FILES))
 
 
 CSV_HEADER_REPORT_SQL = f"""

@@ -41,7 +41,7 @@ CUSTOMER_SEGMENT_HISTORY_SQL = f"""
 def revenue_by_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue under the segment a customer had when ordering and the segment it has now."""
     inputs = Inputs(spark, data_dir)
-    return customers.revenue_by_segment_as_of(inputs.sales(), inputs.customer_versions())
+    return customers.revenue_by_segment_as_of(inputs.orders(), inputs.customer_versions())
 
 
 REVENUE_BY_SEGMENT_AS_OF_SQL = f"""

@@ -9,7 +9,7 @@ from starloom import schemas
 from starloom.operators.cleaning import blank_missing_markers
 from starloom.plans import csv_star, customers, extracts, star
 from starloom.run import Days, Run
-from starloom.sources.parquet import read_table
+from starloom.sources.parquet import read_table, spread_out
 
 RUN = Run(dt.date(2024, 1, 15), dt.datetime(2024, 1, 15, 3))
 LATER_RUN = Run(dt.date(2024, 2, 29), dt.datetime(2024, 2, 29, 3))
@@ -64,10 +64,10 @@ class Inputs:
         return extracts.active_customers(self.source_customers(), csv_star.CUSTOMER_COLUMNS)
 
     def csv_drop(self) -> DataFrame:
-        return self.read(schemas.ORDER_CSV_FILES)
+        return spread_out(self.read(schemas.ORDER_CSV_FILES))
 
     def article_responses(self) -> DataFrame:
-        return self.read(schemas.ARTICLE_RESPONSES)
+        return spread_out(self.read(schemas.ARTICLE_RESPONSES))
 
     def product_responses(self) -> DataFrame:
-        return self.read(schemas.PRODUCT_RESPONSES)
+        return spread_out(self.read(schemas.PRODUCT_RESPONSES))

@@ -28,7 +28,7 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment that each buyer's orders suggest, to propose one where it is missing."""
     inputs = Inputs(spark, data_dir)
-    return buyers.predict_segments(inputs.sales(), inputs.source_customers())
+    return buyers.predict_segments(inputs.orders(), inputs.source_customers())
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder).select(*map(column, table.columns))
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal out a table of few files to all cores. It pays for rows that are costly to parse, such as whole documents."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Give rows the declared columns, matched by name in any case.
 

@@ -4,9 +4,12 @@ Orders are delivered again after any length of time and none may be dropped for
 no watermark. What they must remember grows with the orders and is kept on disk, spread evenly by the whole row.
 """
 
+import json
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,11 +56,20 @@ FIRST_WEEK_ORDERS = Table(
 )
 
 
-def _first_sightings(orders: DataFrame, valid: Column) -> DataFrame:
-    """Each distinct valid order once, when it first arrives."""
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, when it first arrives.
+
+    Unlike distinct on a table, a stream's dropDuplicates sends all copies of a row to one task. So each task first
+    collapses the copies that it has read.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
     # State compares bytes, and NaN has more than one bit pattern.
-    amount = F.nanvl("amount", F.lit(float("nan")))
-    return orders.where(valid).withColumn("amount", amount).select(*ORDERS.columns).dropDuplicates()
+    one_nan = {name: F.nanvl(name, F.lit(float("nan"))) for name, kind in rows.dtypes if kind == "double"}
+    return rows.mapInArrow(collapse, rows.schema).withColumns(one_nan).dropDuplicates()
 
 
 def start_fact(
@@ -67,8 +79,8 @@ def start_fact(
 
     hot comes from star.hot_customers on past orders, and may change from one start to the next.
     """
-    fact = star.order_fact(_first_sightings(orders, star.is_valid_order()), customers, hot)
-    return progress.append_to(fact, folder, LIVE_FACT)
+    new_orders = first_sightings(orders.where(star.is_valid_order()).select(*ORDERS.columns))
+    return progress.append_to(star.order_fact(new_orders, customers, hot), folder, LIVE_FACT)
 
 
 def start_daily_revenue(orders: DataFrame, revenue: Snapshots, progress: Progress) -> StreamingQuery:
@@ -82,8 +94,9 @@ def start_daily_revenue(orders: DataFrame, revenue: Snapshots, progress: Progres
         fold("channel").alias("channel"),
         ORDER_SIZES.left_closed(F.col("amount")).alias("amount_category"),
     ]
-    new_sales = _first_sightings(orders, star.is_sale()).select(*group, "amount")
-    new_buyers = orders.where(star.is_sale()).select(*group, "customer_id").dropDuplicates()
+    sales = orders.where(star.is_sale()).select(*ORDERS.columns)
+    new_sales = first_sightings(sales).select(*group, "amount")
+    new_buyers = first_sightings(sales.select(*group, "customer_id"))
     totals = (
         new_sales.unionByName(new_buyers, allowMissingColumns=True)
         .groupBy("date", "channel", "amount_category")
@@ -140,12 +153,9 @@ def start_first_week_orders(
     first start's choice is saved with the progress and kept from then on.
     """
     deadline = F.col("created_at") + F.expr("INTERVAL 168 HOURS")
-    registrations = (
-        changes.where(all_present(["id", "created_at"]))
-        .select(F.col("id").alias("customer_id"), "created_at")
-        .dropDuplicates()
-        .withColumn("open_week", F.explode(F.array(week_start("created_at"), week_start(deadline))))
-    )
+    registrations = first_sightings(
+        changes.where(all_present(["id", "created_at"])).select(F.col("id").alias("customer_id"), "created_at")
+    ).withColumn("open_week", F.explode(F.array(week_start("created_at"), week_start(deadline))))
     sales = orders.where(star.is_sale() & F.col("order_date").isNotNull()).select(*ORDERS.columns)
     in_first_week = (
         (week_start("order_date") == F.col("open_week"))
@@ -155,14 +165,12 @@ def start_first_week_orders(
     hot = _pinned(orders.sparkSession, hot, f"{progress.checkpoint}/hot_keys")
     pairs = salted_join(sales, registrations, ["customer_id"], "inner", hot=hot, condition=in_first_week)
     # Repeats are removed from the few pairs rather than from all orders, which halves the state.
-    distinct = pairs.select(*ORDERS.columns, "created_at").dropDuplicates()
+    distinct = first_sightings(pairs.select(*ORDERS.columns, "created_at"))
     return progress.append_to(distinct, folder, FIRST_WEEK_ORDERS)
 
 
 def _pinned(spark: SparkSession, hot: HotKeys, folder: str) -> HotKeys:
     """The hot left keys that were first saved in a folder."""
     if not exists(spark, f"{folder}/_SUCCESS"):
-        keys = F.lit(list(hot.left)).cast("array<bigint>")
-        overwrite(one_row(spark).select(keys.alias("keys"), F.lit(hot.spread).alias("spread")), folder)
-    saved = spark.read.schema("keys array<bigint>, spread int").parquet(folder).first()
-    return HotKeys(left=tuple(saved["keys"]), spread=saved["spread"])
+        one_row(spark).select(F.lit(json.dumps(list(hot.left.items())))).write.mode("overwrite").text(folder)
+    return HotKeys(left=dict(json.loads(spark.read.text(folder).first().value)))

@@ -14,14 +14,15 @@ from starloom.sources.csv import whole_files
 # After an outage the backlog is worked off in increments of this size, which bounds the work of any one task.
 MAX_INCREMENT_BYTES = 64 << 30
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State with an entry per order outgrows the heap, so it lives in RocksDB, which uploads only each increment's changes.
+# Join format 3 keeps a join's state in one store instead of four.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -48,7 +49,9 @@ class Progress:
     def start(self, spark: SparkSession, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
         """Start or resume a stream. Settings that the session has made itself are respected."""
         # State partitions are never coalesced, so by default there is one per core.
-        defaults = {_PARTITIONS: spark.sparkContext.defaultParallelism, **(_STATE_ON_DISK if large_state else {})}
+        defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        if large_state and spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+            defaults |= _STATE_ON_DISK
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with default_settings(spark, defaults):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -11,6 +11,12 @@ from tests.plans import AT_SCALE, largest_share
 from tests.rows import frame
 
 
+@pytest.fixture(autouse=True)
+def no_broadcasts(spark):
+    with default_settings(spark, AT_SCALE):
+        yield
+
+
 @pytest.fixture
 def three_rows_are_hot(monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
@@ -44,9 +50,8 @@ def _a_third_are_copies(spark, value: str) -> DataFrame:
 def test_no_task_gets_a_hot_key_whole(spark, hot_side):
     hot, even = _a_third_are_copies(spark, "a"), spark.range(90_000).select(F.col("id").alias("key"), "id")
     sides = (hot, even) if hot_side == "left" else (even, hot)
-    with default_settings(spark, AT_SCALE):
-        assert largest_share(DataFrame.join(*sides, "key", "left").where("a IS NOT NULL")) > 0.33
-        assert largest_share(joins.salted_join(*sides, ["key"]).where("a IS NOT NULL")) < 0.25
+    assert largest_share(DataFrame.join(*sides, "key", "left").where("a IS NOT NULL")) > 0.33
+    assert largest_share(joins.salted_join(*sides, ["key"]).where("a IS NOT NULL")) < 0.25
 
 
 def test_joins_that_salting_would_change_are_refused(spark):

@@ -8,6 +8,8 @@ from starloom.queries.catalog import all_queries
 from starloom.session import default_settings
 from tests.plans import AT_SCALE, executed_plan
 
+UNDISTRIBUTED = "SinglePartition|Cartesian|NestedLoop|Python"
+
 
 @pytest.fixture
 def plan_of(spark, data_root):
@@ -38,13 +40,18 @@ def test_the_revenue_filters_in_the_scan_and_forces_no_broadcast(plan_of):
         ("author_performance", "raw_articles"),
         ("article_views_7_days", "raw_articles"),
         ("top_articles_per_day", "raw_articles"),
-        ("daily_category_rank", "raw_articles"),
     ],
 )
 def test_a_report_reads_its_large_table_once_and_stays_distributed(plan_of, name, table):
     plan = plan_of(name)
     assert len(scans(plan, table)) == 1
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
+    assert not re.search(UNDISTRIBUTED, plan)
+
+
+def test_ranks_are_worked_out_without_reading_titles(plan_of):
+    plan = plan_of("daily_category_rank")
+    assert sorted("title" in scan for scan in scans(plan, "raw_articles")) == [False, True]
+    assert not re.search(UNDISTRIBUTED, plan)
 
 
 def test_top_customers_are_cut_to_ten_before_the_shuffle(plan_of):
