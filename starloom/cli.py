@@ -5,15 +5,19 @@ import datetime as dt
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
-from starloom.files import scratch_folder
+from starloom.files import materialize, scratch_folder
 from starloom.jobs import incremental, ingest
 from starloom.jobs import lake as lake_jobs
 from starloom.jobs.csv_load import run_csv_load
+from starloom.operators.joins import find_hot_keys
+from starloom.plans import csv_star, extracts, star
 from starloom.queries.catalog import all_queries
 from starloom.run import Days, Run
 from starloom.session import start_session
@@ -22,13 +26,17 @@ from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import JdbcWarehouse, ParquetWarehouse, Warehouse
 from starloom.sources import http
 from starloom.sources.jdbc import Database, read_query
-from starloom.sources.parquet import conform, read_drifted
+from starloom.sources.parquet import conform, read_drifted, read_table
+from starloom.streaming import orders as order_streams
+from starloom.streaming import upserts
+from starloom.streaming.runner import Progress, drop_stream, parquet_stream
 
 _MERGES = {
     "orders": (incremental.merge_orders, schemas.RAW_ORDERS, incremental.ORDER_STATE),
     "customers": (incremental.upsert_customers, schemas.CUSTOMER_CHANGES, incremental.CUSTOMER_STATE),
     "articles": (incremental.refresh_articles, schemas.RAW_ARTICLES, incremental.ARTICLE_STATE),
 }
+_STREAMS = ("fact", "revenue", "quality", "first-week", "csv-revenue", "customers", "ranking")
 
 
 def _json_file(path: str) -> dict[str, str]:
@@ -69,6 +77,14 @@ _OPTIONS = {
         "--delivery": {"required": True, "help": "the new rows as Parquet, with their batch_date"},
         "--into": {"required": True, "help": "the stored table's folder"},
     },
+    "stream": {
+        "name": {"choices": _STREAMS},
+        "--inbox": {"required": True, "help": "the folder in which files arrive"},
+        "--into": {"required": True, "help": "the output folder"},
+        "--progress": {"required": True, "help": "the folder in which the stream saves its progress"},
+        "--every": {"help": "keep running at an interval such as '1 minute'; by default stop when up to date"},
+        "--customers": {"help": "for fact, the customer table as Parquet; for first-week, the inbox of its changes"},
+    },
     "query": {
         "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of those that the command list shows"},
         "--data": {"required": True, "help": "the folder that holds the source tables"},
@@ -160,6 +176,41 @@ def _merge(args: argparse.Namespace) -> None:
     merge(read_drifted(spark, [args.delivery], delivered), Snapshots(spark, args.into, stored))
 
 
+def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    progress = Progress(args.progress, args.every)
+    arriving, stored = partial(parquet_stream, spark, args.inbox), partial(Snapshots, spark, args.into)
+    match args.name:
+        case "fact" if args.customers:
+            source = read_drifted(spark, [args.customers], schemas.SOURCE_CUSTOMERS)
+            customers = materialize(star.valid_customers(extracts.active_customers(source)), "customers")
+            hot = star.hot_customers(read_table(spark, args.inbox, schemas.ORDERS), customers)
+            return order_streams.start_fact(arriving(schemas.ORDERS), customers, args.into, progress, hot)
+        case "first-week" if args.customers:
+            changes = parquet_stream(spark, args.customers, schemas.CUSTOMER_CHANGES)
+            hot = find_hot_keys(read_table(spark, args.inbox, schemas.ORDERS), None, ["customer_id"])
+            return order_streams.start_first_week_orders(arriving(schemas.ORDERS), changes, args.into, progress, hot)
+        case "revenue":
+            revenue = stored(order_streams.LIVE_REVENUE)
+            return order_streams.start_daily_revenue(arriving(schemas.ORDERS), revenue, progress)
+        case "quality":
+            return order_streams.start_quality_gate(arriving(schemas.RAW_ORDERS), args.into, progress)
+        case "csv-revenue":
+            revenue = stored(csv_star.REVENUE_BY_BAND)
+            return order_streams.start_csv_revenue(drop_stream(spark, args.inbox), revenue, progress)
+        case "customers":
+            state = stored(incremental.CUSTOMER_STATE)
+            return upserts.start_customer_upsert(arriving(schemas.CUSTOMER_CHANGES), state, progress)
+        case "ranking":
+            ranking = stored(upserts.ARTICLE_RANKING)
+            return upserts.start_article_ranking(arriving(schemas.ARTICLE_RESPONSES), ranking, progress)
+    raise ValueError(f"the stream {args.name} needs --customers")
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Start or resume one of the streams."""
+    _start_stream(start_session(), args).awaitTermination()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
     result = all_queries()[args.name].run(start_session(), args.data)
@@ -183,6 +234,7 @@ _COMMANDS: dict[str, tuple[Callable[[argparse.Namespace], None], Sequence[str]]]
     "backfill": (_backfill, ("days", "lake", "customers")),
     "csv-load": (_csv_load, ("csv", "customers", "warehouse")),
     "merge": (_merge, ("merge",)),
+    "stream": (_stream, ("stream",)),
     "query": (_query, ("query",)),
     "list": (_list, ()),
 }

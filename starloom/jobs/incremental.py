@@ -16,7 +16,7 @@ from starloom.functions.columns import all_of, all_present, any_of
 from starloom.functions.dates import month_start, timestamp_literal
 from starloom.operators.joins import find_hot_keys, join_null_safe, look_up, salted_join
 from starloom.operators.versions import latest_versions
-from starloom.plans import customers, editorial, extracts, star
+from starloom.plans import corrections, customers, editorial, extracts, star
 from starloom.run import Run
 from starloom.schemas import (
     AGG_DAILY_REVENUE,
@@ -47,16 +47,6 @@ ARTICLE_STATE = Table(
     {**RAW_ARTICLES.types, "views_7d_rolling": LONG, "rank_in_category": INT, "month": DATE},
     partition_by=("month",),
 )
-CORRECTION_PRECEDENCE = (
-    "batch_date",
-    "status",
-    "amount",
-    "order_date",
-    "customer_id",
-    "product_id",
-    "quantity",
-    "channel",
-)
 
 
 def in_partitions(partitions: Sequence[Row]) -> Column:
@@ -95,7 +85,7 @@ def merge_orders(deliveries: DataFrame, state: Snapshots) -> None:
         return
     candidates = stored.where(in_partitions(months)).unionByName(delivered, allowMissingColumns=True)
     merged = candidates.groupBy("order_id").agg(
-        F.max(F.struct(*CORRECTION_PRECEDENCE)).alias("latest"),
+        F.max(F.struct(*corrections.PRECEDENCE)).alias("latest"),
         F.coalesce(F.min("first_month"), month_start(F.min("batch_date"))).alias("first_month"),
     )
     state.write(merged.select("order_id", "latest.*", "first_month"))
@@ -200,7 +190,7 @@ def refresh_revenue(
     changed = compared.where(F.col("order_count") != F.col("previous_order_count"))
     if partitions := changed.select(*AGG_DAILY_REVENUE.partition_by).distinct().collect():
         rows = run.stamp(compared.where(in_partitions(partitions))).select(*AGG_DAILY_REVENUE.columns)
-        replace_partitions(rows, folder, AGG_DAILY_REVENUE.partition_by)
+        replace_partitions(rows, folder, AGG_DAILY_REVENUE.partition_by, AGG_DAILY_REVENUE.small_partitions)
     log.info("refreshed %d months of daily revenue", len(partitions))
 
     counts_before = changed.select(*star.REVENUE_GROUP, "previous_order_count")

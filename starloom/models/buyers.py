@@ -95,7 +95,9 @@ def predict_repeat_purchases(sales: DataFrame, first_day: dt.date, last_day: dt.
     )
     examples, returned = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returned < examples:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="probability")
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=1e-3, tol=1e-2, predictionCol="probability"
+        )
         scored = regression.fit(training).transform(buyers.withColumn("features", _activity_features(F.col("now"))))
     else:
         scored = buyers.withColumn("probability", F.lit((returned + 1) / (examples + 2)))
@@ -103,7 +105,7 @@ def predict_repeat_purchases(sales: DataFrame, first_day: dt.date, last_day: dt.
 
 
 def _magnitudes(value: Column, steps_per_doubling: int, slots: int) -> list[Column]:
-    """One condition for each slot of a logarithmic scale. The first takes null and values up to 1, the last the rest."""
+    """One condition per slot of a logarithmic scale. Null and values up to 1 go to the first; the last is open."""
     slot = F.least(F.floor(F.log2(F.greatest(value, F.lit(1))) * steps_per_doubling), F.lit(slots - 1))
     return [slot == place for place in range(slots)]
 

@@ -20,7 +20,9 @@ PRIOR_BUYERS = 20
 RANKS_PER_BLOCK = 1024
 
 
-def _assign_tastes(purchases: DataFrame, best_sellers: list[str], by_customer: HotKeys, by_product: HotKeys) -> DataFrame:
+def _assign_tastes(
+    purchases: DataFrame, best_sellers: list[str], by_customer: HotKeys, by_product: HotKeys
+) -> DataFrame:
     """Per customer: its taste, which is a place in best_sellers, and the number of products it owns."""
     product, tastes = F.col("product_id"), range(len(best_sellers))
     owners = purchases.groupBy("customer_id").agg(

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.columns import all_of, all_present, column
 from starloom.session import shuffle_partitions
@@ -22,6 +23,8 @@ MIN_SAMPLED_ROWS = 20
 # A key outside the busiest 256 holds under 0.4% of the rows. It is joined unsalted and left to adaptive execution.
 MAX_HOT_KEYS = 256
 
+_STABLE_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -82,8 +85,10 @@ def _spread(on: Sequence[str], spreads: Mapping[int, int]) -> Column:
 
 
 def _deal_out(rows: DataFrame, salt: str, spread: Column) -> DataFrame:
-    # The partition id separates copies of one row. Unlike a random number it is the same when a task is retried.
-    dealt = F.pmod(F.hash(*map(column, rows.columns), F.spark_partition_id()), spread)
+    # A retried task must deal each row out as before. That rules out random numbers, and also floats, whose last
+    # digits can depend on the order of a sum. The partition id separates copies of one row.
+    stable = [column(each.name) for each in rows.schema if isinstance(each.dataType, _STABLE_TYPES)]
+    dealt = F.pmod(F.hash(*stable, F.spark_partition_id()), spread)
     return rows.withColumn(salt, F.when(spread > 1, dealt).otherwise(0))
 
 

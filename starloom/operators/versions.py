@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import labels_where
+from starloom.operators.joins import look_up
 from starloom.operators.windows import fill_forward, trailing_window
 
 
@@ -33,8 +34,10 @@ def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:
         for name in rows.columns
         if name != key
     }
+    # Few keys occur twice, and finding them takes only the key column. Just their rows are compared.
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     return (
-        rows.where(F.col(key).isNotNull())
+        look_up(rows, repeated, [key], "inner")
         .distinct()
         .groupBy(F.col(key).alias("key_value"))
         .agg(versions.alias("versions"), labels_where(differs).alias("differing_columns"))
@@ -70,10 +73,8 @@ def validity_periods(versions: DataFrame, key: str, time: str, value: str) -> Da
     """
     # Wrapped in a struct, a null value differs from having no earlier version.
     boxed = F.struct(value)
-    with_previous = trailing_window(versions, [key], [time], 1, lambda by_time: {"previous": F.lag(boxed).over(by_time)})
-    starts = with_previous.where(~boxed.eqNullSafe(F.col("previous"))).select(
-        key, value, F.col(time).alias("valid_from")
-    )
+    lagged = trailing_window(versions, [key], [time], 1, lambda by_time: {"previous": F.lag(boxed).over(by_time)})
+    starts = lagged.where(~boxed.eqNullSafe(F.col("previous"))).select(key, value, F.col(time).alias("valid_from"))
     periods = trailing_window(
         starts, [key], [F.desc("valid_from")], 1, lambda backwards: {"valid_to": F.lag("valid_from").over(backwards)}
     )

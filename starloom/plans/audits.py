@@ -171,3 +171,38 @@ def late_arrivals(raw_orders: DataFrame) -> DataFrame:
         F.max("days_late").alias("max_delay"),
         F.count("days_late").alias("days_touched"),
     )
+
+
+def delivery_drift(raw_orders: DataFrame, baseline_days: int = 28, threshold: float = 4) -> DataFrame:
+    """Compare the share of each delivery's rows that have a trait with the deliveries of the days before it.
+
+    The traits are a null in each column, and each kind of amount. score is the difference of the two shares in
+    standard errors, null without a baseline, and drifted says whether it is beyond the threshold. This catches a
+    source that starts to leave a column out or to send cents for euros, which validation would let pass.
+    """
+    amount = F.col("amount")
+    traits = {
+        **{f"null_{name}": F.col(name).isNull() for name in ORDERS.columns},
+        "amount_not_positive": amount <= 0,
+        **{f"amount_{band}": ORDER_SIZES.right_closed(amount) == band for band in ORDER_SIZES.labels},
+    }
+    counts = (
+        raw_orders.groupBy("batch_date")
+        .agg(F.count("*").alias("row_count"), *(F.count_if(trait).alias(name) for name, trait in traits.items()))
+        .unpivot(["batch_date", "row_count"], list(traits), "trait", "trait_rows")
+    )
+    before = Window.partitionBy("trait").orderBy(F.unix_date("batch_date")).rangeBetween(-baseline_days, -1)
+    rows, having = F.col("row_count"), F.col("trait_rows")
+    rows_before, having_before = F.sum(rows).over(before), F.sum(having).over(before)
+    share, baseline_share = having / rows, having_before / rows_before
+    # After the arcsine of its root, a share's variance depends only on the number of rows, even near 0 and 1.
+    score = 2 * (F.asin(F.sqrt(share)) - F.asin(F.sqrt(baseline_share))) / F.sqrt(1 / rows + 1 / rows_before)
+    return counts.select(
+        "batch_date",
+        "trait",
+        "row_count",
+        share.alias("share"),
+        baseline_share.alias("baseline_share"),
+        score.alias("score"),
+        F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("drifted"),
+    )

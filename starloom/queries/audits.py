@@ -9,7 +9,7 @@ from starloom.jobs.ingest import gate_rows
 from starloom.operators.cleaning import cleaning_counts, mostly_filled
 from starloom.operators.summaries import frequent_values, profile_columns, stack, union_all
 from starloom.operators.versions import conflicting_keys
-from starloom.plans import audits
+from starloom.plans import audits, corrections
 from starloom.queries import shared_sql as sql
 from starloom.queries.inputs import Inputs
 
@@ -53,7 +53,7 @@ CLEANING_REPORT_SQL = " UNION ALL ".join(
         FROM (SELECT (SELECT count(*) FROM {rows}) AS total, count(*) AS different, count(*) FILTER ({complete}) AS kept
               FROM (SELECT DISTINCT {columns} FROM {rows}))"""
     for rule_set, table, columns, rows, complete in (
-        *(("lake", name, names, rows, _all_present(required)) for name, (names, rows, required) in _LAKE_INPUTS.items()),
+        *(("lake", name, names, rows, _all_present(needed)) for name, (names, rows, needed) in _LAKE_INPUTS.items()),
         ("csv", "orders", "*", sql.CSV_CELLS, f"{sql.filled(sql.CSV_COLUMNS)} >= 3"),
         ("csv", "customers", "*", sql.CSV_CUSTOMERS, f"{sql.filled('id, name, email, created_at')} >= 2"),
     )
@@ -94,7 +94,8 @@ def conflicting_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _differing(columns: str) -> str:
-    return ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in sorted(columns.split(", ")))
+    names = sorted(columns.split(", "))
+    return ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in names)
 
 
 CONFLICTING_KEYS_REPORT_SQL = " UNION ALL ".join(
@@ -178,6 +179,65 @@ LATE_ARRIVAL_REPORT_SQL = """
           FROM (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL))
     GROUP BY batch_date"""
 
+
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's reported revenue comes from order versions that corrections have replaced."""
+    return corrections.revenue_overstatement(Inputs(spark, data_dir).orders())
+
+
+REVENUE_OVERSTATEMENT_SQL = f"""
+    WITH replaced AS (FROM {sql.VALID_ORDERS} EXCEPT SELECT {sql.ORDER_COLUMNS} FROM {sql.CURRENT_ORDERS})
+    SELECT {sql.ORDER_MONTH} AS order_month, count(*) FILTER (reported) AS reported_orders,
+           sum(amount) FILTER (reported) AS reported_revenue, count(*) FILTER (NOT reported) AS replaced_orders,
+           coalesce(sum(amount) FILTER (NOT reported), 0) AS replaced_revenue,
+           replaced_revenue / reported_revenue AS replaced_share
+    FROM (SELECT *, true AS reported FROM {sql.VALID_ORDERS} UNION ALL SELECT *, false FROM replaced)
+    WHERE isfinite(amount) GROUP BY 1"""
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How corrections move orders from one status to another, how soon, and what they do to the amounts."""
+    return corrections.status_transitions(Inputs(spark, data_dir).orders())
+
+
+_OLDEST_FIRST = ", ".join(f"{name} NULLS FIRST" for name in sql.CORRECTION_PRECEDENCE.split(", "))
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+    SELECT from_status, status AS to_status, count(*) AS corrections, avg(days) AS avg_days_between,
+           coalesce(sum(change) FILTER (isfinite(change)), 0) AS amount_change
+    FROM (SELECT status, lag(status) OVER history AS from_status, amount - lag(amount) OVER history AS change,
+                 batch_date - lag(batch_date) OVER history AS days
+          FROM (SELECT {sql.ORDER_COLUMNS}, max(batch_date) AS batch_date FROM raw_orders
+                WHERE order_id IS NOT NULL GROUP BY ALL)
+          WINDOW history AS (PARTITION BY order_id ORDER BY {_OLDEST_FIRST}))
+    WHERE days IS NOT NULL GROUP BY ALL"""
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the deliveries whose nulls or order sizes depart from those of the four weeks before."""
+    return audits.delivery_drift(Inputs(spark, data_dir).orders())
+
+
+_TRAITS = {
+    **{f"null_{name}": f"{name} IS NULL" for name in sql.ORDER_COLUMNS.split(", ")},
+    "amount_not_positive": "amount <= 0",
+    **{f"amount_{band}": f"{sql.CSV_BAND} = '{band}'" for band in ("klein", "mittel", "groß", "enterprise")},
+}
+_TRAIT_COUNTS = " UNION ALL ".join(
+    f"""SELECT batch_date, '{name}' AS trait, count(*) AS row_count, count(*) FILTER ({condition}) AS hits
+        FROM raw_orders GROUP BY batch_date"""
+    for name, condition in _TRAITS.items()
+)
+DELIVERY_DRIFT_REPORT_SQL = f"""
+    WITH counts AS ({_TRAIT_COUNTS})
+    SELECT * EXCLUDE (rows_before),
+           2 * (asin(sqrt(share)) - asin(sqrt(baseline_share))) / sqrt(1 / row_count + 1 / rows_before) AS score,
+           coalesce(abs(score) > 4, false) AS drifted
+    FROM (SELECT counts.batch_date, counts.trait, counts.row_count, counts.hits / counts.row_count AS share,
+                 sum(past.hits) / sum(past.row_count) AS baseline_share, sum(past.row_count) AS rows_before
+          FROM counts LEFT JOIN counts AS past
+              ON past.trait = counts.trait AND counts.batch_date - past.batch_date BETWEEN 1 AND 28
+          GROUP BY ALL)"""
+
 _PROFILED = (schemas.RAW_ORDERS, schemas.SOURCE_CUSTOMERS, schemas.RAW_ARTICLES)
 
 

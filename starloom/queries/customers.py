@@ -48,8 +48,9 @@ REVENUE_BY_SEGMENT_AS_OF_SQL = f"""
     WITH versions AS (FROM {_SEGMENT_VERSIONS}),
     ends AS (SELECT id, first(segment ORDER BY updated_at) AS earliest, last(segment ORDER BY updated_at) AS newest
              FROM versions GROUP BY id)
-    SELECT {sql.ORDER_MONTH} AS order_month, CASE WHEN updated_at IS NULL THEN earliest ELSE segment END AS segment_then,
-           newest AS segment_now, count(*) AS order_count, sum(amount) AS total_revenue
+    SELECT {sql.ORDER_MONTH} AS order_month,
+           CASE WHEN updated_at IS NULL THEN earliest ELSE segment END AS segment_then, newest AS segment_now,
+           count(*) AS order_count, sum(amount) AS total_revenue
     FROM (FROM {sql.SALES} WHERE order_date IS NOT NULL)
     ASOF LEFT JOIN versions ON versions.id = customer_id AND order_date >= updated_at
     LEFT JOIN ends ON ends.id = customer_id
@@ -64,8 +65,9 @@ def revenue_by_tier_and_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVENUE_BY_TIER_AND_DOMAIN_SQL = f"""
-    SELECT customer_tier, email_domain, count(DISTINCT id) AS customer_count, count(DISTINCT customer_id) AS buyer_count,
-           count(amount) AS order_count, coalesce(sum(amount), 0) AS total_revenue
+    SELECT customer_tier, email_domain, count(DISTINCT id) AS customer_count,
+           count(DISTINCT customer_id) AS buyer_count, count(amount) AS order_count,
+           coalesce(sum(amount), 0) AS total_revenue
     FROM (SELECT DISTINCT id, customer_tier, lower(trim(email_domain, ' ')) AS email_domain FROM {sql.dimension()})
     LEFT JOIN {sql.SALES} ON id = customer_id
     GROUP BY ALL"""

@@ -45,9 +45,7 @@ def orders_latest_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.current_orders(state)
 
 
-_CORRECTION_PRECEDENCE = "batch_date, status, amount, order_date, customer_id, product_id, quantity, channel"
-ORDERS_LATEST_STATE_MERGE_SQL = f"""
-    FROM {sql.latest("raw_orders", "order_id", _CORRECTION_PRECEDENCE)} WHERE {sql.IS_VALID_ORDER}"""
+ORDERS_LATEST_STATE_MERGE_SQL = f"FROM {sql.CURRENT_ORDERS} WHERE {sql.IS_VALID_ORDER}"
 
 
 def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

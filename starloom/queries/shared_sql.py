@@ -37,6 +37,8 @@ def latest_customers(versions: str) -> str:
     return latest(versions, "id", "updated_at, batch_date, active, name, email, segment, created_at")
 
 
+CORRECTION_PRECEDENCE = "batch_date, status, amount, order_date, customer_id, product_id, quantity, channel"
+CURRENT_ORDERS = latest("raw_orders", "order_id", CORRECTION_PRECEDENCE)
 CURRENT_ARTICLES = latest("raw_articles", "article_id", "batch_date, views, published_at, category, title, author_id")
 
 

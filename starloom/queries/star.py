@@ -9,7 +9,7 @@ from starloom import schemas
 from starloom.files import scratch_folder
 from starloom.functions.columns import sum_or_zero
 from starloom.jobs import lake as jobs
-from starloom.operators.summaries import stack
+from starloom.operators.summaries import stack, union_all
 from starloom.plans import star
 from starloom.queries import shared_sql as sql
 from starloom.queries.inputs import AFTER_RUN, LATER_RUN, RUN, THROUGH_RUN, Inputs
@@ -118,12 +118,14 @@ def extract_and_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for days in (ALL_DAYS, Days.only(RUN.date)):
         jobs.extract_and_stage(lake, days, inputs.orders(), inputs.customer_changes(), inputs.article_responses())
 
-    def count(table: schemas.Table) -> tuple[str, DataFrame]:
-        staged = lake.staging.read_days(spark, table).groupBy("run_date")
-        return table.name, staged.agg(F.count("*").alias("row_count"), F.count_distinct(table.key).alias("distinct_ids"))
+    def count(table: schemas.Table) -> DataFrame:
+        return (
+            lake.staging.read_days(spark, table)
+            .groupBy("run_date", F.lit(table.name).alias("table_name"))
+            .agg(F.count("*").alias("row_count"), F.count_distinct(table.key).alias("distinct_ids"))
+        )
 
-    counts = dict(concurrently(spark, (partial(count, table) for table in schemas.INPUTS)))
-    return stack(counts, "table_name").select("run_date", "table_name", "row_count", "distinct_ids")
+    return union_all(concurrently(spark, (partial(count, table) for table in schemas.INPUTS)))
 
 
 EXTRACT_AND_STAGE_JOB_SQL = f"""

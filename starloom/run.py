@@ -45,6 +45,10 @@ class Days:
     def after(cls, day: dt.date) -> "Days":
         return cls(first=day + dt.timedelta(days=1))
 
+    @property
+    def is_single(self) -> bool:
+        return self.first is not None and self.first == self.last
+
     def __contains__(self, day: dt.date) -> bool:
         return (self.first or day) <= day <= (self.last or day)
 

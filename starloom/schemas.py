@@ -18,12 +18,16 @@ TIMESTAMP = T.TimestampNTZType()
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, the columns that validation requires, and its folder partitioning."""
+    """A table's name and columns, the columns that validation requires, and its folder partitioning.
+
+    small_partitions says that a partition is usually worth only one file; see starloom.sinks.parquet.
+    """
 
     name: str
     types: dict[str, T.DataType]
     required: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    small_partitions: bool = False
 
     @classmethod
     def of(cls, schema: T.StructType, name: str = "rows") -> "Table":
@@ -130,6 +134,7 @@ AGG_DAILY_REVENUE = Table(
         **AUDIT,
     },
     partition_by=_BY_MONTH,
+    small_partitions=True,
 )
 AGG_ARTICLE_PERFORMANCE = Table(
     "agg_article_performance", {**ARTICLES.types, "views_7d_rolling": LONG, "rank_in_category": INT, **AUDIT}

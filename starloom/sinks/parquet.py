@@ -1,4 +1,9 @@
-"""Writing Parquet folders."""
+"""Writing Parquet folders.
+
+Every task writes a file to each partition it has rows for. That suits large partitions: the work stays as even as
+the last shuffle left it, even if one month holds a third of the rows. With small_partitions, rows are first gathered
+by partition, which costs a shuffle but gives a small one a single file. Spark still splits one that turns out large.
+"""
 
 from collections.abc import Sequence
 
@@ -17,32 +22,32 @@ def check_partition_columns(columns: Sequence[str], partition_by: Sequence[str])
         raise ValueError(f"can't partition by absent columns: {', '.join(absent)}")
 
 
-def _save(rows: DataFrame, folder: str, partition_by: Sequence[str], scope: str, rebalance: bool) -> None:
+def _save(rows: DataFrame, folder: str, partition_by: Sequence[str], small_partitions: bool, scope: str) -> None:
     check_partition_columns(rows.columns, partition_by)
-    if partition_by and rebalance:
+    if small_partitions:
         rows = rows.hint("rebalance", *partition_by)
-    with default_settings(rows.sparkSession, _KEEP_SMALL_TASKS if partition_by else {}):
+    with default_settings(rows.sparkSession, _KEEP_SMALL_TASKS if small_partitions and partition_by else {}):
         rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(folder)
 
 
-def overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
-    """Overwrite a folder.
-
-    Rebalancing costs a shuffle. It gives a small partition a single file instead of one per task, and still spreads
-    a large partition over many tasks.
-    """
-    _save(rows, folder, partition_by, "static", rebalance)
+def overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), small_partitions: bool = False) -> None:
+    """Replace everything in a folder."""
+    _save(rows, folder, partition_by, small_partitions, "static")
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), small_partitions: bool = False
+) -> DataFrame:
     """Overwrite a folder and return its rows as read back, with the types and column order they had."""
-    overwrite(rows, folder, partition_by, rebalance)
+    overwrite(rows, folder, partition_by, small_partitions)
     return read_table(rows.sparkSession, folder, Table.of(rows.schema))
 
 
-def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], small_partitions: bool = False
+) -> None:
     """Overwrite the partitions that rows has values for and leave all others alone.
 
     Spark swaps them in only after every task has succeeded, so rows may be computed from the same folder.
     """
-    _save(rows, folder, partition_by, "dynamic", rebalance=True)
+    _save(rows, folder, partition_by, small_partitions, "dynamic")

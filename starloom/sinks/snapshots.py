@@ -58,7 +58,7 @@ class Snapshots:
     def write(self, rows: DataFrame) -> None:
         """Replace the table, or if it is partitioned, the partitions that rows has values for."""
         folder = f"{self._folder}/version={self.next_version()}"
-        overwrite(rows.select(*self.table.columns), folder, self.table.partition_by)
+        overwrite(rows.select(*self.table.columns), folder, self.table.partition_by, self.table.small_partitions)
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use. Expiring them is left to the storage's retention rules."""

@@ -125,7 +125,7 @@ def clean_records() -> Column:
     filled = F.filter("records", lambda cells: F.size(F.array_compact(cells)) >= values_needed(F.size("names")))
     # array_distinct hashes strings but compares lists pair by pair, hence the detour through JSON.
     distinct = F.array_distinct(F.transform(filled, lambda cells: F.to_json(cells)))
-    return F.transform(distinct, lambda text: F.from_json(text, "array<string>"))
+    return F.from_json(F.concat(F.lit("["), F.array_join(distinct, ","), F.lit("]")), "array<array<string>>")
 
 
 def cell(name: str) -> Column:

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal out a table of few files to all cores. It pays for rows that are costly to parse, such as whole documents."""
+    """Deal out a table of few files to all cores. It pays for rows that are costly to parse."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.schemas import Table
 from starloom.session import concurrently
+from starloom.sources.parquet import spread_out
 from starloom.streaming.runner import parquet_stream
 
 
@@ -31,7 +32,7 @@ class Feed:
         return [self.rows.where((arrival > low) & (arrival <= high)) for low, high in pairwise(bounds)]
 
     def deliver(self, increment: DataFrame) -> None:
-        increment.write.mode("append").parquet(self.inbox)
+        spread_out(increment).write.mode("append").parquet(self.inbox)
 
     def stream(self) -> DataFrame:
         return parquet_stream(self.rows.sparkSession, self.inbox, Table.of(self.rows.schema))

@@ -28,6 +28,7 @@ ARTICLE_RANKING = Table(
         "week": DATE,
     },
     partition_by=("week",),
+    small_partitions=True,
 )
 
 

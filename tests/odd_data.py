@@ -28,9 +28,10 @@ MOMENTS = [
     at("2024-12-30"),
 ]
 DELIVERIES = [day("2023-12-31"), day("2024-01-14"), day("2024-01-15"), day("2024-01-16"), day("2024-02-29")]
-CHANNELS = [None, "", "Web", " web ", "WEB\t", "\xa0Web", "GESCHÄFT", "a,\"b\""]
+CHANNELS = [None, "", "Web", " web ", "WEB\t", "\xa0Web", "GESCHÄFT", 'a,"b"']
 AMOUNTS = [None, NAN, INFINITY, -INFINITY, -5.0, 0.0, 0.25, 49.75, 49.75, 50.0, 50.0, 200.0, 1000.0, 1000.5]
-NUMBER_TEXTS = [None, "", "NA", " NA", "50", "50.0", " 200 ", "+1e3", ".5", "5.", "-2", "0", "12,50", "12d", "1e999", "٣"]
+NOT_NUMBERS = [None, "", "NA", " NA", "12,50", "12d", "1e999", "٣"]
+NUMBER_TEXTS = ["50", "50.0", " 200 ", "+1e3", ".5", "5.", "-2", "0", *NOT_NUMBERS]
 DATE_TEXTS = [
     None,
     "null",
@@ -43,6 +44,7 @@ DATE_TEXTS = [
     "2024-1-5",
     "31.12.2023",
 ]
+CELLS = {"amount": NUMBER_TEXTS, "quantity": ["1", " +2 "], "order_date": DATE_TEXTS, "customer_id": CUSTOMER_IDS}
 EMAILS = [None, "", "@", "x", "a@b@C.de", " A@Mail.example ", "a@mail.example", "b@mail.example", "c@d\ne", "z@"]
 HEADERS = [
     ["order_id", "customer_id", "amount", "quantity", "order_date", "channel"],
@@ -77,15 +79,13 @@ def write_odd_sources(folder: str, seed: int = 1) -> str:
             batch_date=DELIVERIES,
         )
 
-    cell_pools = {"amount": NUMBER_TEXTS, "quantity": ["1", " +2 "], "order_date": DATE_TEXTS, "customer_id": CUSTOMER_IDS}
-
     def csv_cell(text: str | None) -> str:
         text = text or ""
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\n') or chance.random() < 0.1 else text
 
     def csv_file() -> str:
         header = pick(HEADERS)
-        pools = [cell_pools.get(name.strip().lower().replace(" ", "_"), [*CHANNELS, "two\nlines"]) for name in header]
+        pools = [CELLS.get(name.strip().lower().replace(" ", "_"), [*CHANNELS, "two\nlines"]) for name in header]
         records = [[pick(pool) for pool in pools][: pick([2, 9, 9, 9])] for _ in range(pick([0, 3, 25]))]
         lines = [",".join(map(csv_cell, cells)) for cells in [header, *records, [], *records[:2]]]
         ending = pick(["", "\n", "\n", "\n", "\n", "\n1,2,3,4,5,6,7", '\n"open', '\n"a"b'])
@@ -133,7 +133,7 @@ def write_odd_sources(folder: str, seed: int = 1) -> str:
             channel=CHANNELS,
             batch_date=DELIVERIES,
         ),
-        csv_orders=draw(300, **{**cell_pools, "quantity": NUMBER_TEXTS}, order_id=[None, "#N/A", "E1"], channel=CHANNELS),
+        csv_orders=draw(300, **{**CELLS, "quantity": NUMBER_TEXTS}, order_id=[None, "#N/A", "E1"], channel=CHANNELS),
         order_csv_files=[
             {"file_name": f"{number}.csv", "content": content}
             for number, content in enumerate(["", "\n\r\n", '"amount', *(csv_file() for _ in range(60))])
@@ -151,12 +151,12 @@ def write_odd_sources(folder: str, seed: int = 1) -> str:
             batch_date=DELIVERIES,
         ),
         article_responses=[
-            {"response_id": number, "request_date": pick(DELIVERIES), "status_code": pick(statuses), "body": article_body()}
-            for number in range(80)
+            {"response_id": n, "request_date": pick(DELIVERIES), "status_code": pick(statuses), "body": article_body()}
+            for n in range(80)
         ],
         product_responses=[
-            {"request_id": number, "attempt": attempt, "url": "u", "status_code": pick(statuses), "body": product_body()}
-            for number in range(50)
+            {"request_id": n, "attempt": attempt, "url": "u", "status_code": pick(statuses), "body": product_body()}
+            for n in range(50)
             for attempt in chance.sample(range(5), pick([1, 2, 4]))
         ],
     )

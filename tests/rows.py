@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,10 +44,15 @@ def table(spark: SparkSession, layout: schemas.Table, rows: Iterable[Mapping]) -
     return spark.createDataFrame(_arrow(layout, rows), layout.schema)
 
 
+def write_file(path: Path | str, layout: schemas.Table, rows: Iterable[Mapping]) -> None:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(layout, rows), path)
+
+
 def write_sources(folder: str, **rows: Iterable[Mapping]) -> str:
     """A data folder with all source tables. Those that aren't given are empty."""
     for layout in SOURCE_TABLES:
-        pq.write_table(_arrow(layout, rows.get(layout.name, ())), f"{folder}/{layout.name}.parquet")
+        write_file(f"{folder}/{layout.name}.parquet", layout, rows.get(layout.name, ()))
     return folder
 
 

@@ -34,7 +34,9 @@ def test_distinct_buyers_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    amounts = exact(data_dir, f"SELECT {sql.ORDER_MONTH}, channel, list(amount ORDER BY amount) FROM {sql.SALES} GROUP BY ALL")
+    amounts = exact(
+        data_dir, f"SELECT {sql.ORDER_MONTH}, channel, list(amount ORDER BY amount) FROM {sql.SALES} GROUP BY ALL"
+    )
     for row in revenue.approx_amount_quantiles(spark, data_dir).collect():
         ordered = amounts.pop((row.order_month, row.channel))
         assert row.order_count == len(ordered)

@@ -6,8 +6,8 @@ import io
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.plans import csv_drop
@@ -83,14 +83,15 @@ def test_a_drop_on_disk_is_matched_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\ufeff Order Id ,AMOUNT,note\nE1,5,x\n")
     (tmp_path / "b.csv").write_text('amount,order_id\n"NA",E2\n7\n')
     orders = csv_drop.order_cells(csv.accepted_files(csv.parse_drop(csv.read_drop(spark, str(tmp_path)))))
-    assert_same_rows(orders.select("order_id", "amount", "price"), [("E1", "5", None), ("E2", None, None), (None, "7", None)])
+    expected = [("E1", "5", None), ("E2", None, None), (None, "7", None)]
+    assert_same_rows(orders.select("order_id", "amount", "price"), expected)
 
 
 def test_drifted_parquet_is_converted_to_the_declared_types(spark, folder):
     zoned = spark.range(1).select(F.lit("O1").alias("ORDER_ID"), F.timestamp_seconds(F.lit(86_400)).alias("order_date"))
     zoned.write.parquet(f"{folder}/zoned")
-    texts = frame(spark, "extra int, quantity long, order_date string", [(1, 2, "2024-01-15T10:00:00.25"), (1, 2**40, "x")])
-    texts.write.parquet(f"{folder}/texts")
+    texts = [(1, 2, "2024-01-15T10:00:00.25"), (1, 2**40, "x")]
+    frame(spark, "extra int, quantity long, order_date string", texts).write.parquet(f"{folder}/texts")
 
     orders = read_drifted(spark, [f"{folder}/zoned", f"{folder}/texts"], ORDERS)
     assert orders.schema == ORDERS.schema

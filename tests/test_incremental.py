@@ -50,8 +50,8 @@ def test_merging_inserts_updates_and_deletes_for_good(spark, folder):
     first = orders(spark, order("old", batch_date=DECEMBER), order("updated"), order("deleted"))
     jobs.merge_orders(first, state)
     before = data_files(folder)
-    corrections = {"updated": 20.0, "deleted": 0.0, "new": 30.0}
-    jobs.merge_orders(orders(spark, *(order(name, amount=x, batch_date=MARCH) for name, x in corrections.items())), state)
+    amounts = {"updated": 20.0, "deleted": 0.0, "new": 30.0}
+    jobs.merge_orders(orders(spark, *(order(name, amount=x, batch_date=MARCH) for name, x in amounts.items())), state)
     assert partitions_written(folder, before) == {"2024-01-01", "2024-03-01"}
 
     jobs.merge_orders(first, state)
@@ -96,7 +96,8 @@ def test_the_repair_touches_unmatched_rows_once_and_nothing_else(spark, folder):
         *(order(name, customer_id=name) for name in ("C1", "blank", "late")),
         order("unknown", customer_id="unknown", order_date=at("2023-12-05")),
     ]
-    write_parquet(RUN.stamp(star.build_fact(orders(spark, *delivered), source)), folder, schemas.FACT_ORDERS.partition_by)
+    fact = RUN.stamp(star.build_fact(orders(spark, *delivered), source))
+    write_parquet(fact, folder, schemas.FACT_ORDERS.partition_by)
     arrived = changes(spark, *(customer(name, segment="new") for name in ("C1", "blank", "late")))
 
     for months in ({"1"}, set()):

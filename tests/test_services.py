@@ -27,10 +27,12 @@ def records_of(spark, *bodies):
 
 def test_only_an_object_or_an_array_of_objects_is_a_payload(spark):
     good = {'[{"id": 1}, {}]': 2, ' {"data": [{"id": 2}]} ': 1, '{"data": {}}': 1, '{"id": 3}': 1, "[]": 0}
-    bad = [None, "", "<html>", '[{"id"', "null", "7", "[{}, 1]", "[null]", '{"data": null}', "{} x", "{},{}", "{'a': 1}"]
+    not_json = [None, "", "<html>", '[{"id"', "{} x", "{},{}", "{'a': 1}"]
+    bad = [*not_json, "null", "7", "[{}, 1]", "[null]", '{"data": null}']
     rows = frame(spark, "status_code int, body string, sent string", ((200, body, body) for body in [*good, *bad]))
     answers = responses.read_answers(rows, "data").select("sent", F.array_size("records"), "failure")
-    assert_same_rows(answers, [*((*case, None) for case in good.items()), *((body, None, "unreadable") for body in bad)])
+    expected = [(body, count, None) for body, count in good.items()] + [(body, None, "unreadable") for body in bad]
+    assert_same_rows(answers, expected)
 
 
 def test_a_request_stops_at_its_first_good_attempt(spark):
@@ -40,9 +42,10 @@ def test_a_request_stops_at_its_first_good_attempt(spark):
         *[(3, 1, None, None), (3, 3, 503, "{}"), (3, 4, 200, "{}")],
         (4, 0, 200, "{}"),
     ]
-    settled = extracts.product_requests(frame(spark, "request_id int, attempt int, status_code int, body string", attempts))
-    expected = [(1, True, 1, 0, 200, 1), (2, True, 3, 6, 200, 0), (3, False, 3, 6, 503, None), (4, False, 3, 6, None, None)]
-    assert_same_rows(settled.drop("records"), expected)
+    answers = frame(spark, "request_id int, attempt int, status_code int, body string", attempts)
+    succeeded = [(1, True, 1, 0, 200, 1), (2, True, 3, 6, 200, 0)]
+    failed = [(3, False, 3, 6, 503, None), (4, False, 3, 6, None, None)]
+    assert_same_rows(extracts.product_requests(answers).drop("records"), succeeded + failed)
 
 
 def test_an_unfit_member_costs_only_its_own_column(spark):
@@ -56,7 +59,8 @@ def test_an_unfit_member_costs_only_its_own_column(spark):
 
 
 def test_a_layout_is_inferred_from_all_records(spark):
-    records = records_of(spark, '{"OBJECT": 1, "a b": {"x": true}, "mixed": 1, "none": null}', '{"mixed": "x", "e": {}}')
+    bodies = '{"OBJECT": 1, "a b": {"x": true}, "mixed": 1, "none": null}', '{"mixed": "x", "e": {}}'
+    records = records_of(spark, *bodies)
     flat = responses.flatten_records(records, responses.infer_layout(records))
     assert flat.dtypes == [("OBJECT", "bigint"), ("a b.x", "boolean"), ("mixed", "string"), ("none", "string")]
     assert_same_rows(flat, [(1, True, "1", None), (None, None, "x", None)])
@@ -72,14 +76,16 @@ def test_flattening_without_a_layout_fills_the_cells_that_pandas_fills(spark, da
 
 def test_fields_are_discovered_to_any_depth_without_entering_lists(spark):
     records = records_of(spark, '[{"a": {"b": {"c": {"d": 1}}}, "A": [{"x": 1}], "e": {}}, {"a": null}, {"a": null}]')
-    assert_same_rows(responses.discover_fields(records), [("a.b.c.d", "number", 1), ("A", "array", 1), ("a", "null", 2)])
+    expected = [("a.b.c.d", "number", 1), ("A", "array", 1), ("a", "null", 2)]
+    assert_same_rows(responses.discover_fields(records), expected)
 
 
 def test_fetching_retries_until_an_answer_holds_records(spark, folder):
     def service(request, attempt, timeout):
         page = int(request["url"].removeprefix("https://shop.example/items?lang=de&page="))
         failures = [(None, None), (200, '{"data": null}'), (404, "{}")]
-        return (200, json.dumps({"data": [{"id": page, "price": timeout}]})) if attempt == page else failures[attempt - 1]
+        success = 200, json.dumps({"data": [{"id": page, "price": timeout}]})
+        return success if attempt == page else failures[attempt - 1]
 
     requests = http.paged_requests(spark, "https://shop.example/items?lang=de", pages=4)
     stored = ingest.fetch_products(requests, f"{folder}/answers", policy=NO_WAITING, transport=service, connections=2)

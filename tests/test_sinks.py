@@ -77,7 +77,8 @@ def test_a_failed_or_unfinished_snapshot_leaves_the_table_usable(spark, folder):
 
 def test_a_warehouse_keeps_types_and_nulls(spark, warehouse):
     columns = "s string, i int, n bigint, x double, d date, t timestamp_ntz"
-    rows = frame(spark, columns, [(" ä😀", 1, 2**40, 0.1, day("2024-01-15"), at("2023-03-12 02:30:00.5")), ("", *[None] * 5)])
+    filled = (" ä😀", 1, 2**40, 0.1, day("2024-01-15"), at("2023-03-12 02:30:00.5"))
+    rows = frame(spark, columns, [filled, ("", *[None] * 5)])
     warehouse.write(rows, "typed")
     assert warehouse.read("typed").dtypes == rows.dtypes
     assert_same_rows(warehouse.read("typed"), rows)

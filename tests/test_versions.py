@@ -20,7 +20,8 @@ def test_the_latest_version_wins_whole_with_null_lowest_and_nan_highest(spark):
 
 def test_repeats_are_no_conflict_but_null_against_a_value_is(spark):
     rows = [("a", NAN, "x"), ("a", NAN, "x"), ("b", NAN, "x"), ("b", NAN, None), (None, 1.0, "x"), (None, 2.0, "x")]
-    assert_same_rows(versions.conflicting_keys(frame(spark, "id string, n double, s string", rows), "id"), [("b", 2, "s")])
+    conflicts = versions.conflicting_keys(frame(spark, "id string, n double, s string", rows), "id")
+    assert_same_rows(conflicts, [("b", 2, "s")])
 
 
 def test_snapshots_are_compared_with_null_equal_to_null(spark):
