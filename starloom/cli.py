@@ -69,6 +69,7 @@ _OPTIONS = {
     "csv": {
         "--orders": {"required": True, "help": "the order CSV: a file, a folder or a pattern"},
         "--date-format": {"action": "append", "default": [], "help": "a pattern for dates that aren't ISO"},
+        "--one-line-records": {"action": "store_true", "help": "no cell has a line break, so files can be split"},
         "--products": {"help": "the product service's address, or its stored answers"},
         "--product-pages": {"type": int, "help": "the number of pages to ask the product service for"},
     },
@@ -83,6 +84,7 @@ _OPTIONS = {
         "--into": {"required": True, "help": "the output folder"},
         "--progress": {"required": True, "help": "the folder in which the stream saves its progress"},
         "--every": {"help": "keep running at an interval such as '1 minute'; by default stop when up to date"},
+        "--remember": {"help": "for fact and revenue, how long repeats are recognised, such as '60 days'"},
         "--customers": {"help": "for fact, the customer table as Parquet; for first-week, the inbox of its changes"},
     },
     "query": {
@@ -166,7 +168,8 @@ def _csv_load(args: argparse.Namespace) -> None:
     """Load an order CSV and the active customers straight into the warehouse."""
     spark = start_session()
     customers, products = _customers(spark, args), _product_responses(spark, args)
-    print(run_csv_load(spark, args.orders, customers, _warehouse(spark, args), products, date_formats=args.date_format))
+    options = {"date_formats": args.date_format, "multi_line": not args.one_line_records}
+    print(run_csv_load(spark, args.orders, customers, _warehouse(spark, args), products, **options))
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -184,14 +187,15 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQue
             source = read_drifted(spark, [args.customers], schemas.SOURCE_CUSTOMERS)
             customers = materialize(star.valid_customers(extracts.active_customers(source)), "customers")
             hot = star.hot_customers(read_table(spark, args.inbox, schemas.ORDERS), customers)
-            return order_streams.start_fact(arriving(schemas.ORDERS), customers, args.into, progress, hot)
+            orders = arriving(schemas.ORDERS)
+            return order_streams.start_fact(orders, customers, args.into, progress, hot, args.remember)
         case "first-week" if args.customers:
             changes = parquet_stream(spark, args.customers, schemas.CUSTOMER_CHANGES)
             hot = find_hot_keys(read_table(spark, args.inbox, schemas.ORDERS), None, ["customer_id"])
             return order_streams.start_first_week_orders(arriving(schemas.ORDERS), changes, args.into, progress, hot)
         case "revenue":
             revenue = stored(order_streams.LIVE_REVENUE)
-            return order_streams.start_daily_revenue(arriving(schemas.ORDERS), revenue, progress)
+            return order_streams.start_daily_revenue(arriving(schemas.ORDERS), revenue, progress, args.remember)
         case "quality":
             return order_streams.start_quality_gate(arriving(schemas.RAW_ORDERS), args.into, progress)
         case "csv-revenue":

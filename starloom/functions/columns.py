@@ -1,8 +1,7 @@
 """Small helpers for naming and combining columns."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,15 +9,23 @@ from pyspark.sql import functions as F
 
 def column(name: str) -> Column:
     """A column by its literal name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
+
+
+def _combine(conditions: list[Column], connective: Callable[[Column, Column], Column]) -> Column:
+    """A balanced tree, because Spark runs out of stack on a chain of a thousand conditions."""
+    if len(conditions) == 1:
+        return conditions[0]
+    half = len(conditions) // 2
+    return connective(_combine(conditions[:half], connective), _combine(conditions[half:], connective))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combine(list(conditions) or [F.lit(True)], operator.and_)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _combine(list(conditions) or [F.lit(False)], operator.or_)
 
 
 def all_present(names: Iterable[str]) -> Column:

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: dt.date | None) -> Column:
+    """A day as a date. Unlike lit, this also takes the placeholder years before 1000 that source systems use."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def timestamp_literal(moment: dt.date) -> Column:
     """A moment, or midnight of a day, as a timestamp without zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -1,19 +1,20 @@
 """Jobs that bring stored tables up to date with a new delivery instead of rebuilding them.
 
-Applying a delivery twice changes nothing. Where a table is partitioned by month, only the months that the delivery
-touches are rewritten; their list is the only thing that leaves the cluster.
+Applying a delivery twice changes nothing. Only the partitions that a delivery affects are rewritten, and their
+list is the only thing that leaves the executors.
 """
 
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starloom.files import exists, materialize
 from starloom.functions.columns import all_of, all_present, any_of
-from starloom.functions.dates import month_start, timestamp_literal
+from starloom.functions.dates import date_literal, month_start, timestamp_literal
 from starloom.operators.joins import find_hot_keys, join_null_safe, look_up, salted_join
 from starloom.operators.versions import latest_versions
 from starloom.plans import corrections, customers, editorial, extracts, star
@@ -41,7 +42,9 @@ log = logging.getLogger(__name__)
 
 # An order stays in the partition of the month in which it was first stored, so corrections rewrite recent months only.
 ORDER_STATE = Table("order_state", {**RAW_ORDERS.types, "first_month": DATE}, partition_by=("first_month",))
-CUSTOMER_STATE = Table("customer_state", CUSTOMER_CHANGES.types)
+CUSTOMER_STATE = Table("customer_state", {**CUSTOMER_CHANGES.types, "bucket": INT}, partition_by=("bucket",))
+# Stored tables depend on this number.
+CUSTOMER_BUCKETS = 32
 ARTICLE_STATE = Table(
     "article_state",
     {**RAW_ARTICLES.types, "views_7d_rolling": LONG, "rank_in_category": INT, "month": DATE},
@@ -51,9 +54,11 @@ ARTICLE_STATE = Table(
 
 def in_partitions(partitions: Sequence[Row]) -> Column:
     """A filter on partition values, null included, that Spark answers from the folder names."""
-    return any_of(
-        all_of(F.col(name).eqNullSafe(value) for name, value in partition.asDict().items()) for partition in partitions
-    )
+
+    def has(name: str, value: object) -> Column:
+        return F.col(name).eqNullSafe(date_literal(value) if isinstance(value, dt.date) else value)
+
+    return any_of(all_of(starmap(has, partition.asDict().items())) for partition in partitions)
 
 
 def append_new_orders(deliveries: DataFrame, warehouse: Warehouse, table: str = "fact_orders") -> None:
@@ -68,7 +73,8 @@ def append_new_orders(deliveries: DataFrame, warehouse: Warehouse, table: str =
         if first_deliveries.isEmpty():
             return
     new = look_up(valid.distinct(), first_deliveries, ["order_id", "batch_date"], "inner", like_rows=valid)
-    warehouse.append(new.select(*ORDERS.columns, F.col("batch_date").cast("string").alias("etl_run_date")), table)
+    stamped = new.select(*ORDERS.columns, F.col("batch_date").cast("string").alias("etl_run_date"))
+    warehouse.append(warehouse.keep_together(stamped, ["order_id"]), table)
 
 
 def merge_orders(deliveries: DataFrame, state: Snapshots) -> None:
@@ -98,11 +104,21 @@ def current_orders(state: Snapshots) -> DataFrame:
 
 def upsert_customers(changes: DataFrame, state: Snapshots) -> None:
     """Merge changes, or a full customer table, into a CUSTOMER_STATE table. Their order doesn't matter."""
-    state.write(customers.latest_state(state.read().unionByName(conform(changes, CUSTOMER_STATE))))
+    # Spark shuffles by the same hash, so each task has rows for few buckets and writes few files.
+    bucket = F.pmod(F.hash("id"), F.lit(CUSTOMER_BUCKETS)).alias("bucket")
+    changes = conform(changes, CUSTOMER_CHANGES)
+    touched = [row.bucket for row in changes.select(bucket).distinct().collect()]
+    stored = state.read().where(F.col("bucket").isin(touched)).drop("bucket")
+    state.write(customers.latest_state(stored.unionByName(changes)).select("*", bucket))
+
+
+def current_customers(state: Snapshots) -> DataFrame:
+    """Each stored customer's newest version, active or not."""
+    return state.read().drop("bucket")
 
 
 def _month_list(months: Sequence[Row]) -> Column:
-    return F.lit([month for (month,) in months]).cast("array<date>")
+    return F.array(*(date_literal(month) for (month,) in months))
 
 
 def _with_neighbours(months: Sequence[Row], sizes: DataFrame, direction: int) -> list[Row]:
@@ -159,7 +175,7 @@ def _ordered_in(month: dt.date | None) -> Column:
     """Orders of a month, or the undated ones, as a range that Parquet statistics can answer."""
     if month is None:
         return F.col("order_date").isNull()
-    end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+    end = F.add_months(date_literal(month), 1).cast("timestamp_ntz")
     return (F.col("order_date") >= timestamp_literal(month)) & (F.col("order_date") < end)
 
 

@@ -8,14 +8,14 @@ import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import all_present, column, first_match, sum_or_zero
 from starloom.functions.dates import instant_as_utc
 from starloom.functions.text import null_if_missing, parse_number, parse_timestamp
-from starloom.session import observed
+from starloom.session import Measured
 
 log = logging.getLogger(__name__)
 
@@ -156,13 +156,11 @@ class AuditedCleaning:
 
     def __init__(self, name: str, rows: DataFrame, complete: Column, required: Sequence[str] = ()) -> None:
         self.name = name
-        self._counted = count_copies(rows)
-        self._measures = [*cleaning_measures(complete), *null_measures(required)]
-        self._observation = Observation()
-        self.rows = self._counted.observe(self._observation, *self._measures).where(complete).drop("copies")
+        self._measured = Measured(count_copies(rows), [*cleaning_measures(complete), *null_measures(required)])
+        self.rows = self._measured.rows.where(complete).drop("copies")
 
     def report(self) -> dict[str, int]:
         """Log and return the counts of cleaning_measures and null_measures."""
-        counts = observed(self._observation) or self._counted.agg(*self._measures).first().asDict()
+        counts = self._measured.values()
         log.info("cleaned %s: %s", self.name, counts)
         return counts

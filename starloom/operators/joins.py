@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import all_of, all_present, column
-from starloom.session import shuffle_partitions
+from starloom.session import task_count
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def find_hot_keys(left: DataFrame, right: DataFrame | None, on: Sequence[str], u
         .take(MAX_HOT_KEYS)
     )
     # A key gets no more tasks than it has sampled rows, so the other side's copies never outnumber their matches.
-    tasks = shuffle_partitions(left.sparkSession)
+    tasks = task_count(left.sparkSession)
     spreads = {"left": {}, "right": {}}
     for side, key, count in busiest:
         spreads[side][key] = min(count, tasks)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import column, first_match, sum_or_zero
 from starloom.session import one_row
 
+SKETCH_MERGERS = 512
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -67,15 +69,18 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01)
         raise ValueError("share must be between 0.0001 and 1")
     candidates = int(2 / share) + 1
     # A sketch that tracks m items is off by less than 3.5 / m of the rows.
-    tracked = F.lit(8 * candidates)
+    tracked = 8 * candidates
     cells = rows.select(*(column(name).cast("string") for name in names)).unpivot([], None, "column_name", "value")
-    sketched = (
+    # Sketches are merged in two steps, so that no single task has to merge those of all others.
+    sketches = (
         cells.where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg(
-            F.call_function("approx_top_k", F.col("value"), F.lit(candidates), tracked).alias("top"),
-            F.count("*").alias("total_rows"),
-        )
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
+        .groupBy("column_name", "merger")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+    )
+    sketched = sketches.groupBy("column_name").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})").alias("top"),
+        F.sum("rows").alias("total_rows"),
     )
     return sketched.select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows").where(
         F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")

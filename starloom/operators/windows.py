@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.files import materialize
 from starloom.functions.columns import any_of
 from starloom.operators.joins import join_null_safe
-from starloom.session import shuffle_partitions
+from starloom.session import task_count
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -52,7 +52,7 @@ def trailing_window(
     hosted = (
         _in_ranges(rows, [*partition_by, *order_by])
         .withColumn("_host", F.explode(F.sequence(first_host, home)))
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_host")
+        .repartitionById(task_count(rows.sparkSession), "_host")
     )
     across_groups = Window.partitionBy("_host").orderBy(*partition_by, "_position")
     within_group = Window.partitionBy("_host", *partition_by).orderBy("_position")
@@ -122,7 +122,8 @@ def over_values(
 
     `columns` receives the unordered window over value_counts, so it can weigh values by frequency. The rows
     themselves never gather by group: they fetch their results by a join, which adaptive execution splits if one
-    value dominates.
+    value dominates. This is meant for counts: n different ones add up to at least n²/2, so a group with a trillion
+    views in all has under 1.5 million values.
     """
     per_value = value_counts(rows, partition_by, value).withColumns(dict(columns(Window.partitionBy(*partition_by))))
     return join_null_safe(rows, per_value.drop("frequency"), [*partition_by, value], "inner")

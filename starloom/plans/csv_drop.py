@@ -45,66 +45,67 @@ def header_layouts(drop: DataFrame) -> DataFrame:
     )
 
 
-def load_each_file(accepted: DataFrame, customers: DataFrame) -> DataFrame:
-    """What the CSV job would make of each file by itself, worked out for all files in one plan.
-
-    customers are the job's cleaned customers. skipped_steps lists the steps whose columns a file lacks.
-    """
+def clean_orders_with_file(accepted: DataFrame) -> DataFrame:
+    """The clean orders, each with facts about its file in the struct file. A file without any keeps one empty row."""
 
     def lacks(name: str) -> Column:
         return ~F.array_contains("names", name)
 
-    unaggregated = lacks("order_date") | lacks("amount")
-    skipped_steps = labels_where(
-        {
-            "dates": lacks("order_date"),
-            "bands": lacks("amount"),
-            "customers": lacks("customer_id"),
-            "aggregate": unaggregated,
-        }
-    )
-    per_file = ["file_name", "records", "aggregated", "skipped_steps"]
-    # A file without clean records keeps one row whose cells are null.
-    records = accepted.select(
+    skipped = {
+        "dates": lacks("order_date"),
+        "bands": lacks("amount"),
+        "customers": lacks("customer_id"),
+        "aggregate": lacks("order_date") | lacks("amount"),
+    }
+    file = F.struct(
         "file_name",
-        "names",
         F.size("records").cast("long").alias("records"),
-        (~unaggregated).alias("aggregated"),
-        skipped_steps.alias("skipped_steps"),
-        F.explode_outer(clean_records()).alias("cells"),
-    ).select(
-        *per_file,
-        F.col("cells").isNotNull().alias("is_record"),
-        lacks("customer_id").alias("unmatchable"),
-        *map(cell, ("customer_id", "amount", "order_date")),
+        (~skipped["customers"]).alias("matched"),
+        (~skipped["aggregate"]).alias("aggregated"),
+        labels_where(skipped).alias("skipped_steps"),
+    )
+    # The facts are taken before the explode. Taken after it, they would copy all of a file's records to each record.
+    described = accepted.select(file.alias("file"), "names", clean_records().alias("clean"))
+    records = described.withColumn("cells", F.explode_outer("clean"))
+    return type_orders(
+        records.select(
+            "file", F.col("cells").isNotNull().alias("is_record"), *map(cell, ("customer_id", "amount", "order_date"))
+        )
     )
-    orders = materialize(type_orders(records), "csv-records")
 
+
+def load_each_file(accepted: DataFrame, customers: DataFrame) -> DataFrame:
+    """What the CSV job would make of each file by itself, worked out for all files in one plan.
+
+    customers are the job's cleaned customers. skipped_steps lists the steps whose columns a file lacks.
+    """
+    orders = materialize(clean_orders_with_file(accepted), "csv-records")
     versions = customers.groupBy(F.col("id").alias("customer_id")).agg(F.count("*").alias("versions"))
-    matched = look_up(orders, versions, ["customer_id"], null_safe=True)
-    fact_rows = F.when(~F.col("is_record"), 0).when(F.col("unmatchable"), 1).otherwise(F.coalesce("versions", F.lit(1)))
-    groups = matched.groupBy(*per_file, day_of("order_date").alias("date"), "amount_category").agg(
-        F.count_if("is_record").alias("clean_rows"),
-        F.sum(fact_rows).alias("fact_rows"),
-        F.sum(fact_rows * F.col("amount")).alias("revenue"),
-    )
-    in_aggregate = all_present(["date", "amount_category"])
-    return (
-        groups.groupBy(*per_file)
+    matches = F.when(F.col("file.matched"), F.col("versions"))
+    fact_rows = F.when(F.col("is_record"), F.coalesce(matches, F.lit(1))).otherwise(0)
+    groups = (
+        look_up(orders, versions, ["customer_id"], null_safe=True)
+        .groupBy("file", day_of("order_date").alias("date"), "amount_category")
         .agg(
-            F.sum("clean_rows").alias("clean_rows"),
-            F.sum("fact_rows").alias("fact_rows"),
-            F.count_if(in_aggregate).alias("aggregate_rows"),
-            sum_or_zero(F.when(in_aggregate, F.col("revenue"))).alias("total_revenue"),
-        )
-        .select(
-            "file_name",
-            "records",
-            "clean_rows",
-            "fact_rows",
-            "aggregated",
-            "aggregate_rows",
-            "total_revenue",
-            "skipped_steps",
+            F.count_if("is_record").alias("clean_rows"),
+            F.sum(fact_rows).alias("fact_rows"),
+            F.sum(fact_rows * F.col("amount")).alias("revenue"),
         )
     )
+    in_aggregate = all_present(["date", "amount_category"])
+    totals = groups.groupBy("file").agg(
+        F.sum("clean_rows").alias("clean_rows"),
+        F.sum("fact_rows").alias("fact_rows"),
+        F.count_if(in_aggregate).alias("aggregate_rows"),
+        sum_or_zero(F.when(in_aggregate, F.col("revenue"))).alias("total_revenue"),
+    )
+    return totals.select(
+        "file.file_name",
+        "file.records",
+        "clean_rows",
+        "fact_rows",
+        "file.aggregated",
+        "aggregate_rows",
+        "total_revenue",
+        "file.skipped_steps",
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.files import scratch_folder
+from starloom.files import materialize, scratch_folder
 from starloom.jobs.csv_load import clean_and_report
 from starloom.jobs.ingest import ingest_csv_drop, try_each_file
 from starloom.operators.cleaning import clean
@@ -61,7 +61,7 @@ CSV_DIM_CUSTOMERS_SQL = f"FROM {sql.CLEAN_CSV_CUSTOMERS}"
 
 def daily_revenue_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV job's revenue per day and order size, and give it sorted by date and size."""
-    revenue = csv_star.revenue_by_band(_fact(Inputs(spark, data_dir)))
+    revenue = materialize(csv_star.revenue_by_band(_fact(Inputs(spark, data_dir))), "revenue")
     return csv_star.in_band_order(_loaded(revenue, "agg_daily_revenue"))
 
 

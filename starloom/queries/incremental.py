@@ -55,7 +55,7 @@ def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.upsert_customers(inputs.source_customers(), state)
     for days in (Days(last=_END_OF_JANUARY), Days.after(_END_OF_JANUARY)):
         jobs.upsert_customers(days.select(inputs.customer_changes()), state)
-    return customers.current_dimension(state.read(), LATER_RUN.date)
+    return customers.current_dimension(jobs.current_customers(state), LATER_RUN.date)
 
 
 def _current_dimension(versions: str, as_of: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.files import materialize, scratch_folder
-from starloom.jobs.incremental import CUSTOMER_STATE
+from starloom.jobs.incremental import CUSTOMER_STATE, current_customers
 from starloom.operators.joins import find_hot_keys
 from starloom.plans import csv_star, star
 from starloom.queries import shared_sql as sql
@@ -63,7 +63,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, progress = _workspace(spark)
     state = Snapshots(spark, folder, CUSTOMER_STATE)
     replay([changes], lambda stream: upserts.start_customer_upsert(stream, state, progress))
-    return state.read()
+    return current_customers(state)
 
 
 STREAM_CUSTOMER_UPSERT_SQL = f"FROM {sql.latest_customers('customer_changes')}"

@@ -2,14 +2,14 @@
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Result = TypeVar("Result")
 
@@ -36,8 +36,9 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).drop("id")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """The tasks for a step that Spark won't coalesce: the shuffle partitions if they were set, else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
@@ -65,22 +66,31 @@ def default_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a block runs several actions on them."""
-    rows.persist()
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def observed(observation: Observation) -> dict:
-    """An observation's values after its action has run.
+class Measured:
+    """Aggregates that are taken while rows are being written, instead of in a pass of their own.
 
-    There are none if the observed rows led to no output, because Spark then drops that part of the plan.
+    Run one action on `rows`, then call values.
     """
-    try:
-        return observation.get
-    except Py4JJavaError:
-        return {}
+
+    def __init__(self, rows: DataFrame, measures: Sequence[Column]) -> None:
+        self._observation = Observation()
+        self._separately = rows.agg(*measures)
+        self.rows = rows.observe(self._observation, *measures)
+
+    def values(self) -> dict:
+        # If the rows led to no output, Spark has dropped that part of the plan together with its measurements.
+        with suppress(Py4JJavaError):
+            if observed := self._observation.get:
+                return observed
+        return self._separately.first().asDict()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -14,7 +14,7 @@ from starloom.session import default_settings
 from starloom.sources.parquet import read_table
 
 # Spark merges tasks by their bytes alone, which would leave one task to open the files of hundreds of small partitions.
-_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 def check_partition_columns(columns: Sequence[str], partition_by: Sequence[str]) -> None:
@@ -26,7 +26,7 @@ def _save(rows: DataFrame, folder: str, partition_by: Sequence[str], small_parti
     check_partition_columns(rows.columns, partition_by)
     if small_partitions:
         rows = rows.hint("rebalance", *partition_by)
-    with default_settings(rows.sparkSession, _KEEP_SMALL_TASKS if small_partitions and partition_by else {}):
+    with default_settings(rows.sparkSession, _KEEP_SMALL_TASKS if partition_by else {}):
         rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(folder)
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from enum import StrEnum
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import files
+from starloom.functions.columns import column
 from starloom.sources.jdbc import Database
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,10 @@ class Warehouse(ABC):
     def append_run(self, rows: DataFrame, table: str, run_date: dt.date) -> None:
         """Add the rows of one etl_run_date in place of whatever an earlier attempt at that run left behind."""
 
+    def keep_together(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Arrange rows so that an append that fails leaves all rows of a key or none. Files appear all at once."""
+        return rows
+
     def read_run(self, table: str, run_date: dt.date) -> DataFrame:
         """The table's rows of one etl_run_date."""
         return self.read(table).where(F.col("etl_run_date").try_cast("date") == run_date)
@@ -167,6 +172,9 @@ class JdbcWarehouse(Warehouse):
                 undo.executeUpdate()
         self.append(rows, table)
 
+    def keep_together(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows.repartition(self._database.connections, *map(column, key))
+
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.options(batchsize=self._batch_size, numPartitions=self._database.connections)
         writer.jdbc(self._database.url, self._qualified(table), mode, self._database.properties)

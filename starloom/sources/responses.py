@@ -93,10 +93,10 @@ def infer_layout(records: DataFrame) -> T.StructType:
     (shape,) = records.agg(F.schema_of_variant_agg("record")).first()
     if not shape.startswith("OBJECT"):
         return T.StructType()
-    spark_names = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
-    # Member names are quoted or followed by a colon, and stay as they are.
-    words = r"`[^`]*`|\w+:?"
-    return T.StructType.fromDDL(re.sub(words, lambda word: spark_names.get(word[0], word[0]), shape))
+    types = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
+    # Member names are quoted or followed by a colon, and stay as they are. Only a decimal has arguments.
+    words = r"(`[^`]*`|\w+:?)(?:\(\d+,\d+\))?"
+    return T.StructType.fromDDL(re.sub(words, lambda word: types.get(word[1], word[1]), shape))
 
 
 def _leaves(layout: T.StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], T.DataType]]:

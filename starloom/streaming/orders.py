@@ -1,14 +1,13 @@
 """Streams of orders.
 
-Orders are delivered again after any length of time and none may be dropped for being late, so these streams set
-no watermark. What they must remember grows with the orders and is kept on disk, spread evenly by the whole row.
+No order is dropped for being late, so there is no watermark on order dates. Orders can also be delivered again after
+any length of time, so by default the streams remember them all, on disk and spread evenly by the whole row. Where
+redeliveries do have a limit, pass it as `remember`, such as "60 days", and the state stops growing.
 """
 
 import json
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +26,7 @@ from starloom.sinks.parquet import overwrite
 from starloom.sinks.snapshots import Snapshots
 from starloom.sources.csv import accepted_files, parse_drop
 from starloom.sources.parquet import read_table
+from starloom.streaming.repeats import first_sightings
 from starloom.streaming.runner import Progress
 
 LIVE_FACT = Table(
@@ -56,34 +56,25 @@ FIRST_WEEK_ORDERS = Table(
 )
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, when it first arrives.
-
-    Unlike distinct on a table, a stream's dropDuplicates sends all copies of a row to one task. So each task first
-    collapses the copies that it has read.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    # State compares bytes, and NaN has more than one bit pattern.
-    one_nan = {name: F.nanvl(name, F.lit(float("nan"))) for name, kind in rows.dtypes if kind == "double"}
-    return rows.mapInArrow(collapse, rows.schema).withColumns(one_nan).dropDuplicates()
-
-
 def start_fact(
-    orders: DataFrame, customers: DataFrame, folder: str, progress: Progress, hot: HotKeys = HotKeys()
+    orders: DataFrame,
+    customers: DataFrame,
+    folder: str,
+    progress: Progress,
+    hot: HotKeys = HotKeys(),
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Append arriving orders to a LIVE_FACT folder, joined to a static table of valid customers.
 
     hot comes from star.hot_customers on past orders, and may change from one start to the next.
     """
-    new_orders = first_sightings(orders.where(star.is_valid_order()).select(*ORDERS.columns))
+    new_orders = first_sightings(orders.where(star.is_valid_order()).select(*ORDERS.columns), remember)
     return progress.append_to(star.order_fact(new_orders, customers, hot), folder, LIVE_FACT)
 
 
-def start_daily_revenue(orders: DataFrame, revenue: Snapshots, progress: Progress) -> StreamingQuery:
+def start_daily_revenue(
+    orders: DataFrame, revenue: Snapshots, progress: Progress, remember: str | None = None
+) -> StreamingQuery:
     """Keep a LIVE_REVENUE table current, correcting past days as late orders arrive.
 
     Streams have no exact distinct count. Instead a buyer is passed on once per group and these rows are counted,
@@ -95,8 +86,8 @@ def start_daily_revenue(orders: DataFrame, revenue: Snapshots, progress: Progres
         ORDER_SIZES.left_closed(F.col("amount")).alias("amount_category"),
     ]
     sales = orders.where(star.is_sale()).select(*ORDERS.columns)
-    new_sales = first_sightings(sales).select(*group, "amount")
-    new_buyers = first_sightings(sales.select(*group, "customer_id"))
+    new_sales = first_sightings(sales, remember).select(*group, "amount")
+    new_buyers = first_sightings(sales.select(*group, "customer_id"), remember)
     totals = (
         new_sales.unionByName(new_buyers, allowMissingColumns=True)
         .groupBy("date", "channel", "amount_category")
@@ -106,11 +97,13 @@ def start_daily_revenue(orders: DataFrame, revenue: Snapshots, progress: Progres
 
 
 def start_csv_revenue(drop: DataFrame, revenue: Snapshots, progress: Progress) -> StreamingQuery:
-    """Keep a REVENUE_BY_BAND table current as CSV files are dropped. Files that can't be read are passed over.
+    """Keep a REVENUE_BY_BAND table current as CSV files are dropped.
 
-    Each file is cleaned by itself, so the only state is one row per day and band.
+    Each file is cleaned by itself, so the only state is one row per day and band. Files that can't be read are
+    passed over, and counted in the query's progress under the observed metric files.
     """
-    orders = csv_drop.clean_orders(accepted_files(parse_drop(drop)))
+    parsed = parse_drop(drop).observe("files", F.count("rejection").alias("rejected"))
+    orders = csv_drop.clean_orders(accepted_files(parsed))
     return progress.keep_current(csv_star.revenue_by_band(orders), revenue)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.schemas import Table
-from starloom.session import default_settings
+from starloom.session import default_settings, task_count
 from starloom.sinks.snapshots import Snapshots
 from starloom.sources.csv import whole_files
 
@@ -48,8 +48,7 @@ class Progress:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
         """Start or resume a stream. Settings that the session has made itself are respected."""
-        # State partitions are never coalesced, so by default there is one per core.
-        defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        defaults = {"spark.sql.shuffle.partitions": task_count(spark)}
         if large_state and spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
             defaults |= _STATE_ON_DISK
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

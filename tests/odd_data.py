@@ -11,6 +11,8 @@ from tests.rows import INFINITY, NAN, at, day, write_sources
 CUSTOMER_IDS = [None, "", "c1", "C1", "C1", "C1", "C2", "C3", "C5", "C10", "Ü1", "C😀", "Cｚ"]
 MOMENTS = [
     None,
+    at("0001-01-01"),
+    at("1582-10-10"),
     at("1970-01-01"),
     at("2021-01-01 23:59:59.999999"),
     at("2023-03-12 02:30"),
@@ -26,6 +28,7 @@ MOMENTS = [
     at("2024-02-29 23:59:59"),
     at("2024-03-01"),
     at("2024-12-30"),
+    at("9999-12-31 23:59:59"),
 ]
 DELIVERIES = [day("2023-12-31"), day("2024-01-14"), day("2024-01-15"), day("2024-01-16"), day("2024-02-29")]
 CHANNELS = [None, "", "Web", " web ", "WEB\t", "\xa0Web", "GESCHÄFT", 'a,"b"']

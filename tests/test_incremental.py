@@ -65,10 +65,19 @@ def test_a_stale_change_neither_overwrites_nor_revives_a_customer(spark, folder)
     jobs.upsert_customers(table(spark, schemas.SOURCE_CUSTOMERS, source), state)
     stale = (customer(name, segment="stale", updated_at=at("2024-01-01")) for name in ("kept", "left"))
     jobs.upsert_customers(changes(spark, *stale, customer("cleared", segment=None)), state)
-    dimension = customers.current_dimension(state.read(), RUN.date)
+    dimension = customers.current_dimension(jobs.current_customers(state), RUN.date)
     assert_same_rows(dimension.select("id", "segment"), [("same", "plus"), ("kept", "plus"), ("cleared", None)])
 
 
+def test_one_changed_customer_rewrites_one_bucket(spark, folder):
+    state = Snapshots(spark, folder, jobs.CUSTOMER_STATE)
+    jobs.upsert_customers(changes(spark, *(customer(f"C{number}") for number in range(100))), state)
+    before = data_files(folder)
+    jobs.upsert_customers(changes(spark, customer("C7", segment="new", batch_date=MARCH)), state)
+    assert len(partitions_written(folder, before)) == 1
+    assert_same_rows(jobs.current_customers(state).groupBy("segment").count(), [("plus", 99), ("new", 1)])
+
+
 def test_refreshing_revenue_rewrites_only_the_months_that_change(spark, folder):
     folder += "/revenue"
     source = changes(spark, customer())

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from starloom.plans import csv_drop
 from starloom.queries.catalog import all_queries
+from starloom.queries.inputs import Inputs
 from starloom.session import default_settings
+from starloom.sources.csv import accepted_files, parse_drop
 from tests.plans import AT_SCALE, executed_plan
 
 UNDISTRIBUTED = "SinglePartition|Cartesian|NestedLoop|Python"
@@ -58,5 +61,12 @@ def test_top_customers_are_cut_to_ten_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of("top_customers_by_segment"))
 
 
+def test_a_file_s_records_are_not_copied_to_each_of_them(spark, data_root):
+    accepted = accepted_files(parse_drop(Inputs(spark, f"{data_root}/sf0.001").csv_drop()))
+    for orders in (csv_drop.order_cells, csv_drop.clean_orders, csv_drop.clean_orders_with_file):
+        (carried,) = re.findall(r"Generate explode\(.*\), \[(.*?)\], (?:true|false)", executed_plan(orders(accepted)))
+        assert not re.search("records|clean|content", carried)
+
+
 def test_an_answer_is_parsed_once(plan_of):
     assert plan_of("api_retry_outcomes").count("parseJson") == 1

@@ -59,11 +59,11 @@ def test_an_unfit_member_costs_only_its_own_column(spark):
 
 
 def test_a_layout_is_inferred_from_all_records(spark):
-    bodies = '{"OBJECT": 1, "a b": {"x": true}, "mixed": 1, "none": null}', '{"mixed": "x", "e": {}}'
+    bodies = '{"OBJECT": 1.5, "a b": {"x": true}, "mixed": 1, "none": null}', '{"mixed": "x", "e": {}}'
     records = records_of(spark, *bodies)
     flat = responses.flatten_records(records, responses.infer_layout(records))
-    assert flat.dtypes == [("OBJECT", "bigint"), ("a b.x", "boolean"), ("mixed", "string"), ("none", "string")]
-    assert_same_rows(flat, [(1, True, "1", None), (None, None, "x", None)])
+    assert flat.dtypes == [("OBJECT", "double"), ("a b.x", "boolean"), ("mixed", "string"), ("none", "string")]
+    assert_same_rows(flat, [(1.5, True, "1", None), (None, None, "x", None)])
 
 
 def test_flattening_without_a_layout_fills_the_cells_that_pandas_fills(spark, data_root):

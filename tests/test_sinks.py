@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.run import Days
 from starloom.schemas import INT, STRING, Table
-from starloom.sinks.lake import Zone
+from starloom.sinks.lake import Zone, publish
 from starloom.sinks.parquet import replace_partitions, write_parquet
 from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import Mode, TableExistsError, mode_by_name
@@ -54,6 +54,14 @@ def test_rewriting_days_clears_what_they_held_and_spares_other_days(spark, folde
     assert_same_rows(zone.read_days(spark, MONTHLY), [(second, None, "C")])
 
 
+def test_days_that_were_published_alone_and_together_are_read_alike(spark, folder):
+    zone, first, second = Zone(folder), day("2024-01-01"), day("2024-01-02")
+    for date in (first, second):
+        publish(monthly(spark, (1, "a"), (None, "b")), zone.day_folder(date), MONTHLY)
+    zone.write_days(monthly(spark, (2, "c")).withColumn("run_date", F.lit(second)), MONTHLY, Days.only(second))
+    assert_same_rows(zone.read_days(spark, MONTHLY), [(first, 1, "a"), (first, None, "b"), (second, 2, "c")])
+
+
 def test_a_snapshot_replaces_only_its_partitions(spark, folder):
     stored = Snapshots(spark, folder, MONTHLY)
     assert stored.read().isEmpty()

@@ -51,6 +51,15 @@ def test_the_fact_takes_each_row_once_across_redelivery_and_a_crash(spark, folde
     assert_same_rows(fact, [("a", 2024, "plus"), ("b", None, "plus"), ("c", 1970, "plus")])
 
 
+@pytest.mark.parametrize(("remember", "rows"), [("1 day", 3), ("1 millisecond", 4)])
+def test_a_limited_memory_forgets_old_deliveries_but_drops_no_late_order(spark, folder, progress, remember, rows):
+    inbox, customers = Inbox(spark, folder, schemas.RAW_ORDERS), table(spark, schemas.CUSTOMERS, [])
+    for delivery in ([order("a")], [order("b")], [order("a"), order("c", order_date=at("1970-01-01"))]):
+        stream = inbox.receive(*delivery)
+        streams.start_fact(stream, customers, f"{folder}/fact", progress, remember=remember).awaitTermination()
+    assert spark.read.parquet(f"{folder}/fact").count() == rows
+
+
 def test_a_running_stream_updates_the_revenue_after_each_increment(spark, folder):
     inbox = Inbox(spark, folder, schemas.RAW_ORDERS)
     revenue = Snapshots(spark, f"{folder}/revenue", streams.LIVE_REVENUE)
@@ -121,8 +130,10 @@ def test_dropped_csv_files_count_once_each(spark, tmp_path, progress):
     revenue = Snapshots(spark, str(tmp_path / "revenue"), REVENUE_BY_BAND)
     good = "amount,order_date\n50,2024-01-15\n50,2024-01-15\n"
     # The second file's open quote is made up, to have a file that is rejected.
-    for files in ({"a.csv": good, "b.csv": good + '"'}, {"c.csv": good}):
+    for files, rejected in (({"a.csv": good, "b.csv": good + '"'}, 1), ({"c.csv": good}, 0)):
         for name, content in files.items():
             (inbox / name).write_text(content)
-        streams.start_csv_revenue(drop_stream(spark, str(inbox)), revenue, progress).awaitTermination()
+        query = streams.start_csv_revenue(drop_stream(spark, str(inbox)), revenue, progress)
+        query.awaitTermination()
+        assert query.lastProgress.observedMetrics["files"].rejected == rejected
     assert_same_rows(revenue.read(), [(day("2024-01-15"), "klein", 100.0, 2, 50.0)])
