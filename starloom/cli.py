@@ -112,12 +112,12 @@ def _is_service(source: str) -> bool:
     return source.startswith(("http://", "https://"))
 
 
-def _article_responses(spark: SparkSession, source: str, days: Days) -> DataFrame:
-    if not _is_service(source):
-        return read_drifted(spark, [source], schemas.ARTICLE_RESPONSES)
+def _article_responses(spark: SparkSession, args: argparse.Namespace, days: Days) -> DataFrame:
+    if not _is_service(args.articles):
+        return read_drifted(spark, [args.articles], schemas.ARTICLE_RESPONSES)
     if not (days.first and days.last):
         raise ValueError("asking the article service needs both --first and --last")
-    requests = http.dated_requests(spark, source, days.first, days.last)
+    requests = http.dated_requests(spark, args.articles, days.first, days.last)
     return ingest.require_answered_days(ingest.fetch_articles(requests, scratch_folder(spark, "answers")))
 
 
@@ -133,16 +133,23 @@ def _product_responses(spark: SparkSession, args: argparse.Namespace) -> DataFra
 def _daily(args: argparse.Namespace) -> None:
     """Run one day from the three sources to the warehouse."""
     spark = start_session()
-    sources = _customers(spark, args), _article_responses(spark, args.articles, Days.only(args.date))
+    sources = _customers(spark, args), _article_responses(spark, args, Days.only(args.date))
     lake_jobs.run_daily(spark, Run(args.date), args.lake, _warehouse(spark, args), *sources).show(truncate=False)
 
 
 def _stage(args: argparse.Namespace) -> None:
-    """Stage the orders, changed customers and articles of a span of days."""
+    """Stage one day's orders and articles, and all active customers."""
+    spark, day = start_session(), Days.only(args.date)
+    sources = args.lake.read_raw_orders(spark, day), _customers(spark, args), _article_responses(spark, args, day)
+    lake_jobs.stage_run(args.lake, args.date, *sources)
+
+
+def _stage_changes(args: argparse.Namespace) -> None:
+    """Stage the orders, articles and only the changed customers of each day in a span."""
     spark, days = start_session(), Days(args.first, args.last)
     orders = args.lake.read_raw_orders(spark, days)
     changes = read_drifted(spark, [args.changes], schemas.CUSTOMER_CHANGES)
-    lake_jobs.extract_and_stage(args.lake, days, orders, changes, _article_responses(spark, args.articles, days))
+    lake_jobs.extract_and_stage(args.lake, days, orders, changes, _article_responses(spark, args, days))
 
 
 def _transform(args: argparse.Namespace) -> None:
@@ -232,9 +239,10 @@ def _list(args: argparse.Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[argparse.Namespace], None], Sequence[str]]] = {
     "daily": (_daily, ("date", "lake", "customers", "articles", "warehouse")),
-    "stage": (_stage, ("days", "lake", "changes", "articles")),
+    "stage": (_stage, ("date", "lake", "customers", "articles")),
     "transform": (_transform, ("date", "lake")),
     "load": (_load, ("date", "lake", "warehouse", "reload")),
+    "stage-changes": (_stage_changes, ("days", "lake", "changes", "articles")),
     "backfill": (_backfill, ("days", "lake", "customers")),
     "csv-load": (_csv_load, ("csv", "customers", "warehouse")),
     "merge": (_merge, ("merge",)),

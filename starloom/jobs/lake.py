@@ -27,6 +27,7 @@ from starloom.schemas import (
     CUSTOMERS,
     DIM_CUSTOMERS,
     FACT_ORDERS,
+    INPUTS,
     LONG,
     ORDERS,
     STAR,
@@ -45,34 +46,36 @@ log = logging.getLogger(__name__)
 LOAD_LOG = Table("etl_load_log", {"table_name": STRING, "row_count": LONG, "etl_run_date": STRING})
 
 
-def _stage(lake: Lake, days: Days, orders: DataFrame, customers: DataFrame, responses: DataFrame) -> None:
-    articles = extracts.article_records(read_answers(days.select(responses, "request_date")))
-    dated = [
-        (orders.withColumnRenamed("batch_date", "run_date"), ORDERS),
-        (customers.withColumnRenamed("batch_date", "run_date"), CUSTOMERS),
-        (articles.withColumnRenamed("request_date", "run_date"), ARTICLES),
-    ]
-    concurrently(orders.sparkSession, (partial(lake.staging.write_days, rows, table, days) for rows, table in dated))
+def _articles(responses: DataFrame, days: Days) -> DataFrame:
+    return extracts.article_records(read_answers(days.select(responses, "request_date")))
+
+
+def stage_run(
+    lake: Lake, run_date: dt.date, orders: DataFrame, source_customers: DataFrame, article_responses: DataFrame
+) -> None:
+    """Stage one day's extracts, uncleaned. It gets all active customers, because the dimension is rebuilt from them."""
+    day, folder = Days.only(run_date), lake.staging.day_folder(run_date)
+    extracted = (day.select(orders), extracts.active_customers(source_customers), _articles(article_responses, day))
+    concurrently(orders.sparkSession, (partial(publish, rows, folder, table) for rows, table in zip(extracted, INPUTS)))
 
 
 def extract_and_stage(
     lake: Lake, days: Days, orders: DataFrame, customer_changes: DataFrame, article_responses: DataFrame
 ) -> None:
-    """Stage each day's orders, changed active customers and typed articles, uncleaned.
+    """Stage what is new on each of the days: its orders, changed active customers and typed articles, uncleaned.
 
-    Any number of days takes one write per extract. An extract without rows gets no folder.
+    Any number of days takes one write per extract, and an extract without rows gets no folder. These extracts are
+    for incremental use: a transform of such a day would know only the customers that changed on it.
     """
     start_of_day = F.col("batch_date").cast("timestamp_ntz")
     changed = extracts.changed_customers(customer_changes, start_of_day, [*CUSTOMERS.columns, "batch_date"])
-    _stage(lake, days, orders, changed, article_responses)
-
-
-def stage_run(
-    lake: Lake, run_date: dt.date, orders: DataFrame, source_customers: DataFrame, article_responses: DataFrame
-) -> None:
-    """Stage one day for a full transform. It gets all active customers, because the dimension is rebuilt from them."""
-    customers = extracts.active_customers(source_customers).withColumn("batch_date", F.lit(run_date))
-    _stage(lake, Days.only(run_date), orders, customers, article_responses)
+    extracted = (
+        orders.withColumnRenamed("batch_date", "run_date"),
+        changed.withColumnRenamed("batch_date", "run_date"),
+        _articles(article_responses, days).withColumnRenamed("request_date", "run_date"),
+    )
+    writes = (partial(lake.staging.write_days, rows, table, days) for rows, table in zip(extracted, INPUTS))
+    concurrently(orders.sparkSession, writes)
 
 
 def _read_staged(spark: SparkSession, input_path: str, table: Table) -> DataFrame:
@@ -95,6 +98,8 @@ def _validated(spark: SparkSession, input_path: str, table: Table) -> DataFrame:
 
 def transform(spark: SparkSession, run: Run, input_path: str, output_path: str) -> DataFrame:
     """Validate one day's staged extracts, publish the four star-schema tables and return their row counts."""
+    if not files.exists(spark, input_path):
+        raise FileNotFoundError(f"nothing is staged at {input_path}")
     for table in STAR:
         check_partition_columns(table.columns, table.partition_by)
 

@@ -4,6 +4,8 @@ Sales are summed per customer or product before any join, which leaves a hot key
 over one row per day or week, so their groups are bounded by the calendar.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,18 +41,27 @@ def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
     totalled over from a real null.
     """
     versions = F.coalesce("versions", F.lit(1))
-    revenue, orders = F.sum(F.col("total_revenue") * versions), F.sum(F.col("order_count") * versions)
-    return (
+    subsets = (
+        F.struct(*(F.lit(totalled).alias(flag) for flag, totalled in zip(CUBE_FLAGS.values(), subset)))
+        for subset in product((False, True), repeat=len(CUBE_FLAGS))
+    )
+    cell = [*CUBE_FLAGS, *CUBE_FLAGS.values()]
+    # cube with count_distinct would shuffle every row eight times. With a customer's few monthly rows in one task,
+    # its cells are worked out there, and only the cells' totals are shuffled.
+    per_customer = (
         monthly_totals(sales, "channel", "customer_id")
+        .repartition("customer_id")
         .join(_segments(customers), "customer_id", "left")
-        .cube(*CUBE_FLAGS)
-        .agg(
-            *((F.grouping(dimension) == 1).alias(flag) for dimension, flag in CUBE_FLAGS.items()),
-            revenue.alias("total_revenue"),
-            orders.alias("order_count"),
-            (revenue / orders).alias("avg_order_value"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
+        .select("*", F.inline(F.array(*subsets)))
+        .withColumns({dimension: F.when(~F.col(flag), F.col(dimension)) for dimension, flag in CUBE_FLAGS.items()})
+        .groupBy("customer_id", *cell)
+        .agg(*(F.sum(F.col(name) * versions).alias(name) for name in ("total_revenue", "order_count")))
+    )
+    return per_customer.groupBy(*cell).agg(
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("order_count").alias("order_count"),
+        (F.sum("total_revenue") / F.sum("order_count")).alias("avg_order_value"),
+        F.count("*").alias("unique_customers"),
     )
 
 

@@ -49,6 +49,9 @@ class Days:
     def is_single(self) -> bool:
         return self.first is not None and self.first == self.last
 
+    def __str__(self) -> str:
+        return str(self.first) if self.is_single else f"{self.first or 'the start'} to {self.last or 'the end'}"
+
     def __contains__(self, day: dt.date) -> bool:
         return (self.first or day) <= day <= (self.last or day)
 

@@ -2,17 +2,18 @@
 
 import datetime as dt
 import logging
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from contextlib import closing
 from enum import StrEnum
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import files
-from starloom.functions.columns import column
-from starloom.sources.jdbc import Database
+from starloom.sources.jdbc import Database, read_query
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +66,9 @@ class Warehouse(ABC):
     def append_run(self, rows: DataFrame, table: str, run_date: dt.date) -> None:
         """Add the rows of one etl_run_date in place of whatever an earlier attempt at that run left behind."""
 
-    def keep_together(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Arrange rows so that an append that fails leaves all rows of a key or none. Files appear all at once."""
-        return rows
+    def _differences(self, rows: DataFrame, table: str) -> set[tuple[str, str]]:
+        """The columns, with their types, that only the rows or only the stored table have."""
+        return set(rows.dtypes) ^ set(self.read(table).dtypes) if self.exists(table) else set()
 
     def read_run(self, table: str, run_date: dt.date) -> DataFrame:
         """The table's rows of one etl_run_date."""
@@ -119,12 +120,16 @@ class ParquetWarehouse(Warehouse):
 
     def _check_columns(self, rows: DataFrame, table: str) -> None:
         """A folder accepts any files, so refuse here what a database would refuse."""
-        if self.exists(table) and (unlike := set(rows.dtypes) ^ set(self.read(table).dtypes)):
+        if unlike := self._differences(rows, table):
             raise ValueError(f"the rows don't fit table {table}: {sorted(unlike)}")
 
 
 class JdbcWarehouse(Warehouse):
-    """Tables in a SQL database, written in batches over as many connections as the database allows."""
+    """Tables in a SQL database, written in batches over as many connections as the database allows.
+
+    Each task commits its own rows, so a lost executor can leave too few or, once its task is retried, too many. The
+    tasks therefore fill a scratch table, which is counted and then moved into place in one transaction.
+    """
 
     def __init__(
         self, spark: SparkSession, database: Database, schema: str | None = None, batch_size: int = 5000
@@ -156,25 +161,39 @@ class JdbcWarehouse(Warehouse):
         return self._spark.read.jdbc(self._database.url, self._qualified(table), properties=self._database.properties)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        self._save(rows, table, "append")
+        self._load(rows, table)
 
     def replace(self, rows: DataFrame, table: str) -> None:
-        self._save(rows, table, "overwrite")
+        self._load(rows, table, displaced="1 = 1", recreate=bool(self._differences(rows, table)))
 
     def append_run(self, rows: DataFrame, table: str, run_date: dt.date) -> None:
-        # Each task commits its own rows, so an attempt that failed may have left some behind.
-        if self.exists(table):
-            with self._database.connect(self._spark) as connection:
-                quote = connection.getMetaData().getIdentifierQuoteString()
-                this_run = f"CAST({quote}etl_run_date{quote} AS CHAR(10)) = ?"
-                undo = connection.prepareStatement(f"DELETE FROM {self._qualified(table)} WHERE {this_run}")
-                undo.setString(1, run_date.isoformat())
-                undo.executeUpdate()
-        self.append(rows, table)
-
-    def keep_together(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return rows.repartition(self._database.connections, *map(column, key))
+        self._load(rows, table, displaced=f"CAST({self._quoted('etl_run_date')} AS CHAR(10)) = '{run_date:%Y-%m-%d}'")
+
+    @cached_property
+    def _quote(self) -> str:
+        with self._database.connect(self._spark) as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
+    def _quoted(self, name: str) -> str:
+        return self._quote + name.replace(self._quote, 2 * self._quote) + self._quote
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.options(batchsize=self._batch_size, numPartitions=self._database.connections)
-        writer.jdbc(self._database.url, self._qualified(table), mode, self._database.properties)
+        writer.jdbc(self._database.url, table, mode, self._database.properties)
+
+    def _load(self, rows: DataFrame, table: str, displaced: str | None = None, recreate: bool = False) -> None:
+        """Add rows to a table in place of those that meet the condition `displaced`."""
+        target, incoming = self._qualified(table), self._qualified(f"incoming_{uuid.uuid4().hex[:16]}")
+        columns = ", ".join(map(self._quoted, rows.columns))
+        self._save(rows.limit(0), incoming, "errorifexists")
+        try:
+            self._save(rows, incoming, "append")
+            (arrived,) = read_query(self._spark, self._database, f"SELECT COUNT(*) AS arrived FROM {incoming}").first()
+            if arrived != (sent := rows.count()):
+                raise RuntimeError(f"{sent} rows were sent to {table} but {arrived} arrived; the table is unchanged")
+            self._save(rows.limit(0), target, "overwrite" if recreate else "append")
+            delete = [f"DELETE FROM {target} WHERE {displaced}"] if displaced else []
+            insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {incoming}"
+            self._database.transact(self._spark, *delete, insert)
+        finally:
+            self._database.transact(self._spark, f"DROP TABLE {incoming}")

@@ -105,10 +105,13 @@ def test_write_modes(spark, warehouse):
     assert_same_rows(warehouse.read("t_1"), [(4, "d")])
 
 
-def test_rows_of_another_layout_are_not_appended(spark, warehouse):
+def test_rows_of_another_layout_can_replace_a_table_but_not_be_appended(spark, warehouse):
     warehouse.append(monthly(spark, (1, "a")), "t")
+    renamed = monthly(spark, (2, "b")).withColumnRenamed("value", "other")
     with pytest.raises((ValueError, PySparkException)):
-        warehouse.append(monthly(spark, (1, "a")).withColumnRenamed("value", "other"), "t")
+        warehouse.append(renamed, "t")
+    warehouse.replace(renamed, "t")
+    assert_same_rows(warehouse.read("t").select("other"), [("b",)])
 
 
 @pytest.mark.parametrize(("name", "rows"), [("dim_customers", 1), ("fact_orders", 2), ("dim_unknown", 2)])
