@@ -11,9 +11,10 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
-    return file_system.exists(hadoop_path)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists, or anything matches a pattern."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -35,10 +35,10 @@ from starloom.schemas import (
     Table,
 )
 from starloom.session import concurrently
-from starloom.sinks.lake import Lake, publish, table_folder
+from starloom.sinks.lake import Lake, publish, read_published, table_folder
 from starloom.sinks.parquet import check_partition_columns
 from starloom.sinks.warehouse import Mode, Warehouse, mode_by_name
-from starloom.sources.parquet import empty_table, read_drifted, read_table
+from starloom.sources.parquet import empty_table, read_drifted
 from starloom.sources.responses import read_answers
 
 log = logging.getLogger(__name__)
@@ -123,11 +123,7 @@ def transform(spark: SparkSession, run: Run, input_path: str, output_path: str)
         publish_stamped(star.article_performance(_validated(spark, input_path, ARTICLES)), AGG_ARTICLE_PERFORMANCE)
 
     concurrently(spark, [publish_commerce, publish_editorial])
-    return row_counts(read_published(spark, output_path))
-
-
-def read_published(spark: SparkSession, day_folder: str, tables: Sequence[Table] = STAR) -> dict[str, DataFrame]:
-    return {table.name: read_table(spark, table_folder(day_folder, table), table) for table in tables}
+    return row_counts({table.name: read_published(spark, output_path, table) for table in STAR})
 
 
 def is_loaded(warehouse: Warehouse, run_date: dt.date, tables: Sequence[Table] = STAR) -> bool:
@@ -152,11 +148,12 @@ def load_warehouse(
     only after every table is in. So a load that stopped is simply started again, and a finished one is skipped
     unless reload is set.
     """
-    published = read_published(spark, lake.processed.day_folder(run_date), tables)
+    published = {table.name: read_published(spark, lake.processed.day_folder(run_date), table) for table in tables}
+    sizes = row_counts(published)
     if is_loaded(warehouse, run_date, tables):
         if not reload:
             log.info("skipped the load of %s: it has finished before", run_date)
-            return row_counts(published)
+            return sizes
         warehouse.append_run(empty_table(spark, LOAD_LOG), LOAD_LOG.name, run_date)
 
     def load(name: str) -> None:
@@ -166,9 +163,10 @@ def load_warehouse(
             warehouse.append_run(published[name], name, run_date)
 
     concurrently(spark, (partial(load, name) for name in published))
-    loaded = row_counts(published)
+    counts = sizes.toArrow()
+    loaded = spark.createDataFrame(counts)
     warehouse.append_run(loaded.withColumn("etl_run_date", F.lit(run_date.isoformat())), LOAD_LOG.name, run_date)
-    log.info("loaded %s of %s; the row counts are in %s", ", ".join(published), run_date, LOAD_LOG.name)
+    log.info("loaded the run of %s: %s", run_date, counts.to_pylist())
     return loaded
 
 

@@ -77,7 +77,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class Measured:
     """Aggregates that are taken while rows are being written, instead of in a pass of their own.
 
-    Run one action on `rows`, then call values.
+    Run one action on `rows`, then call values. If a shuffle lies between `rows` and that action, the tasks that are
+    run again after the loss of an executor count twice.
     """
 
     def __init__(self, rows: DataFrame, measures: Sequence[Column]) -> None:

@@ -102,7 +102,7 @@ class ParquetWarehouse(Warehouse):
         self._root = f"{root}/{schema}" if schema else root
 
     def exists(self, table: str) -> bool:
-        return any(files.glob(self._spark, f"{self._root}/{table}/{run}_SUCCESS") for run in ("", "run-*/"))
+        return any(files.exists(self._spark, f"{self._root}/{table}/{run}_SUCCESS") for run in ("", "run-*/"))
 
     def read(self, table: str) -> DataFrame:
         return self._spark.read.option("recursiveFileLookup", True).parquet(f"{self._root}/{table}")

@@ -12,7 +12,7 @@ from starloom.operators.cleaning import blank_missing_markers, values_needed
 
 
 def _require_files(spark: SparkSession, path: str) -> None:
-    if not files.glob(spark, path):
+    if not files.exists(spark, path):
         raise FileNotFoundError(f"no CSV at {path}")
 
 

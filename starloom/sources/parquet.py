@@ -32,7 +32,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def spread_out(rows: DataFrame) -> DataFrame:
     """Deal out a table of few files to all cores. It pays for rows that are costly to parse."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    # DataFrame.inputFiles would fetch the names one by one, which takes minutes for a large table.
+    return rows.repartition(cores) if len(rows._jdf.inputFiles()) < cores else rows
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -11,7 +11,7 @@ def first_sightings(rows: DataFrame, remember: str | None = None) -> DataFrame:
     """Each distinct row of a stream once, when it first arrives, and again only after the time in remember.
 
     Unlike distinct on a table, a stream's dropDuplicates sends all copies of a row to one task. So each task first
-    collapses the copies that it has read.
+    collapses the copies within every Arrow batch that it reads.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,9 +62,7 @@ class Progress:
 
     def keep_current(self, totals: DataFrame, stored: Snapshots, large_state: bool = False) -> StreamingQuery:
         """Replace a stored table by a small streaming aggregate after each increment."""
-        writer = totals.writeStream.outputMode("complete").foreachBatch(
-            lambda rows, _: stored.write(rows.hint("rebalance"))
-        )
+        writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: stored.write(rows))
         return self.start(totals.sparkSession, writer, large_state)
 
     def for_each_increment(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:

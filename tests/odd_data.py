@@ -48,6 +48,7 @@ DATE_TEXTS = [
     "31.12.2023",
 ]
 CELLS = {"amount": NUMBER_TEXTS, "quantity": ["1", " +2 "], "order_date": DATE_TEXTS, "customer_id": CUSTOMER_IDS}
+HARD_TO_QUOTE = ["#", "a\nb", "a\rb", "a\r\nb", "\\", '""', " "]
 EMAILS = [None, "", "@", "x", "a@b@C.de", " A@Mail.example ", "a@mail.example", "b@mail.example", "c@d\ne", "z@"]
 HEADERS = [
     ["order_id", "customer_id", "amount", "quantity", "order_date", "channel"],
@@ -136,7 +137,11 @@ def write_odd_sources(folder: str, seed: int = 1) -> str:
             channel=CHANNELS,
             batch_date=DELIVERIES,
         ),
-        csv_orders=draw(300, **{**CELLS, "quantity": NUMBER_TEXTS}, order_id=[None, "#N/A", "E1"], channel=CHANNELS),
+        csv_orders=[
+            *draw(300, **{**CELLS, "quantity": NUMBER_TEXTS}, order_id=[None, "#N/A", "E1"], channel=CHANNELS),
+            *({"order_id": text, "amount": "1", "channel": text} for text in HARD_TO_QUOTE),
+            {},
+        ],
         order_csv_files=[
             {"file_name": f"{number}.csv", "content": content}
             for number, content in enumerate(["", "\n\r\n", '"amount', *(csv_file() for _ in range(60))])

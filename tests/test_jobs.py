@@ -3,12 +3,15 @@
 import logging
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.jobs import lake as jobs
 from starloom.jobs.csv_load import run_csv_load
 from starloom.run import Days, Run
-from starloom.sinks.lake import Lake
+from starloom.sinks.lake import Lake, publish
 from starloom.sinks.warehouse import ParquetWarehouse
 from tests.compare import assert_same_rows
 from tests.rows import at, customer, day, order, table
@@ -95,6 +98,17 @@ def test_a_load_that_stopped_is_restarted_without_losing_or_doubling_rows(spark,
     assert not jobs.is_loaded(warehouse, SECOND.date)
 
 
+def test_what_a_failed_transform_left_behind_is_not_loaded_as_an_empty_table(spark, lake, folder):
+    broken, warehouse = Lake(f"{folder}/lake"), ParquetWarehouse(spark, f"{folder}/warehouse")
+    jobs.load_warehouse(spark, FIRST.date, lake, warehouse, [schemas.DIM_CUSTOMERS])
+    failing = warehouse.read("dim_customers").withColumn("name", F.raise_error("lost").cast("string"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        publish(failing, broken.processed.day_folder(SECOND.date), schemas.DIM_CUSTOMERS)
+    with pytest.raises(FileNotFoundError, match="not been published"):
+        jobs.load_warehouse(spark, SECOND.date, broken, warehouse, [schemas.DIM_CUSTOMERS])
+    assert warehouse.read("dim_customers").count() == 2
+
+
 def test_a_backfill_equals_the_daily_runs_and_touches_only_its_days(spark, lake, customers, folder):
     rebuilt = Lake(folder)
     deliveries = lake.read_raw_orders(spark)

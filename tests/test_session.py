@@ -1,10 +1,11 @@
 """Sharing a session, and scratch space."""
 
 import threading
+from types import SimpleNamespace
 
 import pytest
 
-from starloom.files import materialize
+from starloom.files import materialize, scratch_folder
 from starloom.session import concurrently, default_settings
 
 SETTING = "spark.sql.files.maxRecordsPerFile"
@@ -35,3 +36,10 @@ def test_materialized_rows_live_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_scratch_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
