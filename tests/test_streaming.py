@@ -60,10 +60,12 @@ def test_a_limited_memory_forgets_old_deliveries_but_drops_no_late_order(spark,
     assert spark.read.parquet(f"{folder}/fact").count() == rows
 
 
-def test_a_running_stream_updates_the_revenue_after_each_increment(spark, folder):
+@pytest.mark.parametrize("remember", [None, "1 day"])
+def test_a_running_stream_updates_the_revenue_after_each_increment(spark, folder, remember):
     inbox = Inbox(spark, folder, schemas.RAW_ORDERS)
     revenue = Snapshots(spark, f"{folder}/revenue", streams.LIVE_REVENUE)
-    query = streams.start_daily_revenue(inbox.receive(order("a")), revenue, Progress(f"{folder}/progress", "0 seconds"))
+    without_pause = Progress(f"{folder}/progress", "0 seconds")
+    query = streams.start_daily_revenue(inbox.receive(order("a")), revenue, without_pause, remember)
     try:
         query.processAllAvailable()
         assert_same_rows(revenue.read().select("order_count", "unique_customers"), [(1, 1)])
