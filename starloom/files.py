@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +49,29 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the rows' true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class ScratchSpace:
+    """A new folder under spark.checkpoint.dir for the tables of one block, removed when the block ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        file_system, hadoop_path = _locate(self._spark, self._folder)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like materialize, for rows that are read only within the block."""
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
