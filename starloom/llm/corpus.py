@@ -1,6 +1,6 @@
 """The columns that all operators read, and the way their findings return to the documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import look_up
@@ -22,7 +22,7 @@ def text_key() -> Column:
 
 def row_key() -> Column:
     """128 bits that stand for an id together with a text. Unlike text_key, it spreads copies over the cluster."""
-    return _digest(F.concat(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")), F.lit(":"), whole_text()))
+    return _digest(F.concat_ws("", F.col("doc_id").cast("long").cast("string"), F.lit(":"), whole_text()))
 
 
 def _digest(value: Column) -> Column:
@@ -43,6 +43,14 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return look_up(docs.withColumn(key, text_key()), findings.toDF(key, name), [key]).drop(key)
 
 
+def pick_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One document for each row of a table with a unique row_key, together with that table's other columns."""
+    key, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
+    # Spark drops the later copies in each task before the shuffle, and the join needs no second one.
+    numbered = docs.withColumn(key, row_key()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).join(chosen.withColumnRenamed("row_key", key), key).drop(key, copy)
+
+
 def is_held_out() -> Column:
     """True for a fixed fifth of the ids, from which no model learns, and for rows without id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
