@@ -1,10 +1,10 @@
 """The operators with their production parameters, over a folder with the tables documents, labels and benchmark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.files import scratch_folder
-from starloom.llm import language, packing, token_files, toxicity
+from starloom.llm import decontamination, jaccard, language, packing, personal_data, repeats, token_files, toxicity
 from starloom.llm.corpus import is_held_out
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.token_ids import tokenizer_file
@@ -30,6 +30,45 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a checksum of what has a standard form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return personal_data.find_personal_data(read(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.STANDARD_FORMS),
+        F.sha2(listed(of_kinds(*personal_data.STANDARD_FORMS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated passages of 400 bytes or more, and report what each document loses."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeats.remove_repeats(read(spark, data_dir), length=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% of their four-word shingles."""
+    return jaccard.near_duplicate_groups(read(spark, data_dir), jaccard.JaccardJoin(words=4, percent=85))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, verbatim or with other numbers, names or units."""
+    return decontamination.find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few training sequences as possible: one row per piece."""
     return packing_layout(read(spark, data_dir))
