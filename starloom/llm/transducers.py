@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starloom.llm.batches import as_binaries, offsets
+from starloom.llm.batches import as_binaries, flat_bytes, offsets
+from starloom.llm.memo import WordMemo
 
 # The letters that can follow an apostrophe in 's 't 'm 'd 're 've 'll have classes of their own.
 Char = IntEnum("Char", "LETTER STMD RV L E DIGIT APOSTROPHE SYMBOL SPACE BLANK END UNSEEN", start=0)
@@ -182,7 +183,7 @@ class TokenCounter:
         to_byte = dict(zip((point for point in shown if point > 255), sorted(set(range(256)).difference(shown))))
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
         self._merger = Merger([tuple(part.translate(to_byte).encode("latin-1") for part in pair) for pair in merges])
-        self._splitter = Splitter()
+        self._splitter, self._memo = Splitter(), WordMemo(value_bytes=4)
         self._special = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
 
     def count(self, texts: pa.Array, special_from: int = 0) -> np.ndarray:
@@ -199,10 +200,14 @@ class TokenCounter:
         data = np.frombuffer(joined.encode(), np.uint8)
         byte_starts = np.flatnonzero(data & 0xC0 != 0x80)[starts]
         pieces = as_binaries(data, np.append(byte_starts, len(data))).dictionary_encode()
-        counts = np.fromiter(map(self._merger.count, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        counts = flat_bytes(self._memo.look_up(pieces.dictionary, self._count_pieces))[0].view(np.uint32)
         # The separator after each text was counted as one token.
         return np.diff(offsets(counts[pieces.indices])[np.searchsorted(starts, bounds)]) - 1
 
+    def _count_pieces(self, pieces: pa.Array) -> pa.Array:
+        counts = np.fromiter(map(self._merger.count, pieces.to_numpy(zero_copy_only=False)), np.uint32)
+        return as_binaries(counts, np.arange(len(pieces) + 1))
+
 
 def _require_plain_byte_bpe(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
