@@ -24,7 +24,7 @@ from starloom.llm.workspace import Workspace
 
 # Every text counts as this many words longer, so that one word doesn't decide a short text by itself.
 PRIOR_WORDS = 20
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 # The uses of an entry that one document can add to the evidence.
 _MAX_USES = 3
 # An entry is at least this many times as frequent in toxic documents as in clean ones.
