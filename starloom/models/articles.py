@@ -2,14 +2,13 @@
 
 import datetime as dt
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.files import materialize
 from starloom.functions.dates import timestamp_literal
 from starloom.functions.text import fold
-from starloom.models.classify import is_held_out, propose_labels
+from starloom.models.classify import feature, is_held_out, propose_labels
 from starloom.operators.joins import look_up
 
 VIEW_FACTORS = ("category", "hour", "author_id")
@@ -40,14 +39,13 @@ def predict_views(articles: DataFrame, first_day: dt.date) -> DataFrame:
     return upcoming.select("article_id", "views", F.greatest(F.expm1(expected), F.lit(0.0)).alias("predicted_views"))
 
 
-def predict_categories(articles: DataFrame, vocabulary: int = 1 << 16) -> DataFrame:
-    """Propose a category for every titled article from the words of its title, hashed into a fixed vocabulary."""
+def predict_categories(articles: DataFrame) -> DataFrame:
+    """Propose a category for every titled article, of which there is one row per id, from the words of its title."""
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     titled = articles.where(F.col("title").isNotNull()).select(
         "article_id",
         F.nullif(fold("category"), F.lit("")).alias("known_category"),
         is_held_out("article_id").alias("held_out"),
-        F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words"),
+        F.transform(words, lambda word: feature(word, F.lit(1))).alias("features"),
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=vocabulary)
-    counted = hashing.transform(materialize(titled, "titles"))
-    return propose_labels(counted, "known_category", "predicted_category").drop("words", "features")
+    return propose_labels(materialize(titled, "titles"), "article_id", "known_category", "predicted_category")

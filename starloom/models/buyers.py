@@ -15,7 +15,7 @@ from starloom.files import materialize
 from starloom.functions.columns import all_present, any_of
 from starloom.functions.dates import days_until
 from starloom.functions.text import fold
-from starloom.models.classify import is_held_out, propose_labels
+from starloom.models.classify import feature, is_held_out, propose_labels
 from starloom.plans import star
 from starloom.plans.customers import sales_through
 from starloom.plans.revenue import dated
@@ -118,7 +118,9 @@ def _order_habits(orders: DataFrame) -> DataFrame:
     traits = [*_magnitudes(F.col("amount"), 2, 26), *_magnitudes(F.col("quantity"), 1, 6), *in_channel]
     counts = [F.count_if(trait) for trait in (*traits, ~any_of(in_channel))]
     volume = [slot.cast("long") for slot in _magnitudes(F.count("*"), 1, 8)]
-    return star.sales(orders).groupBy("customer_id").agg(array_to_vector(F.array(*counts, *volume)).alias("features"))
+    numbered = F.transform(F.array(*counts, *volume), lambda uses, place: feature(place, uses))
+    features = F.filter(numbered, lambda trait: trait["uses"] > 0)
+    return star.sales(orders).groupBy("customer_id").agg(features.alias("features"))
 
 
 def predict_segments(orders: DataFrame, source_customers: DataFrame) -> DataFrame:
@@ -130,4 +132,4 @@ def predict_segments(orders: DataFrame, source_customers: DataFrame) -> DataFram
     )
     buyers = materialize(_order_habits(orders).join(known, "customer_id", "left"), "buyers")
     buyers = buyers.withColumn("held_out", is_held_out("customer_id"))
-    return propose_labels(buyers, "known_segment", "predicted_segment").drop("features")
+    return propose_labels(buyers, "customer_id", "known_segment", "predicted_segment")

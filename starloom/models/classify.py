@@ -1,11 +1,10 @@
 """Proposing labels from counts, shared by the segment and category models."""
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model holds one weight per label and feature and is sent to every task, so it knows only the commonest labels.
-MAX_LABELS = 256
+from starloom.files import materialize
+from starloom.operators.joins import look_up, salted_join
 
 
 def is_held_out(key: str) -> Column:
@@ -13,18 +12,32 @@ def is_held_out(key: str) -> Column:
     return F.substring(key, -1, 1).isin("0", "5")
 
 
-def propose_labels(rows: DataFrame, known: str, proposed: str) -> DataFrame:
-    """Add the label that naive Bayes proposes for each row's `features`, a vector of counts.
+def feature(name: Column, uses: Column) -> Column:
+    return F.struct(name.alias("feature"), uses.alias("uses"))
 
-    It learns in a single pass from the rows that have a known label and aren't held_out. If there are none, the
-    proposal is null.
+
+def propose_labels(rows: DataFrame, key: str, known: str, proposed: str) -> DataFrame:
+    """Replace each row's `features`, an array of feature(name, uses), by the label that naive Bayes proposes.
+
+    It learns from the rows that have a known label and aren't held_out. The model is a table of the (label, feature)
+    pairs that occur, and is applied by a join, so there is no limit to labels or features. A row is given the best
+    of the labels that it shares a feature with, failing that the commonest, and null if nothing could be learned.
     """
-    training = rows.where(F.col(known).isNotNull() & ~F.col("held_out"))
-    labels = [label for label, _ in training.groupBy(known).count().sort(F.desc("count"), known).take(MAX_LABELS)]
-    if len(labels) < 2:
-        return rows.withColumn(proposed, F.lit(labels[0] if labels else None).cast("string"))
-    names = F.lit(labels)
-    numbered = training.withColumn("label", F.array_position(names, F.col(known)) - 1)
-    model = NaiveBayes().fit(numbered.where(F.col("label") >= 0))
-    model.setRawPredictionCol("").setProbabilityCol("")
-    return model.transform(rows).withColumn(proposed, names[F.col("prediction").cast("int")]).drop("prediction")
+    label = F.when(~F.col("held_out"), F.col(known)).alias("label")
+    uses = rows.select(key, label, F.inline("features"))
+    counts = materialize(uses.dropna().groupBy("label", "feature").agg(F.sum("uses").alias("count")), "weights")
+    all_uses = F.aggregate("features.uses", F.lit(0).cast("long"), lambda total, more: total + more)
+    labels = materialize(rows.groupBy(label).agg(F.count("*").alias("rows"), F.sum(all_uses).alias("total")).dropna())
+    vocabulary = counts.agg(F.count_distinct("feature")).scalar()
+    commonest = labels.agg(F.min_by("label", F.struct(-F.col("rows"), "label"))).scalar()
+
+    evidence = (
+        salted_join(rows.select(key, all_uses.alias("all_uses"), F.inline("features")), counts, ["feature"], "inner")
+        .groupBy(key, "all_uses", "label")
+        .agg(F.sum(F.col("uses") * F.log1p("count")).alias("evidence"))
+    )
+    score = F.log("rows") + F.col("evidence") - F.col("all_uses") * F.log(F.col("total") + vocabulary)
+    # Rounding keeps the order of a sum from deciding a tie.
+    scored = look_up(evidence, labels, ["label"], "inner").withColumn("loss", -F.round(score, 9))
+    best = scored.groupBy(key).agg(F.min_by("label", F.struct("loss", "label")).alias(proposed))
+    return rows.drop("features").join(best, key, "left").withColumn(proposed, F.coalesce(proposed, commonest))

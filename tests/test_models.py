@@ -163,3 +163,9 @@ def test_an_article_s_own_views_do_not_influence_its_expected_views(small):
     current = editorial.current_articles(small.articles())
     hidden = current.withColumn("views", F.expr("IF(published_at < TIMESTAMP_NTZ '2024-02-01', views, NULL)"))
     assert_same_rows(*(articles.predict_views(rows, FEBRUARY.first).drop("views") for rows in (current, hidden)))
+
+
+def test_any_number_of_categories_is_learned(spark):
+    rows = [article(f"{n}-{last}", title=f"the word{n}", category=f"desk{n}") for n in range(300) for last in (1, 2, 5)]
+    predicted = articles.predict_categories(table(spark, RAW_ARTICLES, rows))
+    assert predicted.where("predicted_category = known_category").count() == len(rows)
