@@ -1,42 +1,65 @@
 """Taking JSON apart with Spark's VARIANT type, so that one unfit member costs only its own column."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import first_match, is_finite
 from starloom.functions.dates import instant_as_utc
-from starloom.functions.text import parse_instant, parse_integer
+from starloom.functions.text import parse_instant, parse_integer, parse_number
 
 _END_MARK = "end of document"
+_UNLIMITED = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
+# A VARIANT holds 128 MiB, and takes at most four times the bytes of its JSON.
+_SURELY_FITTING_BYTES = 32 << 20
 
 
 def enclose(body: Column) -> Column:
     """Parse a body as the first element of a JSON array that ends in a mark. Take it out again with document.
 
-    try_parse_json stops after the first value and ignores whatever follows it. Inside an array, trailing text
-    either breaks the syntax or displaces the mark.
+    Spark stops after the first value and ignores whatever follows it. Inside an array, trailing text either breaks
+    the syntax or displaces the mark.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')), "array<variant>", _STRICT_JSON)
+
 
+def document(enclosed: Column, body: Column) -> Column:
+    """The JSON value of an enclosed body, or null if the body wasn't exactly one value.
 
-def document(enclosed: Column) -> Column:
-    """The JSON value of an enclosed body, or null if the body wasn't exactly one value."""
-    return F.when(text_at(enclosed, "$[1]") == _END_MARK, member(enclosed, "$[0]"))
+    A body that may have been refused only for its size fails the run instead of passing for broken JSON.
+    """
+    size = F.octet_length(body)
+    complaint = F.format_string("a JSON body of %d bytes is either broken or too large to parse", size)
+    is_whole = (F.array_size(enclosed) == 2) & (as_text(F.get(enclosed, 1)) == _END_MARK)
+    return F.when(is_whole, F.get(enclosed, 0)).when(size > _SURELY_FITTING_BYTES, F.raise_error(complaint))
 
 
-def member(value: Column, path: str) -> Column:
-    """The value at a JSON path. An absent member is SQL null, which a member holding JSON null is not."""
-    return F.try_variant_get(value, path, "variant")
+def member(value: Column, *names: str) -> Column:
+    """The value under nested names. An absent member is SQL null, which a member holding JSON null is not."""
+    if all(re.fullmatch(r"\w+", name) for name in names):
+        return F.try_variant_get(value, ".".join(["$", *names]), "variant")
+    # A path is faster, but can't spell every name.
+    for name in names:
+        value = F.try_element_at(value.try_cast("map<string,variant>"), F.lit(name))
+    return value
 
 
-def text_at(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "string")
+def as_text(value: Column) -> Column:
+    """A string as it is, and any other value as JSON."""
+    return F.try_variant_get(value, "$", "string")
 
 
 def unwrap(value: Column, envelope: str) -> Column:
     """An object's envelope member if it has one, else the value itself."""
-    return F.coalesce(member(value, f"$['{envelope}']"), value)
+    return F.coalesce(member(value, envelope), value)
 
 
 def is_object(value: Column) -> Column:
@@ -63,19 +86,38 @@ def json_type(shape: Column) -> Column:
     )
 
 
+def _is_container(value: Column) -> Column:
+    looks_like_one = F.substring(as_text(value), 1, 1).isin("{", "[")
+    return F.coalesce(looks_like_one, F.lit(False)) & (F.schema_of_variant(value) != "STRING")
+
+
 def typed(value: Column, data_type: T.DataType, quoted_numbers: bool = False) -> Column:
     """A JSON value as a Spark type, or null if it doesn't fit.
 
-    Unlike a cast, this never truncates 12.5 to an integer or reads true as 1. Numbers in quotes count only on
-    request. Timestamps are ISO text and come out in UTC.
+    Unlike a cast, this never truncates 12.5 to an integer, reads true as 1 or an object as text. A list fits only
+    if all its elements do. Numbers in quotes count only on request. Timestamps are ISO text and come out in UTC.
     """
     if isinstance(data_type, T.TimestampNTZType):
-        return instant_as_utc(parse_instant(text_at(value)))
+        return instant_as_utc(parse_instant(as_text(value)))
+    if isinstance(data_type, T.StringType):
+        return F.when(~_is_container(value), as_text(value))
+    if isinstance(data_type, T.ArrayType):
+        return _typed_list(value.try_cast("array<variant>"), data_type.elementType, quoted_numbers)
     if not isinstance(data_type, T.NumericType):
         return value.try_cast(data_type)
+
+    shape, number = F.schema_of_variant(value), value.try_cast("double")
     if isinstance(data_type, T.IntegralType):
-        number = parse_integer(text_at(value), data_type.simpleString())
+        fits, from_text = number % 1 == 0, parse_integer(as_text(value), data_type.simpleString())
     else:
-        number = F.when(is_finite(value.try_cast("double")), value.try_cast(data_type))
-    shapes = "BIGINT|DECIMAL|DOUBLE|STRING" if quoted_numbers else "BIGINT|DECIMAL|DOUBLE"
-    return F.when(F.schema_of_variant(value).rlike(f"^(?:{shapes})"), number)
+        fits, from_text = is_finite(number), parse_number(as_text(value)).try_cast(data_type)
+    from_number = F.when(shape.rlike("^(?:BIGINT|DECIMAL|DOUBLE)") & fits, value.try_cast(data_type))
+    return from_number.when(shape == "STRING", from_text) if quoted_numbers else from_number
+
+
+def _typed_list(elements: Column, element_type: T.DataType, quoted_numbers: bool) -> Column:
+    def convert(element: Column) -> Column:
+        return typed(element, element_type, quoted_numbers)
+
+    all_fit = F.forall(elements, lambda element: F.is_variant_null(element) | convert(element).isNotNull())
+    return F.when(all_fit, F.transform(elements, convert))

@@ -7,7 +7,7 @@ from starloom.jobs.ingest import ingest_articles, ingest_products
 from starloom.plans.extracts import product_requests
 from starloom.queries import shared_sql as sql
 from starloom.queries.inputs import Inputs
-from starloom.sources.responses import discover_fields, explode_records, flatten_records, infer_layout
+from starloom.sources.responses import discover_fields, explode_records, flatten_all
 
 
 def article_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +45,17 @@ def product_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_underscores(products.accepted)
 
 
-def _number_at(path: str) -> str:
-    return f"""CASE WHEN json_type(record, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-        THEN (record->>'$.{path}')::DOUBLE END"""
-
-
 def _integer_at(path: str) -> str:
-    return f"CASE WHEN {_number_at(path)} = floor({_number_at(path)}) THEN TRY_CAST(record->>'$.{path}' AS BIGINT) END"
+    return f"CASE WHEN {sql.number_at(path)} % 1 = 0 THEN TRY_CAST(record->>'$.{path}' AS BIGINT) END"
 
 
 PRODUCT_API_INGEST_SQL = f"""
-    SELECT request_id, record->>'id' AS id, record->>'title' AS title, record->>'category' AS category,
-           {_number_at("price")} AS price, {_number_at("review.stars")} AS review_stars,
+    SELECT request_id, {sql.text_member("id")}, {sql.text_member("title")}, {sql.text_member("category")},
+           {sql.number_at("price")} AS price, {sql.number_at("review.stars")} AS review_stars,
            {_integer_at("review.votes")} AS review_votes, {_integer_at("shipping.box.grams")} AS shipping_box_grams,
-           CASE WHEN json_type(record, '$.tags') = 'ARRAY' THEN record->>'$.tags[*]' END AS tags
+           CASE WHEN json_type(record, '$.tags') = 'ARRAY'
+                 AND NOT list_has_any(json_type(record, '$.tags[*]'), ['OBJECT', 'ARRAY'])
+                THEN record->>'$.tags[*]' END AS tags
     FROM {sql.PRODUCT_RECORDS}"""
 
 
@@ -66,7 +63,7 @@ def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product records with a column for every member that occurs in any of them, without a declared layout."""
     requests = product_requests(Inputs(spark, data_dir).product_responses())
     records = materialize(explode_records(requests, ["request_id"]), "products")
-    return _with_underscores(flatten_records(records, infer_layout(records)))
+    return _with_underscores(flatten_all(records))
 
 
 def product_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:

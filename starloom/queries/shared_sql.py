@@ -28,15 +28,20 @@ STORED_CUSTOMERS = "(SELECT *, NULL::DATE AS batch_date FROM source_customers)"
 CUSTOMER_VERSIONS = f"(FROM {STORED_CUSTOMERS} UNION ALL FROM customer_changes)"
 
 
+def newest_first(precedence: str) -> str:
+    return ", ".join(f"{name} DESC NULLS LAST" for name in precedence.split(", "))
+
+
 def latest(rows: str, key: str, precedence: str) -> str:
-    order = ", ".join(f"{name} DESC NULLS LAST" for name in precedence.split(", "))
+    order = newest_first(precedence)
     return f"(FROM {rows} WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
 
 
 def latest_customers(versions: str) -> str:
-    return latest(versions, "id", "updated_at, batch_date, active, name, email, segment, created_at")
+    return latest(versions, "id", CHANGE_PRECEDENCE)
 
 
+CHANGE_PRECEDENCE = "updated_at, batch_date, active, name, email, segment, created_at"
 CORRECTION_PRECEDENCE = "batch_date, status, amount, order_date, customer_id, product_id, quantity, channel"
 CURRENT_ORDERS = latest("raw_orders", "order_id", CORRECTION_PRECEDENCE)
 CURRENT_ARTICLES = latest("raw_articles", "article_id", "batch_date, views, published_at, category, title, author_id")
@@ -164,19 +169,27 @@ def _records(payload: str) -> str:
              THEN json_extract({payload}, '$[*]') END END"""
 
 
+def text_member(name: str) -> str:
+    return f"CASE WHEN json_type(record, '$.{name}') NOT IN ('OBJECT', 'ARRAY') THEN record->>'{name}' END AS {name}"
+
+
+def number_at(path: str) -> str:
+    return f"""CASE WHEN json_type(record, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN (record->>'$.{path}')::DOUBLE END"""
+
+
 _BODY = "CASE WHEN status_code < 400 AND json_valid(body) THEN body END::JSON"
 ARTICLE_ANSWERS = f"""(
     SELECT *, {_records("payload")} AS records FROM (SELECT *, {_BODY} AS payload FROM article_responses))"""
 ARTICLE_RECORDS = rf"""(
-    SELECT response_id, request_date, record->>'article_id' AS article_id, record->>'title' AS title,
-           record->>'category' AS category,
+    SELECT response_id, request_date, {text_member("article_id")}, {text_member("title")}, {text_member("category")},
            CASE WHEN regexp_full_match(moment, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:\d\d)?')
                 THEN TRY_CAST(moment[:19] AS TIMESTAMP) - to_minutes(coalesce(
                     (TRY_CAST(moment[21:22] AS INT) * 60 + TRY_CAST(moment[24:25] AS INT))
                     * CASE moment[20] WHEN '-' THEN -1 ELSE 1 END, 0)) END AS published_at,
-           CASE WHEN regexp_full_match(record->>'views', '[+-]?\d+') THEN TRY_CAST(record->>'views' AS INT) END
-               AS views,
-           record->>'author_id' AS author_id
+           CASE WHEN regexp_full_match(record->>'views', '[+-]?\d+') OR {number_at("views")} % 1 = 0
+                THEN TRY_CAST(record->>'views' AS INT) END AS views,
+           {text_member("author_id")}
     FROM (SELECT *, record->>'published_at' AS moment
           FROM (SELECT response_id, request_date, unnest(records) AS record FROM {ARTICLE_ANSWERS})))"""
 GOOD_PRODUCT_ATTEMPTS = f"""(

@@ -8,6 +8,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -49,11 +50,20 @@ def http_get(request: Mapping, attempt: int, timeout: float) -> Answer:
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            return response.status, response.read().decode("utf-8-sig", errors="replace")
+            charset = response.headers.get_content_charset() if response.headers else None
+            return response.status, _decode(response.read(), charset)
     except (OSError, http.client.HTTPException):
         return None, None
 
 
+def _decode(body: bytes, declared: str | None) -> str:
+    """By the declared charset, else as UTF-8, else as Latin-1, which loses no byte."""
+    for charset in filter(None, (declared, "utf-8")):
+        with suppress(UnicodeDecodeError, LookupError):
+            return body.decode(charset).removeprefix("\N{BYTE ORDER MARK}")
+    return body.decode("latin-1")
+
+
 def with_parameters(url: str, parameters: Mapping[str, Column]) -> Column:
     """An address with encoded query parameters."""
     pairs = (F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string"))) for name, value in parameters.items())
@@ -76,12 +86,17 @@ def paged_requests(spark: SparkSession, url: str, pages: int | None = None, para
     return spark.range(1, (pages or 1) + 1).select(F.col("id").alias("request_id"), address.alias("url"))
 
 
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} isn't JSON")
+
+
 def _holds_records(answer: Answer, envelope: str | None) -> bool:
+    """The verdict of responses.read_answers. Unlike Python by default, it takes no NaN but numbers of any length."""
     status, body = answer
     if status is None or status >= 400 or body is None:
         return False
     try:
-        payload = json.loads(body)
+        payload = json.loads(body, parse_constant=_refuse_constant, parse_int=float)
     except (ValueError, RecursionError):
         return False
     if isinstance(payload, dict) and envelope in payload:

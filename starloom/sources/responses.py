@@ -21,10 +21,12 @@ def read_answers(responses: DataFrame, envelope: str | None = None) -> DataFrame
     """Replace each body by records, its list of JSON objects, and failure, the reason why there are none.
 
     The payload is the body, or its envelope member if one is named and present. It must be an object or an array
-    of objects. A failure is timeout, http_error or unreadable.
+    of objects. A failure is timeout, http_error or unreadable. Of a member that is named twice the last counts,
+    which Spark offers only as a setting of the whole session.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status = F.col("status_code")
-    payload = json_values.document(F.col("parsed"))
+    payload = json_values.document(F.col("parsed"), F.when(status < 400, F.col("body")))
     if envelope:
         payload = json_values.unwrap(payload, envelope)
     failure = first_match(
@@ -78,25 +80,37 @@ def flatten_records(records: DataFrame, layout: T.StructType, quoted_numbers: bo
 
     Members of nested objects get dotted names such as review.stars, and lists stay lists.
     """
-    columns = []
-    for path, data_type in _leaves(layout):
-        value = json_values.member(F.col("record"), "$" + "".join(f"['{name}']" for name in path))
-        columns.append(json_values.typed(value, data_type, quoted_numbers).alias(".".join(path)))
+    columns = (
+        json_values.typed(json_values.member(F.col("record"), *path), data_type, quoted_numbers).alias(".".join(path))
+        for path, data_type in _leaves(layout)
+    )
     return records.select(*(name for name in records.columns if name != "record"), *columns)
 
 
-def infer_layout(records: DataFrame) -> T.StructType:
-    """The layout of the column record, for services that declare none. This takes a pass over all records.
+def flatten_all(records: DataFrame, max_columns: int = 10_000) -> DataFrame:
+    """Replace the column record by a column for every member that occurs, for services that declare no layout.
 
-    A member whose values have no type in common, or are always null, is read as text.
+    Each path gets its type from its own values, or text if they have none in common. A member that is an object in
+    some records and a plain value in others gives columns for both. Records that have more than max_columns paths,
+    as when they use ids as names, are an error.
     """
-    (shape,) = records.agg(F.schema_of_variant_agg("record")).first()
-    if not shape.startswith("OBJECT"):
-        return T.StructType()
+    types = _leaf_examples(records).groupBy("path").agg(F.schema_of_variant_agg("node")).take(max_columns + 1)
+    if len(types) > max_columns:
+        raise ValueError(f"the records have over {max_columns} different members; discover_fields lists them")
+    parents = {tuple(path[:depth]) for path, _ in types for depth in range(len(path))}
+    columns = []
+    for path, shape in sorted(types):
+        if shape != "VOID" or tuple(path) not in parents:
+            value = json_values.member(F.col("record"), *path)
+            columns.append(F.when(~json_values.is_object(value), value.try_cast(_as_type(shape))).alias(".".join(path)))
+    return records.select(*(name for name in records.columns if name != "record"), *columns)
+
+
+def _as_type(shape: str) -> str:
+    """The Spark type for a shape as schema_of_variant gives it."""
     types = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
     # Member names are quoted or followed by a colon, and stay as they are. Only a decimal has arguments.
-    words = r"(`[^`]*`|\w+:?)(?:\(\d+,\d+\))?"
-    return T.StructType.fromDDL(re.sub(words, lambda word: types.get(word[1], word[1]), shape))
+    return re.sub(r"(`[^`]*`|\w+:?)(?:\(\d+,\d+\))?", lambda word: types.get(word[1], word[1]), shape)
 
 
 def _leaves(layout: T.StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], T.DataType]]:
@@ -108,27 +122,33 @@ def _leaves(layout: T.StructType, parents: tuple[str, ...] = ()) -> Iterator[tup
 
 
 def discover_fields(records: DataFrame) -> DataFrame:
-    """Every dotted path in the column record, to any depth: path, json_type and record_count. Lists aren't entered.
+    """Every dotted path in the column record, to any depth: path, json_type and record_count. Lists aren't entered."""
+    by_path = _leaf_examples(records).groupBy(F.array_join("path", ".").alias("path"), "json_type")
+    return by_path.agg(F.sum("record_count").alias("record_count"))
+
+
+def _leaf_examples(records: DataFrame) -> DataFrame:
+    """For each path of names and each shape of its values, other than objects: one of them and their number.
 
     Objects of the same shape have the same paths, so one example of each is opened and weighed by their number.
     Each level of nesting takes one pass over those examples.
     """
     spark = records.sparkSession
     level = records.select(
-        F.lit(None).cast("string").alias("path"), F.col("record").alias("node"), F.lit(1).alias("record_count")
+        F.array().cast("array<string>").alias("path"), F.col("record").alias("node"), F.lit(1).alias("record_count")
     )
     objects = _by_shape(level)
     is_object = F.col("json_type") == "object"
     leaves = []
     while True:
         members = objects.lateralJoin(spark.tvf.variant_explode(F.col("node").outer())).select(
-            F.concat_ws(".", "path", "key").alias("path"), F.col("value").alias("node"), "record_count"
+            F.array_append("path", F.col("key")).alias("path"), F.col("value").alias("node"), "record_count"
         )
         level = materialize(_by_shape(members), "json-level")
-        leaves.append(level.where(~is_object).drop("node"))
+        leaves.append(level.where(~is_object))
         objects = level.where(is_object)
         if objects.isEmpty():
-            return union_all(leaves).groupBy("path", "json_type").agg(F.sum("record_count").alias("record_count"))
+            return union_all(leaves)
 
 
 def _by_shape(nodes: DataFrame) -> DataFrame:

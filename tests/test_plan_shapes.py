@@ -69,4 +69,4 @@ def test_a_file_s_records_are_not_copied_to_each_of_them(spark, data_root):
 
 
 def test_an_answer_is_parsed_once(plan_of):
-    assert plan_of("api_retry_outcomes").count("parseJson") == 1
+    assert plan_of("api_retry_outcomes").count("from_json") == 1

@@ -1,5 +1,6 @@
 """Fetching and reading JSON answers. No request leaves the process, and all answers are made up for the tests."""
 
+import email.message
 import io
 import json
 import time
@@ -8,11 +9,15 @@ import urllib.request
 
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starloom.functions import json_values
 from starloom.jobs import ingest
 from starloom.plans import extracts
 from starloom.queries import services, shared_sql
+from starloom.schemas import ARTICLES
 from starloom.sources import http, responses
 from tests.compare import assert_same_rows, connect
 from tests.rows import day, frame
@@ -61,7 +66,7 @@ def test_an_unfit_member_costs_only_its_own_column(spark):
 def test_a_layout_is_inferred_from_all_records(spark):
     bodies = '{"OBJECT": 1.5, "a b": {"x": true}, "mixed": 1, "none": null}', '{"mixed": "x", "e": {}}'
     records = records_of(spark, *bodies)
-    flat = responses.flatten_records(records, responses.infer_layout(records))
+    flat = responses.flatten_all(records)
     assert flat.dtypes == [("OBJECT", "double"), ("a b.x", "boolean"), ("mixed", "string"), ("none", "string")]
     assert_same_rows(flat, [(1.5, True, "1", None), (None, None, "x", None)])
 
@@ -140,3 +145,62 @@ def test_the_http_transport_turns_failures_into_answers(monkeypatch, failure, an
 def test_the_http_transport_opens_no_local_files():
     with pytest.raises(ValueError):
         http.http_get({"url": "file:///etc/hostname"}, 1, 10)
+
+
+def test_a_very_long_answer_gives_its_records(spark):
+    body = F.concat(F.lit('[{"id": "P1", "blurb": "'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}, {}]'))
+    answers = spark.range(21_000_000, 21_000_001).select(F.lit(200).alias("status_code"), body.alias("body"))
+    assert_same_rows(responses.read_answers(answers).select(F.size("records"), "failure"), [(2, None)])
+
+
+def test_an_answer_that_may_be_too_large_to_parse_fails_the_run_by_its_size(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "_SURELY_FITTING_BYTES", 5)
+    with pytest.raises((PySparkException, Py4JJavaError), match="JSON body of 7 bytes"):
+        records_of(spark, "[{}, {}").collect()
+
+
+def test_objects_and_lists_are_not_text_but_whole_numbers_are_integers_however_written(spark):
+    bodies = (
+        '{"id": {"x": 1}, "title": "{a}", "tags": ["a", {"b": 1}], "review": {"votes": 1e3}}',
+        '{"id": "first", "id": "last", "title": [1], "tags": ["a", null], "review": {"votes": 1e30}}',
+    )
+    flat = responses.flatten_records(records_of(spark, *bodies), extracts.PRODUCT_LAYOUT)
+    expected = [(None, "{a}", None, 1000), ("last", None, ["a", None], None)]
+    assert_same_rows(flat.select("id", "title", "tags", "`review.votes`"), expected)
+
+    articles = records_of(spark, '[{"title": {}, "views": "12"}, {"views": "1e3"}, {"views": 3000000000}]')
+    typed = responses.flatten_records(articles, ARTICLES.schema, quoted_numbers=True).select("title", "views")
+    assert_same_rows(typed, [(None, 12), (None, None), (None, None)])
+
+
+def test_every_member_gets_a_column_whatever_its_name_and_its_other_values(spark):
+    bodies = """{"editor's note": {"why?": "x"}, "review": {"stars": 4}}""", '{"review": "none"}'
+    flat = responses.flatten_all(records_of(spark, *bodies))
+    assert flat.columns == ["editor's note.why?", "review", "review.stars"]
+    assert_same_rows(flat, [("x", None, 4), (None, "none", None)])
+    with pytest.raises(ValueError, match="over 2 different members"):
+        responses.flatten_all(records_of(spark, *bodies), max_columns=2)
+
+
+def test_the_fetcher_retries_exactly_the_answers_that_the_reader_rejects(spark):
+    numbers = ["NaN", "Infinity", "-Infinity", "1e999", "9" * 5000, "01", "+1", "1."]
+    values = [*numbers, "tru", "'a'", '"\\x"', '"\t"', "1,"]
+    bodies = [f'{{"price": {value}}}' for value in values] + ['{"a": 1, "a": 2}', "{} x", "[{},]", "\ufeff{}", " [] "]
+    requests = frame(spark, "request_id int, url string", enumerate(bodies))
+    fetched = http.fetch(requests, policy=NO_WAITING, connections=1, transport=lambda asked, *_: (200, asked["url"]))
+    verdicts = responses.read_answers(fetched).groupBy("url").agg(F.max("attempt"), F.max("failure")).collect()
+    assert {tuple(verdict[1:]) for verdict in verdicts} == {(1, None), (3, "unreadable")}, verdicts
+
+
+@pytest.mark.parametrize(
+    ("declared", "used"), [("iso-8859-1", "latin-1"), ("utf-16", "utf-16"), ("", "latin-1"), ("unknown", "utf-8-sig")]
+)
+def test_the_http_transport_keeps_every_character(monkeypatch, declared, used):
+    headers = email.message.Message()
+    headers["Content-Type"] = f"application/json; charset={declared}"
+
+    def urlopen(request, timeout):
+        return urllib.error.HTTPError(request.full_url, 200, "", headers, io.BytesIO("groß".encode(used)))
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    assert http.http_get({"url": "https://shop.example"}, 1, 10) == (200, "groß")
