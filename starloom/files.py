@@ -1,8 +1,11 @@
-"""Listing folders on any Hadoop file system, and scratch space that every executor can reach."""
+"""Listings and small files on any Hadoop file system, and scratch space that every executor can reach."""
 
+import re
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +27,38 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
+def literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def path_of(uri: str) -> str:
+    """What to give a reader for a file that Spark has named in inputFiles or _metadata."""
+    return literal(unquote(uri))
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    file_system, hadoop_path = _locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file that appears whole or not at all."""
+    file_system, final = _locate(spark, path)
+    draft = final.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(final) or not file_system.rename(draft, final):
+        file_system.delete(draft, False)
+        raise FileExistsError(f"another writer has made {path}")
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -7,13 +7,12 @@ list is the only thing that leaves the executors.
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starloom.files import exists, materialize
-from starloom.functions.columns import all_of, all_present, any_of
+from starloom.functions.columns import all_present, any_of
 from starloom.functions.dates import date_literal, month_start, timestamp_literal
 from starloom.operators.joins import find_hot_keys, join_null_safe, look_up, salted_join
 from starloom.operators.versions import latest_versions
@@ -33,7 +32,7 @@ from starloom.schemas import (
     Table,
 )
 from starloom.session import cached, one_row
-from starloom.sinks.parquet import replace_partitions
+from starloom.sinks.parquet import in_partitions, replace_partitions
 from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.parquet import conform, empty_table, read_table
@@ -42,9 +41,7 @@ log = logging.getLogger(__name__)
 
 # An order stays in the partition of the month in which it was first stored, so corrections rewrite recent months only.
 ORDER_STATE = Table("order_state", {**RAW_ORDERS.types, "first_month": DATE}, partition_by=("first_month",))
-CUSTOMER_STATE = Table("customer_state", {**CUSTOMER_CHANGES.types, "bucket": INT}, partition_by=("bucket",))
-# Stored tables depend on this number.
-CUSTOMER_BUCKETS = 32
+CUSTOMER_STATE = Table("customer_state", CUSTOMER_CHANGES.types)
 ARTICLE_STATE = Table(
     "article_state",
     {**RAW_ARTICLES.types, "views_7d_rolling": LONG, "rank_in_category": INT, "month": DATE},
@@ -52,15 +49,6 @@ ARTICLE_STATE = Table(
 )
 
 
-def in_partitions(partitions: Sequence[Row]) -> Column:
-    """A filter on partition values, null included, that Spark answers from the folder names."""
-
-    def has(name: str, value: object) -> Column:
-        return F.col(name).eqNullSafe(date_literal(value) if isinstance(value, dt.date) else value)
-
-    return any_of(all_of(starmap(has, partition.asDict().items())) for partition in partitions)
-
-
 def append_new_orders(deliveries: DataFrame, warehouse: Warehouse, table: str = "fact_orders") -> None:
     """Append the orders whose id isn't stored yet, with all their valid versions of the first delivery that has any."""
     valid = deliveries.where(star.is_valid_order())
@@ -84,11 +72,11 @@ def merge_orders(deliveries: DataFrame, state: Snapshots) -> None:
     """
     delivered = deliveries.where(F.col("order_id").isNotNull()).select(*RAW_ORDERS.columns)
     stored = state.read()
-    corrected = stored.join(delivered.select("order_id").distinct(), "order_id", "semi").select("first_month")
-    months = corrected.union(delivered.select(month_start("batch_date"))).distinct().collect()
-    if not months:
-        return
-    candidates = stored.where(in_partitions(months)).unionByName(delivered, allowMissingColumns=True)
+    if state.next_version():
+        corrected = stored.join(delivered.select("order_id").distinct(), "order_id", "semi").select("first_month")
+        months = corrected.union(delivered.select(month_start("batch_date"))).distinct().collect()
+        stored = stored.where(in_partitions(months))
+    candidates = stored.unionByName(delivered, allowMissingColumns=True)
     merged = candidates.groupBy("order_id").agg(
         F.max(F.struct(*corrections.PRECEDENCE)).alias("latest"),
         F.coalesce(F.min("first_month"), month_start(F.min("batch_date"))).alias("first_month"),
@@ -102,18 +90,16 @@ def current_orders(state: Snapshots) -> DataFrame:
 
 
 def upsert_customers(changes: DataFrame, state: Snapshots) -> None:
-    """Merge changes, or a full customer table, into a CUSTOMER_STATE table. Their order doesn't matter."""
-    # Spark shuffles by the same hash, so each task has rows for few buckets and writes few files.
-    bucket = F.pmod(F.hash("id"), F.lit(CUSTOMER_BUCKETS)).alias("bucket")
-    changes = conform(changes, CUSTOMER_CHANGES)
-    touched = [row.bucket for row in changes.select(bucket).distinct().collect()]
-    stored = state.read().where(F.col("bucket").isin(touched)).drop("bucket")
-    state.write(customers.latest_state(stored.unionByName(changes)).select("*", bucket))
+    """Add changes, or a full customer table, to a CUSTOMER_STATE table. Their order doesn't matter.
+
+    Changed ids are spread over the whole table, so they are stored as a layer on top of it and merged on reading.
+    """
+    state.add_layer(conform(changes, CUSTOMER_CHANGES), customers.latest_state)
 
 
 def current_customers(state: Snapshots) -> DataFrame:
     """Each stored customer's newest version, active or not."""
-    return state.read().drop("bucket")
+    return customers.latest_state(state.read())
 
 
 def _month_list(months: Sequence[Row]) -> Column:
@@ -146,7 +132,7 @@ def refresh_articles(deliveries: DataFrame, state: Snapshots) -> None:
     """
     month = month_start("published_at").alias("month")
     delivered = deliveries.where(F.col("article_id").isNotNull()).select(*RAW_ARTICLES.columns, month)
-    if not state.versions():
+    if not state.next_version():
         state.write(star.article_performance(editorial.current_articles(delivered)))
         return
     stored = state.read().where(F.col("article_id").isNotNull()).select(*delivered.columns)
@@ -245,7 +231,8 @@ def repair_late_customers(folder: str, source_customers: DataFrame, changes: Dat
                 for name in ("segment", "name")
             }
         )
-        replace_partitions(repaired.select(*FACT_ORDERS.columns), folder, FACT_ORDERS.partition_by)
+        rows = repaired.select(*FACT_ORDERS.columns)
+        replace_partitions(rows, folder, FACT_ORDERS.partition_by, FACT_ORDERS.small_partitions)
     log.info("repaired fact rows in %d months", len(months))
 
     return stored_with(lookup, "left").where(unmatched).select(*FACT_ORDERS.columns, late.isNotNull().alias("repaired"))

@@ -20,7 +20,7 @@ TIMESTAMP = T.TimestampNTZType()
 class Table:
     """A table's name and columns, the columns that validation requires, and its folder partitioning.
 
-    small_partitions says that a partition is usually worth only one file; see starloom.sinks.parquet.
+    small_partitions says that many of its partitions are worth only one file; see starloom.sinks.parquet.
     """
 
     name: str
@@ -114,6 +114,7 @@ FACT_ORDERS = Table(
         **AUDIT,
     },
     partition_by=_BY_MONTH,
+    small_partitions=True,
 )
 DIM_CUSTOMERS = Table(
     "dim_customers",

@@ -5,10 +5,15 @@ the last shuffle left it, even if one month holds a third of the rows. With smal
 by partition, which costs a shuffle but gives a small one a single file. Spark still splits one that turns out large.
 """
 
+import datetime as dt
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import all_of, any_of
+from starloom.functions.dates import date_literal
 from starloom.schemas import Table
 from starloom.session import default_settings
 from starloom.sources.parquet import read_table
@@ -17,6 +22,15 @@ from starloom.sources.parquet import read_table
 _KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
+def in_partitions(partitions: Sequence[Row]) -> Column:
+    """A filter on partition values, null included, that Spark answers from the folder names."""
+
+    def has(name: str, value: object) -> Column:
+        return F.col(name).eqNullSafe(date_literal(value) if isinstance(value, dt.date) else value)
+
+    return any_of(all_of(starmap(has, partition.asDict().items())) for partition in partitions)
+
+
 def check_partition_columns(columns: Sequence[str], partition_by: Sequence[str]) -> None:
     if absent := [name for name in partition_by if name not in columns]:
         raise ValueError(f"can't partition by absent columns: {', '.join(absent)}")

@@ -1,65 +1,73 @@
 """Tables that are computed from their own previous content."""
 
-from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import files
 from starloom.schemas import Table
+from starloom.sinks.manifests import Manifest, Manifests
 from starloom.sinks.parquet import overwrite
 from starloom.sources.parquet import empty_table
 
 
-def _version_and_rest(path: str) -> tuple[int, str]:
-    version, _, rest = path.rpartition("/version=")[2].partition("/")
-    return int(version), rest
-
-
 class Snapshots:
     """A Parquet table that is never changed in place: every write goes to the next folder version=<n>.
 
-    Readers ignore a version until Spark has marked it with _SUCCESS, so a write that fails at any point leaves the
-    table as it was. A version of a partitioned table holds only the partitions it replaces. There must be one
-    writer at a time.
+    A version of a partitioned table holds only the partitions it replaces. See starloom.sinks.manifests for what
+    makes a write safe.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
         self.table = table
         self._spark = spark
         self._folder = folder
-
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        markers = files.glob(self._spark, f"{self._folder}/version=*/_SUCCESS")
-        return sorted(version for version, _ in map(_version_and_rest, markers))
+        self._manifests = Manifests(spark, folder)
+        self._partition_pattern = "/*=*" * len(table.partition_by)
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
-
-    def _history(self) -> list[list[str]]:
-        """For each partition, its complete folders from oldest to newest."""
-        complete = set(self.versions())
-        folders = files.glob(self._spark, f"{self._folder}/version=*" + "/*=*" * len(self.table.partition_by))
-        by_partition = defaultdict(list)
-        for folder in sorted(folders, key=_version_and_rest):
-            version, partition = _version_and_rest(folder)
-            if version in complete:
-                by_partition[partition].append(folder)
-        return list(by_partition.values())
+        return self._manifests.newest().version + 1
 
     def read(self) -> DataFrame:
         """The current rows, or none before the first write."""
-        current = [folders[-1] for folders in self._history()]
-        if not current:
+        return self._read_parts(self._manifests.newest().parts.values())
+
+    def _read_parts(self, parts: Iterable[str]) -> DataFrame:
+        if not (paths := [f"{self._folder}/{part}" for part in parts]):
             return empty_table(self._spark, self.table)
         reader = self._spark.read.schema(self.table.schema).option("basePath", self._folder)
-        return reader.parquet(*current).select(*self.table.columns)
+        return reader.parquet(*paths).select(*self.table.columns)
+
+    def _write_next(self, rows: DataFrame, after: Manifest) -> str:
+        name, table = f"version={after.version + 1}", self.table
+        overwrite(rows.select(*table.columns), f"{self._folder}/{name}", table.partition_by, table.small_partitions)
+        return name
 
     def write(self, rows: DataFrame) -> None:
         """Replace the table, or if it is partitioned, the partitions that rows has values for."""
-        folder = f"{self._folder}/version={self.next_version()}"
-        overwrite(rows.select(*self.table.columns), folder, self.table.partition_by, self.table.small_partitions)
+        before = self._manifests.newest()
+        name = self._write_next(rows, before)
+        parts = {name: name}
+        if self.table.partition_by:
+            written = files.glob(self._spark, f"{self._folder}/{name}{self._partition_pattern}")
+            partitions = (path.rpartition(f"/{name}/")[2] for path in written)
+            parts = {**before.parts, **{partition: f"{name}/{partition}" for partition in partitions}}
+        self._manifests.commit(before, parts, self.table.schema)
+
+    def add_layer(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Add rows to an unpartitioned table whose readers apply `merge`, without rewriting what is stored.
+
+        The newest layers are merged as soon as they are half as large as the one before them. That keeps their
+        number, and how often a row is rewritten, to the logarithm of the table's size.
+        """
+        before = self._manifests.newest()
+        layers = list(before.parts)
+        sizes = [files.size(self._spark, path) for path in self._manifests.paths(before)]
+        outgrown = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
+        kept = next(outgrown, len(layers))
+        name = self._write_next(merge(self._read_parts(layers[kept:]).unionByName(rows)), before)
+        self._manifests.commit(before, {layer: layer for layer in [*layers[:kept], name]}, self.table.schema)
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use. Expiring them is left to the storage's retention rules."""
-        return [folder for folders in self._history() for folder in folders[:-1]]
+        return self._manifests.superseded(f"version=*{self._partition_pattern}")

@@ -12,8 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom import files
-from starloom.sources.jdbc import Database, read_query
+from starloom.files import ScratchSpace
+from starloom.session import Measured
+from starloom.sinks.manifests import Manifests
+from starloom.sources.jdbc import Database, read_query, split_table
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,9 @@ class TableExistsError(RuntimeError):
     """A write in fail mode met an existing table."""
 
 
+# What new rows take the place of: the run of a date, everything with Mode.REPLACE, and nothing with any other mode.
+Displaced = dt.date | Mode
+
 LOAD_POLICY = {"fact_orders": Mode.APPEND, "dim_customers": Mode.REPLACE, "agg_daily_revenue": Mode.REPLACE}
 
 
@@ -55,73 +60,89 @@ class Warehouse(ABC):
         """The table's rows."""
 
     @abstractmethod
+    def column_types(self, table: str) -> dict[str, str]:
+        """The table's columns with their types, or none if it doesn't exist."""
+
+    @abstractmethod
+    def _store(self, rows: DataFrame, table: str, instead_of: Displaced, if_empty: bool = True) -> int:
+        """Compute rows once, beside the table, and switch over only if that succeeds. Returns their number."""
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows, creating the table if needed."""
+        self._store(rows, table, Mode.APPEND)
 
-    @abstractmethod
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make rows the table's only content, even if there are none."""
+        self._store(rows, table, Mode.REPLACE)
 
-    @abstractmethod
     def append_run(self, rows: DataFrame, table: str, run_date: dt.date) -> None:
         """Add the rows of one etl_run_date in place of whatever an earlier attempt at that run left behind."""
-
-    def _differences(self, rows: DataFrame, table: str) -> set[tuple[str, str]]:
-        """The columns, with their types, that only the rows or only the stored table have."""
-        return set(rows.dtypes) ^ set(self.read(table).dtypes) if self.exists(table) else set()
+        self._store(rows, table, run_date)
 
     def read_run(self, table: str, run_date: dt.date) -> DataFrame:
         """The table's rows of one etl_run_date."""
         return self.read(table).where(F.col("etl_run_date").try_cast("date") == run_date)
 
+    def load(self, rows: DataFrame, table: str, mode: Mode, if_empty: bool = True) -> int:
+        """Write a table in a mode and return the number of rows. Without if_empty, no rows change nothing."""
+        if mode is not Mode.FAIL or not self.exists(table):
+            return self._store(rows, table, mode, if_empty)
+        if if_empty or not rows.isEmpty():
+            raise TableExistsError(f"table {table} exists already")
+        return 0
+
     def write(self, rows: DataFrame, table: str, mode: Mode | str | None = None) -> bool:
         """Write a table in the given mode, by default that of the load policy, and say whether it was written.
 
         An empty input is skipped in every mode, so that a source that delivered nothing can't wipe out a table.
-        Checking for that starts to compute rows, so store or cache them first if that is costly.
         """
         mode = mode_by_policy(table) if mode is None else Mode(mode)
-        if rows.isEmpty():
-            log.warning("skipped %s: there are no rows to write", table)
-            return False
-        if mode is Mode.FAIL and self.exists(table):
-            raise TableExistsError(f"table {table} exists already")
-        if mode is Mode.REPLACE:
-            self.replace(rows, table)
+        if count := self.load(rows, table, mode, if_empty=False):
+            log.info("wrote %d rows to %s in mode %s", count, table, mode)
         else:
-            self.append(rows, table)
-        log.info("wrote %s in mode %s", table, mode)
-        return True
+            log.warning("skipped %s: there are no rows to write", table)
+        return count > 0
 
 
 class ParquetWarehouse(Warehouse):
-    """Tables as folders <root>/<schema>/<table>, with a subfolder for each run that was added by append_run."""
+    """Tables under <root>/<schema>/<table>. Each load is a folder, and a manifest lists those that count."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None) -> None:
         self._spark = spark
         self._root = f"{root}/{schema}" if schema else root
 
+    def _manifests(self, table: str) -> Manifests:
+        return Manifests(self._spark, f"{self._root}/{table}")
+
     def exists(self, table: str) -> bool:
-        return any(files.exists(self._spark, f"{self._root}/{table}/{run}_SUCCESS") for run in ("", "run-*/"))
+        return self._manifests(table).newest().version >= 0
 
     def read(self, table: str) -> DataFrame:
-        return self._spark.read.option("recursiveFileLookup", True).parquet(f"{self._root}/{table}")
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        self._check_columns(rows, table)
-        rows.write.mode("append").parquet(f"{self._root}/{table}")
-
-    def replace(self, rows: DataFrame, table: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._root}/{table}")
-
-    def append_run(self, rows: DataFrame, table: str, run_date: dt.date) -> None:
-        self._check_columns(rows, table)
-        rows.write.mode("overwrite").parquet(f"{self._root}/{table}/run-{run_date}")
-
-    def _check_columns(self, rows: DataFrame, table: str) -> None:
-        """A folder accepts any files, so refuse here what a database would refuse."""
-        if unlike := self._differences(rows, table):
+        manifests = self._manifests(table)
+        if (current := manifests.newest()).version < 0:
+            raise FileNotFoundError(f"there is no table {table} under {self._root}")
+        return self._spark.read.schema(current.schema).parquet(*manifests.paths(current))
+
+    def column_types(self, table: str) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in self._manifests(table).newest().schema or ()}
+
+    def superseded(self, table: str) -> list[str]:
+        """The folders of replaced and failed loads. Expiring them is left to the storage's retention rules."""
+        return self._manifests(table).superseded("load-*")
+
+    def _store(self, rows: DataFrame, table: str, instead_of: Displaced, if_empty: bool = True) -> int:
+        manifests, folder = self._manifests(table), f"load-{uuid.uuid4().hex}"
+        before = manifests.newest()
+        kept = {} if instead_of is Mode.REPLACE else before.parts
+        # A folder accepts any files, so refuse here what a database would refuse.
+        if kept and (unlike := set(rows.dtypes) ^ self.column_types(table).items()):
             raise ValueError(f"the rows don't fit table {table}: {sorted(unlike)}")
+        counted = Measured(rows, [F.count("*").alias("rows")])
+        counted.rows.write.parquet(f"{manifests.folder}/{folder}")
+        if (count := counted.values()["rows"]) or if_empty:
+            part = f"run-{instead_of}" if isinstance(instead_of, dt.date) else folder
+            manifests.commit(before, {**kept, part: folder}, before.schema if kept else rows.schema)
+        return count
 
 
 class JdbcWarehouse(Warehouse):
@@ -158,16 +179,12 @@ class JdbcWarehouse(Warehouse):
         return False
 
     def read(self, table: str) -> DataFrame:
-        return self._spark.read.jdbc(self._database.url, self._qualified(table), properties=self._database.properties)
+        """The table's rows, over several connections if it has a time or number column that varies."""
+        return split_table(self._spark, self._database, self._qualified(table), self._quoted)
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        self._load(rows, table)
-
-    def replace(self, rows: DataFrame, table: str) -> None:
-        self._load(rows, table, displaced="1 = 1", recreate=bool(self._differences(rows, table)))
-
-    def append_run(self, rows: DataFrame, table: str, run_date: dt.date) -> None:
-        self._load(rows, table, displaced=f"CAST({self._quoted('etl_run_date')} AS CHAR(10)) = '{run_date:%Y-%m-%d}'")
+    def column_types(self, table: str) -> dict[str, str]:
+        whole = f"SELECT * FROM {self._qualified(table)}"
+        return dict(read_query(self._spark, self._database, whole).dtypes) if self.exists(table) else {}
 
     @cached_property
     def _quote(self) -> str:
@@ -181,19 +198,37 @@ class JdbcWarehouse(Warehouse):
         writer = rows.write.options(batchsize=self._batch_size, numPartitions=self._database.connections)
         writer.jdbc(self._database.url, table, mode, self._database.properties)
 
-    def _load(self, rows: DataFrame, table: str, displaced: str | None = None, recreate: bool = False) -> None:
-        """Add rows to a table in place of those that meet the condition `displaced`."""
+    def _store(self, rows: DataFrame, table: str, instead_of: Displaced, if_empty: bool = True) -> int:
+        with ScratchSpace(self._spark, "load") as scratch:
+            rows = scratch.store(rows)
+            if (count := rows.count()) or if_empty:
+                self._send(rows, count, table, instead_of)
+        return count
+
+    def _send(self, rows: DataFrame, count: int, table: str, instead_of: Displaced) -> None:
         target, incoming = self._qualified(table), self._qualified(f"incoming_{uuid.uuid4().hex[:16]}")
         columns = ", ".join(map(self._quoted, rows.columns))
         self._save(rows.limit(0), incoming, "errorifexists")
         try:
             self._save(rows, incoming, "append")
             (arrived,) = read_query(self._spark, self._database, f"SELECT COUNT(*) AS arrived FROM {incoming}").first()
-            if arrived != (sent := rows.count()):
-                raise RuntimeError(f"{sent} rows were sent to {table} but {arrived} arrived; the table is unchanged")
-            self._save(rows.limit(0), target, "overwrite" if recreate else "append")
-            delete = [f"DELETE FROM {target} WHERE {displaced}"] if displaced else []
+            if arrived != count:
+                raise RuntimeError(f"{count} rows were sent to {table} but {arrived} arrived; the table is unchanged")
             insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {incoming}"
-            self._database.transact(self._spark, *delete, insert)
+            self._database.transact(self._spark, *self._make_room(rows, table, instead_of), insert)
         finally:
             self._database.transact(self._spark, f"DROP TABLE {incoming}")
+
+    def _make_room(self, rows: DataFrame, table: str, instead_of: Displaced) -> list[str]:
+        """The statements that precede the insert in its transaction."""
+        target, stored = self._qualified(table), self.column_types(table)
+        create = f"CREATE TABLE {target} ({self._database.column_definitions(self._spark, rows)})"
+        if not stored:
+            return [create]
+        if instead_of is Mode.REPLACE:
+            return [f"DELETE FROM {target}"] if stored == dict(rows.dtypes) else [f"DROP TABLE {target}", create]
+        if unknown := set(rows.columns) - set(stored):
+            raise ValueError(f"the rows don't fit table {table}: {sorted(unknown)}")
+        if isinstance(instead_of, dt.date):
+            return [f"DELETE FROM {target} WHERE CAST({self._quoted('etl_run_date')} AS CHAR(10)) = '{instead_of}'"]
+        return []

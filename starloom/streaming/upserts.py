@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.columns import all_present
 from starloom.functions.dates import day_of, week_start
-from starloom.jobs.incremental import in_partitions, upsert_customers
+from starloom.jobs.incremental import upsert_customers
 from starloom.operators.windows import with_dense_rank
 from starloom.plans.editorial import CATEGORY_DAY
 from starloom.plans.extracts import article_records
 from starloom.schemas import DATE, INT, LONG, STRING, Table
 from starloom.session import cached
+from starloom.sinks.parquet import in_partitions
 from starloom.sinks.snapshots import Snapshots
 from starloom.sources.responses import read_answers
 from starloom.streaming.runner import Progress

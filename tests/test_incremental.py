@@ -69,13 +69,15 @@ def test_a_stale_change_neither_overwrites_nor_revives_a_customer(spark, folder)
     assert_same_rows(dimension.select("id", "segment"), [("same", "plus"), ("kept", "plus"), ("cleared", None)])
 
 
-def test_one_changed_customer_rewrites_one_bucket(spark, folder):
+def test_upserts_write_rows_in_proportion_to_their_changes_and_leave_few_layers(spark, folder):
     state = Snapshots(spark, folder, jobs.CUSTOMER_STATE)
-    jobs.upsert_customers(changes(spark, *(customer(f"C{number}") for number in range(100))), state)
+    jobs.upsert_customers(changes(spark, *(customer(f"C{number}") for number in range(5000))), state)
     before = data_files(folder)
-    jobs.upsert_customers(changes(spark, customer("C7", segment="new", batch_date=MARCH)), state)
-    assert len(partitions_written(folder, before)) == 1
-    assert_same_rows(jobs.current_customers(state).groupBy("segment").count(), [("plus", 99), ("new", 1)])
+    for number in range(6):
+        jobs.upsert_customers(changes(spark, customer(f"C{number}", segment="new", batch_date=MARCH)), state)
+    assert spark.read.parquet(*map(str, data_files(folder) - before)).count() < 20
+    assert len({Path(path).parent for path in state.read().inputFiles()}) <= 3
+    assert_same_rows(jobs.current_customers(state).groupBy("segment").count(), [("plus", 4994), ("new", 6)])
 
 
 def test_refreshing_revenue_rewrites_only_the_months_that_change(spark, folder):

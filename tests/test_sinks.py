@@ -1,16 +1,21 @@
 """Parquet folders, the lake's zones, snapshots, and both kinds of warehouse."""
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.run import Days
-from starloom.schemas import INT, STRING, Table
+from starloom.schemas import FACT_ORDERS, INT, STRING, Table
+from starloom.session import default_settings
 from starloom.sinks.lake import Zone, publish
 from starloom.sinks.parquet import replace_partitions, write_parquet
 from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import Mode, TableExistsError, mode_by_name
+from starloom.sources.parquet import conform
 from tests.compare import assert_same_rows
 from tests.rows import at, day, frame
 
@@ -124,3 +129,45 @@ def test_the_policy_appends_to_tables_it_does_not_know(spark, warehouse, name, r
 def test_the_lake_replaces_tables_by_their_name():
     modes = [mode_by_name(name) for name in ("dim_unknown", "old_agg_views", "fact_orders")]
     assert modes == [Mode.REPLACE, Mode.REPLACE, Mode.APPEND]
+
+
+def test_a_failed_replace_or_reload_leaves_the_old_rows(spark, warehouse):
+    run = day("2024-01-15")
+    rows = monthly(spark, (1, "a")).withColumn("etl_run_date", F.lit(str(run)))
+    failing = rows.repartition(1).withColumn("value", F.raise_error("lost").cast("string"))
+    warehouse.append_run(rows, "t", run)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        warehouse.replace(failing.drop("month"), "t")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        warehouse.append_run(failing, "t", run)
+    assert_same_rows(warehouse.read("t"), rows)
+
+
+def test_a_write_computes_its_rows_once_and_may_read_the_table_it_replaces(spark, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    warehouse.write(spark.range(5), "t")
+    warehouse.write(warehouse.read("t").where("id > 1").mapInArrow(count_rows, "id long"), "t", "replace")
+    assert computed.value == warehouse.read("t").count() == 3
+
+
+def test_a_stray_month_gets_one_file_while_a_dominant_month_is_split(spark, folder):
+    months = spark.range(60_000, numPartitions=16).selectExpr("id AS order_id", "IF(id % 999 = 0, 2, 1) AS order_month")
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        publish(conform(months, FACT_ORDERS), folder, FACT_ORDERS)
+    dominant, stray = (len(list(Path(folder).rglob(f"order_month={month}/*.parquet"))) for month in (1, 2))
+    assert dominant > 2 and stray == 1
+
+
+def test_reading_a_snapshot_lists_no_versions(spark, folder, monkeypatch):
+    stored = Snapshots(spark, folder, MONTHLY)
+    for version in range(6):
+        assert stored.next_version() == version
+        stored.write(monthly(spark, (version % 2, str(version))))
+    monkeypatch.delattr(files, "glob")
+    assert_same_rows(stored.read(), [(0, "4"), (1, "5")])
