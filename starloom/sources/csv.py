@@ -1,5 +1,8 @@
 """Reading CSV: large exports that share one header, and drops of small files that each have their own."""
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,31 +19,63 @@ def _require_files(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"no CSV at {path}")
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read CSV files that share one header. Every cell stays text, and missing markers become null.
 
     A short record is filled up with nulls. A record with too many cells, or a file with another header, fails the
-    read, because its values would land in the wrong columns. Quoted line breaks keep Spark from splitting a file,
-    so turn multi_line off for very large files that have none.
+    read, because its values would land in the wrong columns.
+
+    Spark can divide a file among tasks only if no cell has a line break. By default a quick pass finds the files
+    that have one, and only those are read by one task each. Setting multi_line decides for all files and saves it.
     """
     _require_files(spark, path)
+    modes = _files_by_line_mode(spark, path) if multi_line is None else {multi_line: [path]}
+    if len(modes) < 2:
+        return _read_cells(spark, [path], True in modes)
+    splittable = _read_cells(spark, modes[False], False)
+    return splittable.union(_read_cells(spark, modes[True], True, splittable.schema))
+
+
+def _files_by_line_mode(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """Under True, the files in which some line leaves a quoted cell open or is otherwise badly quoted."""
+    line = csv_text.without_byte_order_mark(F.col("value"))
+    lines = spark.read.text(path).where(F.trim(line) != "").select("_metadata.file_path", line.alias("line"))
+    modes = defaultdict(list)
+    for uri, multi_line in lines.groupBy("file_path").agg(F.bool_or(~csv_text.is_well_quoted(F.col("line")))).collect():
+        modes[multi_line].append(files.path_of(uri))
+    return modes
+
+
+def _read_cells(
+    spark: SparkSession, paths: list[str], multi_line: bool, header: T.StructType | None = None
+) -> DataFrame:
     reader = spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    header = reader.csv(path).schema
+    header = header or reader.csv(paths).schema
     with_text = T.StructType([*header, T.StructField("_misfit", T.StringType())])
-    cells = reader.csv(path, with_text, columnNameOfCorruptRecord="_misfit")
+    cells = reader.csv(paths, with_text, columnNameOfCorruptRecord="_misfit")
     overlong = F.size(csv_text.split_cells(F.col("_misfit"))) > len(header)
-    complaint = F.concat(F.lit(f"a CSV record has more than {len(header)} cells: "), "_misfit")
+    # Spark counts a record's cells only if it parses them all. Naming them here makes it, whatever the caller selects.
+    misread = F.to_json(F.array(*map(column, header.names)))
+    complaint = F.format_string(f"a CSV record has more than {len(header)} cells: %s gives %s", "_misfit", misread)
     return blank_missing_markers(cells.where(F.when(overlong, F.raise_error(complaint)).isNull()).drop("_misfit"))
 
 
+def with_types(cells: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    return cells.withColumns({name: column(name).cast(kind) for name, kind in kinds.items()})
+
+
 def with_inferred_types(cells: DataFrame) -> DataFrame:
-    """Give each text column the narrowest of bigint, double and string that holds all its cells. This takes a pass.
+    return with_types(cells, inferred_types(cells))
+
+
+def inferred_types(cells: DataFrame) -> dict[str, str]:
+    """For each text column, the narrowest of bigint, double and string that holds all its cells. This takes a pass.
 
     As in infer_types, a column of integers with gaps becomes double, and dates stay text.
     """
     texts = {name: column(name) for name, kind in cells.dtypes if kind == "string"}
     if not texts:
-        return cells
+        return {}
     narrowest = (
         first_match(
             {
@@ -51,8 +86,7 @@ def with_inferred_types(cells: DataFrame) -> DataFrame:
         )
         for text in texts.values()
     )
-    kinds = cells.agg(*narrowest).first()
-    return cells.withColumns({name: text.cast(kind) for (name, text), kind in zip(texts.items(), kinds)})
+    return dict(zip(texts, cells.agg(*narrowest).first()))
 
 
 def read_drop(spark: SparkSession, path: str) -> DataFrame:

@@ -4,10 +4,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom import files
 from starloom.functions.columns import column
 from starloom.functions.dates import instant_as_utc
 from starloom.operators.summaries import union_all
@@ -52,15 +55,35 @@ def _convert(field: T.StructField | None, data_type: T.DataType) -> Column:
     if field is None:
         return F.lit(None).cast(data_type)
     value = column(field.name)
+    if isinstance(field.dataType, T.FractionalType) and isinstance(data_type, T.IntegralType):
+        value = F.when(value % 1 == 0, value)
     return (instant_as_utc(value) if isinstance(field.dataType, T.TimestampType) else value).try_cast(data_type)
 
 
 def read_layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """One scan for each layout found among the paths. The files within a path must share their layout."""
+    """Scans that together read every column of every file under the paths, in the type that its file has.
+
+    The executors merge all footers. Only if types conflict are the paths, and then their files, divided further.
+    """
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*paths)]
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(conflict in str(error) for conflict in ("CANNOT_MERGE", "CONFLICTING_")):
+            raise
+    if len(paths) > 1:
+        return [scan for half in _halves(paths) for scan in read_layouts(spark, half)]
+    listing = spark.read.schema("any_column int").parquet(*paths)
+    # Folders named like partitions keep giving their values to the files below them.
+    options = {"basePath": paths[0]} if len(listing.columns) > 1 else {}
+    names = sorted(map(files.path_of, listing.inputFiles()))
     by_layout = defaultdict(list)
-    for path, rows in zip(paths, concurrently(spark, (partial(spark.read.parquet, path) for path in paths))):
-        by_layout[rows.schema].append(path)
-    return [spark.read.schema(layout).parquet(*alike) for layout, alike in by_layout.items()]
+    for name, rows in zip(names, concurrently(spark, (partial(spark.read.parquet, name) for name in names))):
+        by_layout[rows.schema].append(name)
+    return [spark.read.options(**options).schema(layout).parquet(*alike) for layout, alike in by_layout.items()]
+
+
+def _halves(paths: Sequence[str]) -> tuple[Sequence[str], Sequence[str]]:
+    return paths[: len(paths) // 2], paths[len(paths) // 2 :]
 
 
 def read_drifted(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:

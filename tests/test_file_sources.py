@@ -11,11 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.plans import csv_drop
-from starloom.schemas import ORDERS
+from starloom.schemas import DOUBLE, INT, ORDERS, STRING, Table
+from starloom.session import default_settings
+from starloom.sinks.warehouse import ParquetWarehouse
 from starloom.sources import csv
 from starloom.sources.parquet import read_drifted
 from tests.compare import assert_same_rows
-from tests.rows import at, frame
+from tests.rows import at, frame, write_file
 
 
 def drop_of(spark, contents):
@@ -97,3 +99,34 @@ def test_drifted_parquet_is_converted_to_the_declared_types(spark, folder):
     assert orders.schema == ORDERS.schema
     expected = [("O1", None, at("1970-01-02")), (None, 2, at("2024-01-15 10:00:00.25")), (None, None, None)]
     assert_same_rows(orders.select("order_id", "quantity", "order_date"), expected)
+
+
+@pytest.mark.parametrize("multi_line", [None, False, True])
+def test_a_csv_serves_any_action_and_is_checked_whichever_columns_it_needs(spark, tmp_path, multi_line):
+    (tmp_path / "good.csv").write_text("id,amount,discount\n1,5,0.1\n2\n")
+    rows = csv.read_csv(spark, str(tmp_path / "good.csv"), multi_line)
+    assert rows.count() == 2 and not rows.isEmpty()
+    assert_same_rows(rows.select("discount"), [("0.1",), (None,)])
+    assert ParquetWarehouse(spark, str(tmp_path / "warehouse")).write(rows, "orders")
+
+    (tmp_path / "bad.csv").write_text("id,amount,discount\n2,12,50,\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="more than 3 cells"):
+        csv.read_csv(spark, str(tmp_path / "bad.csv"), multi_line).select("discount").collect()
+
+
+def test_a_large_csv_is_split_even_beside_one_with_a_quoted_line_break(spark, tmp_path):
+    (tmp_path / "large [1] 100%.csv").write_text("id,note\n" + '1,"a,b"\n' * 20_000)
+    (tmp_path / "small one.csv").write_text('id,note\n2,"a\nb"\n')
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = csv.read_csv(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 4
+        assert_same_rows(rows.groupBy("note").count(), [("a,b", 20_000), ("a\nb", 1)])
+
+
+@pytest.mark.parametrize(("quantity_type", "quantities"), [(INT, [2, None]), (DOUBLE, [2.0, 2.5])])
+def test_files_of_different_layouts_in_one_folder_keep_every_value(spark, folder, quantity_type, quantities):
+    narrow, wide = {"order_id": STRING, "quantity": INT}, {"Amount": DOUBLE, "quantity": quantity_type}
+    write_file(f"{folder}/a.parquet", Table("a", narrow), [{"order_id": "O1", "quantity": 1}])
+    write_file(f"{folder}/b [2].parquet", Table("b", wide), [{"Amount": 5.0, "quantity": each} for each in quantities])
+    orders = read_drifted(spark, [folder], ORDERS).select("order_id", "amount", "quantity")
+    assert_same_rows(orders, [("O1", None, 1), (None, 5.0, 2), (None, 5.0, None)])
