@@ -5,15 +5,30 @@ The operators here cut the sorted rows into even ranges instead, or work on a gr
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.files import materialize
 from starloom.functions.columns import any_of
-from starloom.operators.joins import join_null_safe
+from starloom.operators.joins import join_null_safe, look_up
 from starloom.session import task_count
 
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+
+
+@dataclass(frozen=True)
+class DenseRank:
+    """A column that ranks each group by a value, greatest first and nulls last. Ties share a rank; none is skipped."""
+
+    name: str
+    within: Sequence[str]
+    value: str
+
+    def over(self, group: WindowSpec) -> Column:
+        return F.dense_rank().over(group.orderBy(F.desc_nulls_last(self.value)))
+
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows into even ranges. _range numbers them, and _position ascends through all of them."""
@@ -34,7 +49,7 @@ def trailing_window(
     partition_by: Sequence[str],
     order_by: Sequence[Column | str],
     preceding: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: WindowColumns,
 ) -> DataFrame:
     """Add window columns that look at most `preceding` rows back, such as a lag or a sum over a row frame.
 
@@ -43,17 +58,54 @@ def trailing_window(
     Each range lends its first rows to the ranges before it, and a row is computed by the range that holds the row
     `preceding` places earlier, since that range sees its whole frame. Only preceding² rows per range are copied.
     """
+    hosted = _with_hosts(_in_ranges(rows, [*partition_by, *order_by]), preceding)
+    return _compute_at_hosts(_sent_to_hosts(hosted), partition_by, preceding, columns)
+
+
+def ranked_trailing_window(
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    preceding: int,
+    columns: WindowColumns,
+    rank: DenseRank,
+) -> DataFrame:
+    """A trailing_window and a dense rank for the two shuffles that the window takes alone.
+
+    The ranks are worked out on the distinct values, and each range is sent those that its rows need. So the rows of
+    a dominant value stay as evenly spread as the ranges are.
+    """
+    # Range limits come from a sample. They are stored so that both uses below see the same ranges.
+    hosted = _with_hosts(materialize(_in_ranges(rows, [*partition_by, *order_by]), "ranges"), preceding)
+    same_value = ["_host", *rank.within, rank.value]
+    ranks = hosted.select(*same_value).distinct().withColumn(rank.name, rank.over(Window.partitionBy(*rank.within)))
+    ranked = (
+        _sent_to_hosts(hosted.unionByName(ranks, allowMissingColumns=True))
+        .withColumn(rank.name, F.max(rank.name).over(Window.partitionBy(*same_value)))
+        .where(F.col("_position").isNotNull())
+    )
+    return _compute_at_hosts(ranked, partition_by, preceding, columns)
+
+
+def _with_hosts(ranged: DataFrame, preceding: int) -> DataFrame:
+    """A row for each range, in _host, that needs to see it."""
     if preceding < 1:
         raise ValueError("preceding must be at least 1")
-    home, host = F.col("_range"), F.col("_host")
+    home = F.col("_range")
     # No range before the last is empty, because each ends at a row of the data. So a frame starts at most
     # `preceding` ranges back.
     first_host = F.when(_place_in_range() < preceding, F.greatest(home - preceding, F.lit(0))).otherwise(home)
-    hosted = (
-        _in_ranges(rows, [*partition_by, *order_by])
-        .withColumn("_host", F.explode(F.sequence(first_host, home)))
-        .repartitionById(task_count(rows.sparkSession), "_host")
-    )
+    return ranged.withColumn("_host", F.explode(F.sequence(first_host, home)))
+
+
+def _sent_to_hosts(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById(task_count(rows.sparkSession), "_host")
+
+
+def _compute_at_hosts(
+    hosted: DataFrame, partition_by: Sequence[str], preceding: int, columns: WindowColumns
+) -> DataFrame:
+    home, host = F.col("_range"), F.col("_host")
     across_groups = Window.partitionBy("_host").orderBy(*partition_by, "_position")
     within_group = Window.partitionBy("_host", *partition_by).orderBy("_position")
     frame_starts_here = F.coalesce(F.lag(home == host, preceding).over(across_groups), host == 0)
@@ -116,24 +168,28 @@ def value_counts(rows: DataFrame, partition_by: Sequence[str], value: str) -> Da
 
 
 def over_values(
-    rows: DataFrame, partition_by: Sequence[str], value: str, columns: Callable[[WindowSpec], Mapping[str, Column]]
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    value: str,
+    columns: WindowColumns,
+    like_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add window columns that depend only on a row's value, such as ranks and group totals.
 
     `columns` receives the unordered window over value_counts, so it can weigh values by frequency. The rows
-    themselves never gather by group: they fetch their results by a join, which adaptive execution splits if one
-    value dominates. This is meant for counts: n different ones add up to at least n²/2, so a group with a trillion
+    themselves never gather by group: they fetch their results by a salted join, for which like_rows can stand
+    in as in look_up. This is meant for counts: n different ones add up to at least n²/2, so a group with a trillion
     views in all has under 1.5 million values.
     """
     per_value = value_counts(rows, partition_by, value).withColumns(dict(columns(Window.partitionBy(*partition_by))))
-    return join_null_safe(rows, per_value.drop("frequency"), [*partition_by, value], "inner")
+    keys = [*partition_by, value]
+    return look_up(rows, per_value.drop("frequency"), keys, "inner", like_rows=like_rows, null_safe=True)
 
 
 def with_dense_rank(rows: DataFrame, partition_by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Rank each group by a value, greatest first and nulls last. Ties share a rank and none is skipped."""
-    return over_values(
-        rows, partition_by, value, lambda group: {name: F.dense_rank().over(group.orderBy(F.desc_nulls_last(value)))}
-    )
+    """Add a DenseRank."""
+    rank = DenseRank(name, partition_by, value)
+    return over_values(rows, partition_by, value, lambda group: {name: rank.over(group)})
 
 
 def with_middle_flag(counts: DataFrame, partition_by: Sequence[str], value: str) -> DataFrame:

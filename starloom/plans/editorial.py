@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present
 from starloom.functions.dates import day_of, month_start
-from starloom.operators.joins import join_null_safe
+from starloom.operators.joins import look_up
 from starloom.operators.versions import latest_versions
 from starloom.operators.windows import over_values, with_middle_flag
 
@@ -22,7 +22,13 @@ def _with_date(articles: DataFrame) -> DataFrame:
     return articles.withColumn("date", day_of("published_at"))
 
 
-def views_over_days(articles: DataFrame, days: int = 7) -> DataFrame:
+def _with_figures_of_day(articles: DataFrame, figures: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    """A salted join, since more data means no more categories or days. Raw deliveries are cheap to sample."""
+    like_articles = None if deliveries is None else _with_date(deliveries)
+    return look_up(articles, figures, CATEGORY_DAY, "inner", like_rows=like_articles, null_safe=True)
+
+
+def views_over_days(articles: DataFrame, days: int = 7, deliveries: DataFrame | None = None) -> DataFrame:
     """Add the views and the number of the category's articles over the trailing calendar days.
 
     The sums are taken over one row per category and day and then joined back. Undated articles get null.
@@ -39,7 +45,7 @@ def views_over_days(articles: DataFrame, days: int = 7) -> DataFrame:
             F.when(is_dated, F.sum("articles").over(span)).alias(f"articles_{days}_days"),
         )
     )
-    return join_null_safe(articles, trailing, CATEGORY_DAY, "inner").drop("date")
+    return _with_figures_of_day(articles, trailing, deliveries).drop("date")
 
 
 def top_articles(raw_articles: DataFrame, ranks: int = 3) -> DataFrame:
@@ -57,17 +63,18 @@ def top_articles(raw_articles: DataFrame, ranks: int = 3) -> DataFrame:
             "rank_in_category": F.dense_rank().over(day.orderBy(F.desc("views"))),
             "view_share": F.col("views") / F.sum(F.col("views") * F.col("frequency")).over(day),
         },
+        like_rows=_with_date(raw_articles),
     )
     return ranked.where(F.col("rank_in_category") <= ranks)
 
 
-def author_performance(articles: DataFrame) -> DataFrame:
+def author_performance(articles: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Per author and month: articles, how many led their category's day, and their total and median views."""
     articles = _with_date(articles.where(F.col("published_at").isNotNull()))
     best = articles.groupBy(*CATEGORY_DAY).agg(F.max("views").alias("best_views"))
     author_month = ["author_id", "published_month"]
     histogram = (
-        join_null_safe(articles, best, CATEGORY_DAY, "inner")
+        _with_figures_of_day(articles, best, deliveries)
         .groupBy("author_id", month_start("date").alias("published_month"), "views")
         .agg(F.count("*").alias("frequency"), F.count_if(F.col("views") == F.col("best_views")).alias("leads"))
     )

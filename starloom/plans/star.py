@@ -6,8 +6,9 @@ with two versions doubles that customer's orders; the audits in starloom.plans.a
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import CUSTOMER_TIERS, ORDER_SIZES, Bands
@@ -16,7 +17,7 @@ from starloom.functions.dates import calendar_parts, day_of, days_until
 from starloom.functions.text import email_domain, fold
 from starloom.operators.cleaning import validate
 from starloom.operators.joins import HotKeys, find_hot_keys, salted_join
-from starloom.operators.windows import trailing_window, with_dense_rank
+from starloom.operators.windows import DenseRank, ranked_trailing_window, trailing_window, with_dense_rank
 from starloom.schemas import ARTICLES, CUSTOMERS, ORDERS
 
 REVENUE_GROUP = (
@@ -29,6 +30,7 @@ REVENUE_GROUP = (
     "amount_category",
 )
 ROLLING_ARTICLES = 7
+PUBLICATION_ORDER = ("published_at", "article_id", "views", "title", "author_id")
 
 
 def is_valid_order() -> Column:
@@ -75,15 +77,19 @@ def with_customer(orders: DataFrame, customers: DataFrame, hot: HotKeys) -> Data
     return joined.select("customer_id", *(name for name in joined.columns if name != "customer_id"))
 
 
-def order_fact(orders: DataFrame, customers: DataFrame, hot: HotKeys, sizes: Bands = ORDER_SIZES) -> DataFrame:
-    """The fact rows of orders and customers that are already validated."""
-    derived = {
+def fact_columns(sizes: Bands = ORDER_SIZES) -> dict[str, Column]:
+    """The fact's columns that follow from the order alone."""
+    return {
         "channel": fold("channel"),
         "amount_category": sizes.left_closed(F.col("amount")),
         **calendar_parts("order_date", "order"),
     }
+
+
+def order_fact(orders: DataFrame, customers: DataFrame, hot: HotKeys, sizes: Bands = ORDER_SIZES) -> DataFrame:
+    """The fact rows of orders and customers that are already validated."""
     # The derived columns are added after the join, so that its shuffle doesn't carry them.
-    fact = with_customer(orders, customers, hot).withColumns(derived)
+    fact = with_customer(orders, customers, hot).withColumns(fact_columns(sizes))
     labels = ["customer_segment", "customer_name"]
     return fact.select(*(name for name in fact.columns if name not in labels), *labels)
 
@@ -128,18 +134,16 @@ def preview(revenue: DataFrame, rows: int = 5) -> DataFrame:
     return revenue.orderBy(*map(F.asc_nulls_last, REVENUE_GROUP)).limit(rows)
 
 
+def _rolling_views(span: int, by_time: WindowSpec) -> dict[str, Column]:
+    return {"views_7d_rolling": F.sum("views").over(by_time.rowsBetween(1 - span, 0))}
+
+
 def with_rolling_views(articles: DataFrame, span: int = ROLLING_ARTICLES) -> DataFrame:
     """Add views_7d_rolling: the views of an article and of those published just before it in its category.
 
     Despite the column's name the span counts articles. For calendar days see editorial.views_over_days.
     """
-    return trailing_window(
-        articles,
-        ["category"],
-        ["published_at", "article_id", "views", "title", "author_id"],
-        span - 1,
-        lambda by_time: {"views_7d_rolling": F.sum("views").over(by_time.rowsBetween(1 - span, 0))},
-    )
+    return trailing_window(articles, ["category"], PUBLICATION_ORDER, span - 1, partial(_rolling_views, span))
 
 
 def with_daily_rank(articles: DataFrame) -> DataFrame:
@@ -150,5 +154,12 @@ def with_daily_rank(articles: DataFrame) -> DataFrame:
 
 def article_performance(articles: DataFrame) -> DataFrame:
     """Validated articles with their rolling views and daily rank."""
-    ranked = with_rolling_views(with_daily_rank(articles))
+    ranked = ranked_trailing_window(
+        articles.withColumn("_day", day_of("published_at")),
+        ["category"],
+        PUBLICATION_ORDER,
+        ROLLING_ARTICLES - 1,
+        partial(_rolling_views, ROLLING_ARTICLES),
+        DenseRank("rank_in_category", ["category", "_day"], "views"),
+    )
     return ranked.select(*articles.columns, "views_7d_rolling", "rank_in_category")

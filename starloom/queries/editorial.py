@@ -9,7 +9,8 @@ from starloom.queries.inputs import Inputs
 
 def article_views_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article with its category's views and articles over seven calendar days, rather than seven rows."""
-    return editorial.views_over_days(star.valid_articles(Inputs(spark, data_dir).articles()))
+    deliveries = Inputs(spark, data_dir).articles()
+    return editorial.views_over_days(star.valid_articles(deliveries), deliveries=deliveries)
 
 
 ARTICLE_VIEWS_7_DAYS_SQL = f"""
@@ -35,7 +36,8 @@ TOP_ARTICLES_PER_DAY_SQL = """
 
 def author_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures per author: output, views, and how often an article led its category's day."""
-    return editorial.author_performance(editorial.current_articles(Inputs(spark, data_dir).articles()))
+    deliveries = Inputs(spark, data_dir).articles()
+    return editorial.author_performance(editorial.current_articles(deliveries), deliveries)
 
 
 AUTHOR_PERFORMANCE_SQL = f"""

@@ -1,5 +1,6 @@
 """The range-split windows against plain Python, with so few rows that most frames cross several ranges."""
 
+import re
 import statistics
 from itertools import groupby
 
@@ -9,9 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.operators import windows
+from starloom.plans import editorial, star
 from starloom.session import default_settings
 from tests.compare import assert_same_rows
-from tests.plans import AT_SCALE, executed_plan, largest_share
+from tests.plans import AT_SCALE, largest_share
 from tests.rows import frame
 
 COLUMNS = "key string, time int, value int"
@@ -106,12 +108,28 @@ def test_a_single_group_is_spread_over_all_tasks(spark):
     assert largest_share(lagged.where("before = id - 1")) < 0.2
 
 
-def test_spark_splits_the_join_that_ranks_a_dominant_value(spark):
-    rows = spark.range(40_000, numPartitions=8).selectExpr("id", "id % 2 AS key", "IF(id % 2 = 0, 0, id) AS value")
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with default_settings(spark, small_tasks):
-        assert "skew=true" in executed_plan(windows.with_dense_rank(rows, ["key"], "value", "rank"))
+def dominated_articles(spark):
+    """A third of them have the same category, day and views."""
+    spread = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    return spark.range(90_000, numPartitions=8).select(
+        F.col("id").cast("string").alias("article_id"),
+        F.concat(F.lit("Title "), "id").alias("title"),
+        (spread % 11).cast("string").alias("category"),
+        F.timestamp_seconds(spread * 600).cast("timestamp_ntz").alias("published_at"),
+        (spread + 1).cast("int").alias("views"),
+        F.lit("R1").alias("author_id"),
+    )
+
+
+@pytest.mark.parametrize("report", [star.with_daily_rank, star.article_performance, editorial.views_over_days])
+def test_no_task_holds_twice_the_median_of_articles_when_one_key_dominates(spark, report):
+    rows = report(dominated_articles(spark))
+    by_task = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size, _ in by_task.agg(F.count("*"), F.max(rows.columns[-1])).collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 2 * statistics.median(sizes)
+
+
+def test_rank_and_rolling_views_share_one_shuffle_of_the_sorted_titles(spark):
+    performance = star.article_performance(dominated_articles(spark).limit(100))
+    plan = performance._sc._jvm.PythonSQLUtils.explainString(performance._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*title", plan)) == 1
