@@ -2,7 +2,7 @@
 
 No order is dropped for being late, so there is no watermark on order dates. Orders can also be delivered again after
 any length of time, so by default the streams remember them all, on disk and spread evenly by the whole row. Where
-redeliveries do have a limit, pass it as `remember`, such as "60 days", and the state stops growing.
+redeliveries do have a limit, pass it as `remember`, such as "60 days", and orders are forgotten after it.
 """
 
 import json
@@ -78,7 +78,8 @@ def start_daily_revenue(
     """Keep a LIVE_REVENUE table current, correcting past days as late orders arrive.
 
     Streams have no exact distinct count. Instead a buyer is passed on once per group and these rows are counted,
-    so no group ever holds the set of its buyers.
+    so no group ever holds the set of its buyers. `remember` applies to orders only: a new order for a past day can
+    come at any time, and must not count its buyer again.
     """
     group = [
         day_of("order_date").alias("date"),
@@ -87,7 +88,7 @@ def start_daily_revenue(
     ]
     sales = orders.where(star.is_sale()).select(*ORDERS.columns)
     new_sales = first_sightings(sales, remember).select(*group, "amount")
-    new_buyers = first_sightings(sales.select(*group, "customer_id"), remember)
+    new_buyers = first_sightings(sales.select(*group, "customer_id"))
     totals = (
         new_sales.unionByName(new_buyers, allowMissingColumns=True)
         .groupBy("date", "channel", "amount_category")

@@ -139,3 +139,10 @@ def test_dropped_csv_files_count_once_each(spark, tmp_path, progress):
         query.awaitTermination()
         assert query.lastProgress.observedMetrics["files"].rejected == rejected
     assert_same_rows(revenue.read(), [(day("2024-01-15"), "klein", 100.0, 2, 50.0)])
+
+
+def test_a_limited_memory_never_counts_a_buyer_twice(spark, folder, progress):
+    inbox, revenue = Inbox(spark, folder, schemas.RAW_ORDERS), Snapshots(spark, f"{folder}/out", streams.LIVE_REVENUE)
+    for delivery in (order("a"), order("b", customer_id="C2"), order("late")):
+        streams.start_daily_revenue(inbox.receive(delivery), revenue, progress, "1 millisecond").awaitTermination()
+    assert_same_rows(revenue.read().select("order_count", "unique_customers"), [(3, 2)])
