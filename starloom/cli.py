@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
 from starloom.files import materialize, scratch_folder
-from starloom.jobs import incremental, ingest
+from starloom.jobs import compaction, incremental, ingest
 from starloom.jobs import lake as lake_jobs
-from starloom.jobs.csv_load import run_csv_load
+from starloom.jobs.catch_up import catch_up
+from starloom.jobs.csv_load import load_typed_csv, run_csv_load
 from starloom.operators.joins import find_hot_keys
 from starloom.plans import csv_star, extracts, star
 from starloom.queries.catalog import all_queries
@@ -23,7 +24,7 @@ from starloom.run import Days, Run
 from starloom.session import start_session
 from starloom.sinks.lake import Lake
 from starloom.sinks.snapshots import Snapshots
-from starloom.sinks.warehouse import JdbcWarehouse, ParquetWarehouse, Warehouse
+from starloom.sinks.warehouse import JdbcWarehouse, Mode, ParquetWarehouse, Warehouse
 from starloom.sources import http
 from starloom.sources.jdbc import Database, read_query
 from starloom.sources.parquet import conform, read_drifted, read_table
@@ -69,9 +70,20 @@ _OPTIONS = {
     "csv": {
         "--orders": {"required": True, "help": "the order CSV: a file, a folder or a pattern"},
         "--date-format": {"action": "append", "default": [], "help": "a pattern for dates that aren't ISO"},
-        "--one-line-records": {"action": "store_true", "help": "no cell has a line break, so files can be split"},
+        "--one-line-records": {"action": "store_true", "help": "no cell has a line break, so don't look for any"},
         "--products": {"help": "the product service's address, or its stored answers"},
         "--product-pages": {"type": int, "help": "the number of pages to ask the product service for"},
+        "--require-products": {"action": "store_true", "help": "load nothing if a product request fails for good"},
+    },
+    "csv-table": {
+        "--csv": {"required": True, "help": "a file, a folder or a pattern"},
+        "--table": {"required": True, "help": "the table's name in the warehouse"},
+        "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.APPEND, "help": "what to do if it exists"},
+    },
+    "last": {"--last": {**_DAY, "help": "the last date to run; by default the latest delivery"}},
+    "compact": {
+        "--fact": {"required": True, "help": "the order fact's folder, partitioned by year and month"},
+        "--target-mib": {"type": int, "default": compaction.TARGET_BYTES >> 20, "help": "the file size to aim for"},
     },
     "merge": {
         "table": {"choices": _MERGES},
@@ -175,10 +187,33 @@ def _csv_load(args: argparse.Namespace) -> None:
     """Load an order CSV and the active customers straight into the warehouse."""
     spark = start_session()
     customers, products = _customers(spark, args), _product_responses(spark, args)
-    options = {"date_formats": args.date_format, "multi_line": not args.one_line_records}
+    options = {
+        "date_formats": args.date_format,
+        "multi_line": False if args.one_line_records else None,
+        "require_products": args.require_products,
+    }
     print(run_csv_load(spark, args.orders, customers, _warehouse(spark, args), products, **options))
 
 
+def _csv_table(args: argparse.Namespace) -> None:
+    """Load any CSV into a warehouse table, with the types that its cells show."""
+    spark = start_session()
+    print(load_typed_csv(spark, args.csv, _warehouse(spark, args), args.table, args.mode), "rows")
+
+
+def _catch_up(args: argparse.Namespace) -> None:
+    """Run the days that the warehouse's fact lacks, each with the customer changes delivered by then."""
+    spark = start_session()
+    orders = args.lake.read_raw_orders(spark, Days(last=args.last))
+    changes = read_drifted(spark, [args.changes], schemas.CUSTOMER_CHANGES)
+    print(*catch_up(args.last, _warehouse(spark, args), orders, _customers(spark, args), changes), sep="\n")
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a partitioned order fact."""
+    print(compaction.compact(start_session(), args.fact, args.target_mib << 20), "partitions rewritten")
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Merge a delivery into the table that holds each order, customer or article in its latest state."""
     spark = start_session()
@@ -244,6 +279,9 @@ _COMMANDS: dict[str, tuple[Callable[[argparse.Namespace], None], Sequence[str]]]
     "load": (_load, ("date", "lake", "warehouse", "reload")),
     "stage-changes": (_stage_changes, ("days", "lake", "changes", "articles")),
     "backfill": (_backfill, ("days", "lake", "customers")),
+    "catch-up": (_catch_up, ("last", "lake", "customers", "changes", "warehouse")),
+    "compact": (_compact, ("compact",)),
+    "csv-table": (_csv_table, ("csv-table", "warehouse")),
     "csv-load": (_csv_load, ("csv", "customers", "warehouse")),
     "merge": (_merge, ("merge",)),
     "stream": (_stream, ("stream",)),

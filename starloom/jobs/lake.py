@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom import files
 from starloom.functions.columns import all_present
-from starloom.functions.dates import timestamp_literal
+from starloom.functions.dates import date_literal, timestamp_literal
+from starloom.jobs import extract_log
 from starloom.jobs.phases import phase
 from starloom.operators.cleaning import AuditedCleaning
 from starloom.operators.summaries import row_counts
@@ -34,7 +35,7 @@ from starloom.schemas import (
     STRING,
     Table,
 )
-from starloom.session import concurrently
+from starloom.session import cached, concurrently, one_row
 from starloom.sinks.lake import Lake, publish, read_published, table_folder
 from starloom.sinks.parquet import check_partition_columns
 from starloom.sinks.warehouse import Mode, Warehouse, mode_by_name
@@ -46,17 +47,21 @@ log = logging.getLogger(__name__)
 LOAD_LOG = Table("etl_load_log", {"table_name": STRING, "row_count": LONG, "etl_run_date": STRING})
 
 
-def _articles(responses: DataFrame, days: Days) -> DataFrame:
-    return extracts.article_records(read_answers(days.select(responses, "request_date")))
-
-
 def stage_run(
     lake: Lake, run_date: dt.date, orders: DataFrame, source_customers: DataFrame, article_responses: DataFrame
-) -> None:
-    """Stage one day's extracts, uncleaned. It gets all active customers, because the dimension is rebuilt from them."""
-    day, folder = Days.only(run_date), lake.staging.day_folder(run_date)
-    extracted = (day.select(orders), extracts.active_customers(source_customers), _articles(article_responses, day))
-    concurrently(orders.sparkSession, (partial(publish, rows, folder, table) for rows, table in zip(extracted, INPUTS)))
+) -> dict:
+    """Stage one day's extracts, uncleaned, and return its entry in the extract log.
+
+    It gets all active customers, because the dimension is rebuilt from them.
+    """
+    spark, day, folder = orders.sparkSession, Days.only(run_date), lake.staging.day_folder(run_date)
+    with cached(read_answers(day.select(article_responses, "request_date"))) as answers:
+        extracted = (day.select(orders), extracts.active_customers(source_customers), extracts.article_records(answers))
+        concurrently(spark, (partial(publish, rows, folder, table) for rows, table in zip(extracted, INPUTS)))
+        extract_log.record(lake, day, one_row(spark).select(date_literal(run_date)), answers)
+    entry = day.select(extract_log.read(spark, lake), "run_date").first().asDict()
+    log.info("staged %s", entry)
+    return entry
 
 
 def extract_and_stage(
@@ -65,17 +70,20 @@ def extract_and_stage(
     """Stage what is new on each of the days: its orders, changed active customers and typed articles, uncleaned.
 
     Any number of days takes one write per extract, and an extract without rows gets no folder. These extracts are
-    for incremental use: a transform of such a day would know only the customers that changed on it.
+    for incremental use: a transform of such a day would know only the customers that changed on it. Every day
+    on which a source delivered anything enters the extract log.
     """
     start_of_day = F.col("batch_date").cast("timestamp_ntz")
     changed = extracts.changed_customers(customer_changes, start_of_day, [*CUSTOMERS.columns, "batch_date"])
-    extracted = (
-        orders.withColumnRenamed("batch_date", "run_date"),
-        changed.withColumnRenamed("batch_date", "run_date"),
-        _articles(article_responses, days).withColumnRenamed("request_date", "run_date"),
-    )
-    writes = (partial(lake.staging.write_days, rows, table, days) for rows, table in zip(extracted, INPUTS))
-    concurrently(orders.sparkSession, writes)
+    with cached(read_answers(days.select(article_responses, "request_date"))) as answers:
+        extracted = (
+            orders.withColumnRenamed("batch_date", "run_date"),
+            changed.withColumnRenamed("batch_date", "run_date"),
+            extracts.article_records(answers).withColumnRenamed("request_date", "run_date"),
+        )
+        writes = (partial(lake.staging.write_days, rows, table, days) for rows, table in zip(extracted, INPUTS))
+        concurrently(orders.sparkSession, writes)
+        extract_log.record(lake, days, days.select(customer_changes).select("batch_date"), answers)
 
 
 def _read_staged(spark: SparkSession, input_path: str, table: Table) -> DataFrame:

@@ -1,7 +1,5 @@
 """Stored tables that are brought up to date: first with the deliveries through the run date, then with the rest."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
@@ -9,14 +7,12 @@ from starloom.files import scratch_folder
 from starloom.jobs import incremental as jobs
 from starloom.plans import customers, star
 from starloom.queries import shared_sql as sql
-from starloom.queries.inputs import AFTER_RUN, LATER_RUN, RUN, THROUGH_RUN, Inputs
+from starloom.queries.inputs import AFTER_RUN, END_OF_JANUARY, LATER_RUN, RUN, THROUGH_RUN, Inputs
 from starloom.run import Days
 from starloom.sinks.lake import publish, table_folder
 from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import ParquetWarehouse
 
-_END_OF_JANUARY = dt.date(2024, 1, 31)
-
 
 def _new_state(spark: SparkSession, table: schemas.Table) -> Snapshots:
     return Snapshots(spark, scratch_folder(spark, table.name), table)
@@ -53,7 +49,7 @@ def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     state = _new_state(spark, jobs.CUSTOMER_STATE)
     jobs.upsert_customers(inputs.source_customers(), state)
-    for days in (Days(last=_END_OF_JANUARY), Days.after(_END_OF_JANUARY)):
+    for days in (Days(last=END_OF_JANUARY), Days.after(END_OF_JANUARY)):
         jobs.upsert_customers(days.select(inputs.customer_changes()), state)
     return customers.current_dimension(jobs.current_customers(state), LATER_RUN.date)
 

@@ -15,6 +15,7 @@ RUN = Run(dt.date(2024, 1, 15), dt.datetime(2024, 1, 15, 3))
 LATER_RUN = Run(dt.date(2024, 2, 29), dt.datetime(2024, 2, 29, 3))
 THROUGH_RUN = Days(last=RUN.date)
 AFTER_RUN = Days.after(RUN.date)
+END_OF_JANUARY = dt.date(2024, 1, 31)
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.files import scratch_folder
 from starloom.functions.columns import sum_or_zero
+from starloom.jobs import extract_log
 from starloom.jobs import lake as jobs
+from starloom.jobs.catch_up import catch_up
 from starloom.operators.summaries import stack, union_all
 from starloom.plans import star
 from starloom.queries import shared_sql as sql
-from starloom.queries.inputs import AFTER_RUN, LATER_RUN, RUN, THROUGH_RUN, Inputs
+from starloom.queries.inputs import AFTER_RUN, END_OF_JANUARY, LATER_RUN, RUN, THROUGH_RUN, Inputs
 from starloom.run import ALL_DAYS, Days, Run
 from starloom.session import concurrently
 from starloom.sinks.lake import Lake, publish
 from starloom.sinks.warehouse import Mode, ParquetWarehouse, TableExistsError
+from starloom.sources.parquet import empty_table
 
 
 def _published(rows: DataFrame, table: schemas.Table) -> DataFrame:
@@ -75,42 +78,6 @@ def agg_article_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 AGG_ARTICLE_PERFORMANCE_SQL = f"SELECT *, {sql.AUDIT} FROM {sql.article_performance()}"
 
 
-def daily_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one day from the sources to the warehouse, twice, and give each table's row count and a control total."""
-    inputs = Inputs(spark, data_dir)
-    root = scratch_folder(spark, "daily")
-    lake, warehouse = Lake(f"{root}/lake"), ParquetWarehouse(spark, f"{root}/warehouse")
-    for _ in range(2):
-        jobs.run_daily(
-            spark, RUN, lake, warehouse, inputs.source_customers(), inputs.article_responses(), inputs.orders()
-        )
-    control_columns = {
-        "fact_orders": "quantity",
-        "dim_customers": "days_since_registration",
-        "agg_daily_revenue": "unique_customers",
-        "agg_article_performance": "views_7d_rolling",
-    }
-    totals = {
-        table: warehouse.read(table).agg(F.count("*").alias("row_count"), sum_or_zero(name).alias("control_total"))
-        for table, name in control_columns.items()
-    }
-    return stack(totals, "table_name")
-
-
-_RUN_ORDERS = "(FROM raw_orders WHERE batch_date = DATE '2024-01-15')"
-_RUN_ARTICLES = sql.valid_articles(f"(FROM {sql.ARTICLE_RECORDS} WHERE request_date = DATE '2024-01-15')")
-DAILY_LAKE_JOB_SQL = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, count(*) AS row_count, coalesce(sum({name}), 0)::BIGINT AS control_total
-        FROM {rows}"""
-    for table, name, rows in (
-        ("fact_orders", "quantity", sql.fact(_RUN_ORDERS)),
-        ("dim_customers", "days_since_registration", sql.dimension()),
-        ("agg_daily_revenue", "unique_customers", sql.daily_revenue(_RUN_ORDERS)),
-        ("agg_article_performance", "views_7d_rolling", sql.article_performance(_RUN_ARTICLES)),
-    )
-)
-
-
 def extract_and_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every day's three extracts, stage one day again, and count the rows and ids of each staged extract."""
     inputs = Inputs(spark, data_dir)
@@ -136,6 +103,34 @@ EXTRACT_AND_STAGE_JOB_SQL = f"""
     GROUP BY ALL"""
 
 
+def daily_extract_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every day, then the latest again, and give the log of staged rows and of the article answers' outcomes."""
+    inputs = Inputs(spark, data_dir)
+    lake = Lake(scratch_folder(spark, "staging"))
+    sources = inputs.orders(), inputs.customer_changes(), inputs.article_responses()
+    jobs.extract_and_stage(lake, ALL_DAYS, *sources)
+    if latest := extract_log.read(spark, lake).agg(F.max("run_date")).first()[0]:
+        jobs.extract_and_stage(lake, Days.only(latest), *sources)
+    return extract_log.read(spark, lake)
+
+
+DAILY_EXTRACT_LOG_SQL = f"""
+    SELECT run_date, count(*) FILTER (event = 'order') AS order_rows,
+           count(*) FILTER (event = 'customer') AS customer_rows, count(*) FILTER (event = 'article') AS article_rows,
+           count(*) FILTER (event IN ('failed', 'unreadable', 'empty', 'used')) AS answers,
+           count(*) FILTER (event = 'failed') AS failed_answers,
+           count(*) FILTER (event = 'unreadable') AS unreadable_answers,
+           count(*) FILTER (event = 'empty') AS empty_answers, count(*) FILTER (event = 'used') AS used_answers
+    FROM (SELECT batch_date AS run_date, 'order' AS event FROM raw_orders
+          UNION ALL SELECT batch_date, CASE WHEN active AND updated_at >= batch_date THEN 'customer' END
+                    FROM customer_changes
+          UNION ALL SELECT request_date, 'article' FROM {sql.ARTICLE_RECORDS}
+          UNION ALL SELECT request_date, CASE WHEN status_code IS NULL OR status_code >= 400 THEN 'failed'
+                        WHEN records IS NULL THEN 'unreadable' WHEN len(records) = 0 THEN 'empty' ELSE 'used' END
+                    FROM {sql.ARTICLE_ANSWERS})
+    GROUP BY ALL"""
+
+
 def _stage_and_transform(inputs: Inputs, lake: Lake, run: Run, deliveries: Days) -> DataFrame:
     """Treat the deliveries of many days as the input of one run."""
     staged = lake.staging.day_folder(run.date)
@@ -245,3 +240,27 @@ def lake_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAKE_BACKFILL_JOB_SQL = f"""
     SELECT batch_date::VARCHAR AS etl_run_date, * EXCLUDE (batch_date) FROM {sql.daily_revenue(within="batch_date,")}"""
+
+
+def lake_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the daily runs in three calls, each order meeting its customer as known on the day of its delivery."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
+    for last in (END_OF_JANUARY, None, None):
+        catch_up(last, warehouse, inputs.orders(), inputs.source_customers(), inputs.customer_changes())
+    fact = warehouse.read("fact_orders") if warehouse.exists("fact_orders") else empty_table(spark, schemas.FACT_ORDERS)
+    return fact.drop("etl_loaded_at")
+
+
+_KNOWN_VERSIONS = f"""(
+    SELECT versions.*, run_date
+    FROM (SELECT DISTINCT customer_id, batch_date AS run_date FROM raw_orders)
+    JOIN {sql.CUSTOMER_VERSIONS} AS versions ON id = customer_id AND coalesce(batch_date <= run_date, true)
+    QUALIFY row_number() OVER (PARTITION BY id, run_date ORDER BY {sql.newest_first(sql.CHANGE_PRECEDENCE)}) = 1)"""
+LAKE_CATCH_UP_JOB_SQL = f"""
+    SELECT customer_id, order_id, product_id, amount, quantity, order_date, status, {sql.CHANNEL} AS channel,
+           {sql.LAKE_BAND} AS amount_category, {sql.CALENDAR}, segment AS customer_segment, name AS customer_name,
+           orders.batch_date::VARCHAR AS etl_run_date
+    FROM (SELECT DISTINCT * FROM raw_orders WHERE {sql.IS_VALID_ORDER}) AS orders
+    LEFT JOIN (FROM {_KNOWN_VERSIONS} WHERE active AND email IS NOT NULL)
+        ON id = customer_id AND run_date = orders.batch_date"""

@@ -3,7 +3,7 @@
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
@@ -55,13 +55,13 @@ class Days:
     def __contains__(self, day: dt.date) -> bool:
         return (self.first or day) <= day <= (self.last or day)
 
+    def contain(self, date: Column) -> Column:
+        from_first, to_last = (date >= self.first) if self.first else True, (date <= self.last) if self.last else True
+        return F.lit(from_first) & F.lit(to_last)
+
     def select(self, rows: DataFrame, date_column: str = "batch_date") -> DataFrame:
         """The rows whose date lies in the span."""
-        if self.first:
-            rows = rows.where(F.col(date_column) >= self.first)
-        if self.last:
-            rows = rows.where(F.col(date_column) <= self.last)
-        return rows
+        return rows.where(self.contain(F.col(date_column)))
 
 
 ALL_DAYS = Days()

@@ -1,6 +1,7 @@
 """The daily load and the CSV load, with their reruns and failures."""
 
 import logging
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,8 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.jobs import compaction, extract_log
 from starloom.jobs import lake as jobs
-from starloom.jobs.csv_load import run_csv_load
+from starloom.jobs.catch_up import catch_up
+from starloom.jobs.csv_load import ServiceUnavailableError, load_typed_csv, run_csv_load
 from starloom.run import Days, Run
 from starloom.sinks.lake import Lake, publish
 from starloom.sinks.warehouse import ParquetWarehouse
@@ -136,3 +139,77 @@ def test_the_csv_load_appends_only_new_orders_and_never_empties_a_table(spark, w
     assert_same_rows(warehouse.read("fact_orders").select("order_id", "name"), expected)
     assert_same_rows(warehouse.read("dim_customers").select("name"), [("Renamed",)])
     assert_same_rows(warehouse.read("agg_daily_revenue").select("total_revenue"), [(15.0,), (60.0,)])
+
+
+def test_a_daily_run_logs_its_extracts_and_the_answers_it_discards(spark, customers, folder):
+    lake = Lake(folder)
+    answers = enumerate([(200, "[{}, {}]"), (200, "[]"), (200, "<html>"), (503, "[{}]"), (None, None)])
+    rows = ({"response_id": n, "request_date": FIRST.date, "status_code": s, "body": b} for n, (s, b) in answers)
+    orders, responses = table(spark, schemas.RAW_ORDERS, ORDERS), table(spark, schemas.ARTICLE_RESPONSES, rows)
+    first = (FIRST.date, 5, 2, 2, 5, 2, 1, 1, 1)
+    assert tuple(jobs.stage_run(lake, FIRST.date, orders, customers, responses).values()) == first
+    discarded = lake.staging.read_days(spark, extract_log.DISCARDED_ANSWERS).drop("run_date")
+    assert_same_rows(discarded, [(2, "unreadable"), (3, "http_error"), (4, "timeout")])
+
+    for delivered in (orders, orders.where("order_id = 'd'")):
+        jobs.stage_run(lake, SECOND.date, delivered, customers, responses)
+    assert_same_rows(extract_log.read(spark, lake), [first, (SECOND.date, 1, 2, *[0] * 6)])
+
+
+def test_extra_csv_columns_arrive_with_the_types_of_their_cells(spark, warehouse, customers, tmp_path):
+    path = tmp_path / "orders.csv"
+    for line in ("001,C1,5,0.25,3,x", "002,C1,6,1,4,7"):
+        path.write_text(f"order_id,customer_id,amount,Discount,floor,note\n{line}\n")
+        run_csv_load(spark, str(path), customers, warehouse)
+    stored = warehouse.read("fact_orders").select("order_id", "discount", "floor", "note").distinct()
+    assert_same_rows(stored, [("001", 0.25, 3, "x"), ("002", 1.0, 4, "7")])
+
+    assert load_typed_csv(spark, str(path), warehouse, "plain") == 1
+    assert_same_rows(warehouse.read("plain"), [(2, "C1", 6, 1, 4, 7)])
+
+
+def test_an_unreachable_product_service_can_stop_the_csv_load(spark, customers, tmp_path):
+    (tmp_path / "orders.csv").write_text("order_id,amount\nE1,5\n")
+    refusals = ({"request_id": 1, "attempt": n, "url": "https://shop.example/1", "status_code": 503} for n in (1, 2, 3))
+    answers, warehouse = table(spark, schemas.PRODUCT_RESPONSES, refusals), ParquetWarehouse(spark, f"{tmp_path}/mart")
+    with pytest.raises(ServiceUnavailableError, match="https://shop.example/1 failed after 3 attempts"):
+        run_csv_load(spark, str(tmp_path / "orders.csv"), customers, warehouse, answers, require_products=True)
+    assert not (tmp_path / "mart").exists()
+
+
+def test_each_run_that_is_caught_up_meets_only_the_changes_delivered_by_then(spark, warehouse):
+    dates = [day(f"2024-01-{number}") for number in (15, 17, 18, 19)]
+    orders = table(spark, schemas.RAW_ORDERS, [order(batch_date=date) for date in dates * 2])
+    source = table(spark, schemas.SOURCE_CUSTOMERS, [customer()])
+    changes = [
+        customer(segment="between runs", updated_at=at("2024-01-16"), batch_date=day("2024-01-16")),
+        customer(segment="stale", updated_at=at("2024-01-01"), batch_date=dates[2]),
+        customer(active=False, updated_at=at("2024-01-16 01:00"), batch_date=dates[3]),
+    ]
+    sources = orders, source, table(spark, schemas.CUSTOMER_CHANGES, changes)
+    assert catch_up(dates[1], warehouse, *sources) == dates[:2]
+    assert_same_rows(warehouse.read("dim_customers").select("segment"), [("between runs",)])
+    assert [catch_up(None, warehouse, *sources) for _ in range(2)] == [dates[2:], []]
+    expected = zip(map(str, dates), ["plus", "between runs", "between runs", None])
+    assert_same_rows(warehouse.read("fact_orders").select("etl_run_date", "customer_segment"), expected)
+    assert warehouse.read("dim_customers").isEmpty()
+
+
+def test_compaction_merges_and_splits_only_where_needed_and_keeps_every_row(spark, folder, monkeypatch):
+    layout = schemas.Table("t", {"value": schemas.LONG, "month": schemas.INT}, partition_by=("month",))
+    crumbs, tidy, large = spark.range(0, 6, 1, 6), spark.range(0, 3, 1, 1), spark.range(0, 40_000, 1, 1)
+    for rows, value, month in ((crumbs, "0L", "CAST(NULL AS INT)"), (tidy, "id", "1"), (large, "xxhash64(id)", "2")):
+        rows.selectExpr(f"{value} AS value", f"{month} AS month").write.parquet(folder, "append", "month")
+    stored, before = spark.read.parquet(folder).collect(), set(Path(folder).rglob("*.parquet"))
+
+    replace = compaction.replace_partitions
+    with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError)):
+        lost = F.when(F.col("month") == 2, F.raise_error("lost")).otherwise(F.col("value"))
+        patch.setattr(compaction, "replace_partitions", lambda rows, *to: replace(rows.withColumn("value", lost), *to))
+        compaction.compact(spark, folder, 100_000, layout)
+    assert set(Path(folder).glob("month=*/*.parquet")) == before
+
+    assert [compaction.compact(spark, folder, 100_000, layout) for _ in range(2)] == [2, 0]
+    assert_same_rows(compaction.partition_files(spark, folder, layout).drop("bytes"), [(None, 1), (1, 1), (2, 4)])
+    assert [path.parent.name for path in before if path.exists()] == ["month=1"]
+    assert_same_rows(spark.read.parquet(folder), stored)
