@@ -15,9 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_BYTES = 2 << 20
 
 Batches = Iterable[pa.RecordBatch]
+Task = Callable[[Batches], Iterable[Sequence]]
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]], schema: str | T.StructType) -> DataFrame:
+def map_batches(rows: DataFrame, task: Task, schema: str | T.StructType) -> DataFrame:
     """Like mapInArrow, for a task that yields plain lists of columns."""
     layout = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_layout = to_arrow_schema(layout)
@@ -27,7 +28,7 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]],
             yield pa.record_batch(list(map(_as_array, columns, arrow_layout.types)), schema=arrow_layout)
         pa.default_memory_pool().release_unused()
 
-    run.__name__ = getattr(task, "func", task).__name__
+    run.__name__ = task.__name__
     return rows.mapInArrow(run, layout)
 
 

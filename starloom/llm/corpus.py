@@ -47,7 +47,8 @@ def pick_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One document for each row of a table with a unique row_key, together with that table's other columns."""
     key, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
     # Spark drops the later copies in each task before the shuffle, and the join needs no second one.
-    numbered = docs.withColumn(key, row_key()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    numbered = docs.withColumn(key, row_key()).withColumn(copy, number)
     return numbered.where(F.col(copy) == 1).join(chosen.withColumnRenamed("row_key", key), key).drop(key, copy)
 
 

@@ -31,6 +31,7 @@ UNIT_WORDS = """
 MAX_BROADCAST_BYTES = 64 << 20
 
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|(?<=\p{N})[%\p{Sc}]"
+_MEASURES = ("matched_tokens", "coverage", "changed_slots")
 _BLOCK_TOKENS = 256
 _CELL_BYTES = 64
 
@@ -59,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     empty texts among them, have a null item_id and zeros. Null and empty items match nothing.
     """
     leak = F.col("leak")
-    measures = (F.coalesce(leak[name], F.lit(0)).alias(name) for name in ("matched_tokens", "coverage", "changed_slots"))
+    measures = (F.coalesce(leak[name], F.lit(0)).alias(name) for name in _MEASURES)
     found = with_finding(texts(docs), _leaks(docs, benchmark, overlap), "leak")
     return found.select("doc_id", leak.isNotNull().alias("contaminated"), "leak.item_id", *measures)
 
@@ -120,7 +121,8 @@ def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
     """Every window of every document. A window's row carries only its own block of the text."""
 
     def block(first: Column) -> Column:
-        parts = (F.slice(name, first + 1, _BLOCK_TOKENS + max(sizes) - 1).alias(name) for name in ("tokens", "template"))
+        reach = _BLOCK_TOKENS + max(sizes) - 1
+        parts = (F.slice(name, first + 1, reach).alias(name) for name in ("tokens", "template"))
         return F.struct(first.alias("first"), *parts)
 
     # Naming both arrays twice keeps the optimizer from moving their computation into the loop over blocks.
@@ -176,7 +178,7 @@ def _best_items(alignments: DataFrame, overlap: Overlap) -> DataFrame:
 
     cells, matched = F.col("aligned"), F.col("matched_tokens")
     changed = F.filter(cells, lambda cell: cell["tokens"] != cell["filler"])
-    match = F.struct("item_id", "matched_tokens", "coverage", "changed_slots")
+    match = F.struct("item_id", *_MEASURES)
     return (
         alignments.where(_is_consistent(cells, overlap))
         .groupBy("text_key", "item_id", "form", "length")

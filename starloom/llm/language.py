@@ -66,8 +66,8 @@ class LanguageModel:
         """The rival with the most wins, and among those with the best narrowest margin, which gives the confidence."""
         if rivals == 1:
             return 0, 1.0
-        margins = [[] for _ in range(rivals)]
-        for (first, second), margin in zip(combinations(range(rivals), 2), (self.machines[contest] @ features).tolist()):
+        margins, decisions = [[] for _ in range(rivals)], self.machines[contest] @ features
+        for (first, second), margin in zip(combinations(range(rivals), 2), decisions.tolist()):
             margins[first].append(margin)
             margins[second].append(-margin)
         standings = [(sum(margin > 0 for margin in own), min(own)) for own in margins]
@@ -128,7 +128,8 @@ def train_languages(
     available = F.create_map(*(F.lit(part) for item in rows.items() for part in item))[F.col("lang")]
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), available) < examples_per_language)
     sizes = {language: min(count, examples_per_language) for language, count in rows.items()}
-    return LanguageModel(groups, _fit_machines(drawn.select("lang", _letters()).distinct(), _roles(groups, sizes), cost))
+    examples = drawn.select("lang", _letters()).distinct()
+    return LanguageModel(groups, _fit_machines(examples, _roles(groups, sizes), cost))
 
 
 def _roles(families: list[list[str]], examples: Mapping[str, int]) -> list[dict]:

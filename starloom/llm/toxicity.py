@@ -137,7 +137,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         return [list(map(_min_hash, folded)), list(map(" ".join, folded))]
 
     labelled = map_texts(texts(docs).join(F.broadcast(drawn), "doc_id"), fold_examples, "family long, text string")
-    return labelled.where(F.col("text") != "").groupBy("toxic", "family").agg(F.min("text").alias("text")).drop("family")
+    families = labelled.where(F.col("text") != "").groupBy("toxic", "family")
+    return families.agg(F.min("text").alias("text")).drop("family")
 
 
 def _min_hash(words: list[str]) -> int:
