@@ -3,7 +3,7 @@
 A folder holds three tables. Parquet is only their container, which brings atomic task commits on any file system.
 
 - code: token_id and bits, the length of its code. The code is canonical, so this defines it.
-- segments: the bit streams, one file per shard, in ascending doc_id order. A row holds consecutive documents: their
+- segments: the bit streams, one folder per shard, in ascending doc_id order. A row holds consecutive documents: their
   doc_ids and lengths, the stream, and the bit offset of every block of ids, from which that block decodes alone.
 - shards: for each shard, the number of ids in all shards before it. It is written last.
 """
@@ -12,23 +12,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Batches, as_binaries, map_batches, offsets, share, slices
+from starloom.llm.batches import (
+    Batches,
+    as_binaries,
+    as_lists,
+    expand,
+    flat_bytes,
+    map_batches,
+    offsets,
+    run_starts,
+    share,
+    slices,
+)
 from starloom.llm.corpus import texts
 from starloom.llm.huffman import HuffmanCode, code_lengths
 from starloom.llm.token_ids import Encoder
+from starloom.llm.workspace import Workspace
 
 _CODE = "token_id long, bits long"
-_SEGMENTS = (
-    "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
-    "block_tokens int, checkpoints array<long>, stream binary"
-)
+_SEGMENT = "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>"
+_SEGMENTS = f"{_SEGMENT}, block_tokens int, checkpoints array<long>, stream binary"
 _SHARDS = "shard int, shard_start long"
-# Spark reads a whole row group of streams at once.
-_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+# Spark reads thousands of rows at once, so a segment is kept to the documents in this many bytes of text.
+_SEGMENT_BYTES = 16 << 10
 
 
 def write_tokens(
@@ -39,45 +49,68 @@ def write_tokens(
     A null or empty text is stored as the end id alone. Rows without id come first, and rows that share an id are
     all stored, in the order of their texts' hashes. The decoding table has 2 ** max_bits entries at most.
     """
-    spark, docs = docs.sparkSession, texts(docs)
-    encoder = share(spark, Encoder(tokenizer_path, end_id))
-    ids, counts = _count_ids(docs, encoder)
-    lengths = code_lengths(counts, max_bits)
-    spark.createDataFrame(pa.table({"token_id": ids, "bits": lengths}), _CODE).coalesce(1).write.parquet(f"{folder}/code")
-    code = share(spark, HuffmanCode(ids, lengths))
+    spark, encoder = docs.sparkSession, Encoder(tokenizer_path, end_id)
+    id_type = np.min_scalar_type(encoder.id_limit - 1)
+    with Workspace(spark, "tokens") as workspace:
+        plain = workspace.store(_plain_segments(texts(docs), encoder, id_type))
+        ids, counts = _count_ids(plain, encoder.id_limit, id_type)
+        lengths = code_lengths(counts, max_bits)
+        code_table = spark.createDataFrame(pa.table({"token_id": ids, "bits": lengths}), _CODE)
+        code_table.coalesce(1).write.parquet(f"{folder}/code")
+        coded = _coded_segments(plain, HuffmanCode(ids, lengths), id_type, block_tokens)
+        coded.sortWithinPartitions("shard", "offset").write.partitionBy("shard").parquet(f"{folder}/segments")
 
-    def encode_segments(batches: Batches) -> Iterator[list]:
+    sizes = _segments(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
+    before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
+    sizes.select("shard", before.alias("shard_start")).write.parquet(f"{folder}/shards")
+
+
+def _plain_segments(docs: DataFrame, encoder: Encoder, id_type: np.dtype) -> DataFrame:
+    """Sort the documents into shards and tokenize them. offset counts the shard's ids before a segment."""
+    shared = share(docs.sparkSession, encoder)
+
+    def tokenize_shard(batches: Batches) -> Iterator[list]:
         shard, offset = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            tokens, bounds = encoder.value.encode(batch["text"])
-            stream, checkpoints = code.value.encode(tokens, block_tokens)
-            documents = batch["doc_id"].to_pylist(), np.diff(bounds)
-            yield [[value] for value in (shard, offset, len(tokens), *documents, block_tokens, checkpoints, stream)]
-            offset += len(tokens)
+            ids, bounds = shared.value.encode(batch["text"])
+            sizes = flat_bytes(batch["text"])[1][:-1] + np.arange(batch.num_rows)
+            cuts = np.append(run_starts(sizes // _SEGMENT_BYTES), batch.num_rows)
+            place = [np.full(len(cuts) - 1, shard), offset + bounds[cuts[:-1]], np.diff(bounds[cuts])]
+            documents = [as_lists(batch["doc_id"], cuts), as_lists(np.diff(bounds), cuts)]
+            yield [*place, *documents, as_binaries(ids.astype(id_type), bounds[cuts])]
+            offset += len(ids)
 
     order = [F.col("doc_id"), F.xxhash64("text")]
-    segments = map_batches(docs.repartitionByRange(*order).sortWithinPartitions(*order), encode_segments, _SEGMENTS)
-    segments.write.options(**_ROW_GROUPS).parquet(f"{folder}/segments", compression="none")
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_batches(ordered, tokenize_shard, f"{_SEGMENT}, ids binary")
 
-    sizes = _segments(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
-    before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    sizes.select("shard", before.alias("shard_start")).write.parquet(f"{folder}/shards")
 
-
-def _count_ids(docs: DataFrame, encoder: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+def _count_ids(plain: DataFrame, id_limit: int, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur and their counts: one row per vocabulary entry at most, from each task and in all."""
 
     def count_ids(batches: Batches) -> Iterator[list]:
-        counts = np.zeros(encoder.value.id_limit, np.int64)
-        for batch in slices(batches):
-            counts += np.bincount(encoder.value.encode(batch["text"])[0], minlength=len(counts))
+        counts = np.zeros(id_limit, np.int64)
+        for batch in slices(batches, "ids"):
+            counts += np.bincount(flat_bytes(batch["ids"])[0].view(id_type), minlength=id_limit)
         yield [np.flatnonzero(counts), counts[counts > 0]]
 
-    totals = map_batches(docs.select("text"), count_ids, "token_id long, n long").groupBy("token_id").sum("n")
+    totals = map_batches(plain.select("ids"), count_ids, "token_id long, n long").groupBy("token_id").sum("n")
     ids, counts = totals.toArrow().sort_by("token_id").columns
     return ids.to_numpy(), counts.to_numpy()
 
 
+def _coded_segments(plain: DataFrame, code: HuffmanCode, id_type: np.dtype, block_tokens: int) -> DataFrame:
+    shared = share(plain.sparkSession, code)
+
+    def encode_segments(batches: Batches) -> Iterator[list]:
+        for batch in slices(batches, "ids"):
+            segments = (np.frombuffer(ids.as_py(), id_type) for ids in batch["ids"])
+            streams, checkpoints = zip(*(shared.value.encode(ids, block_tokens) for ids in segments))
+            yield [*batch.drop_columns("ids").columns, [block_tokens] * len(streams), checkpoints, streams]
+
+    return map_batches(plain, encode_segments, _SEGMENTS)
+
+
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
 
@@ -88,14 +121,24 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     code = share(spark, HuffmanCode(stored["token_id"].to_numpy(), stored["bits"].to_numpy()))
 
     def decode_segments(batches: Batches) -> Iterator[list]:
-        for batch in slices(batches, "stream"):
-            for segment in batch.to_pylist():
-                blocks = code.value.decode(segment["stream"], segment["checkpoints"], segment["block_tokens"])
-                bounds = offsets(segment["lengths"])
-                starts = segment["shard_start"] + segment["offset"] + bounds[:-1]
-                yield [segment["doc_ids"], starts, segment["lengths"], as_binaries(blocks.ravel(), bounds)]
-
-    # One row per file of segments, which is less than the listing that Spark holds anyway.
+        for batch in slices(batches, "stream", 1 << 19):
+            yield _decode(batch, code.value)
+
+    # One row per folder of segments, which is less than the listing that Spark holds anyway.
     shards = F.broadcast(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"))
-    placed = _segments(spark, folder).join(shards, "shard")
+    placed = _segments(spark, folder).join(shards, "shard").withColumn("start", F.col("shard_start") + F.col("offset"))
     return map_batches(placed, decode_segments, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def _decode(segments: pa.RecordBatch, code: HuffmanCode) -> list:
+    """The documents of several segments, whose blocks are all decoded side by side."""
+    (streams, stream_bounds), block_tokens = flat_bytes(segments["stream"]), segments["block_tokens"][0].as_py()
+    sizes, lengths = segments["n_tokens"].to_numpy(), segments["lengths"].flatten()
+    segment, block = expand(segments["checkpoints"].value_lengths().to_numpy())
+    checkpoints = 8 * stream_bounds[segment] + segments["checkpoints"].flatten()
+    blocks = code.decode(streams.tobytes(), checkpoints, block_tokens)
+    ids = blocks[np.arange(block_tokens) < (sizes[segment] - block * block_tokens)[:, None]]
+
+    bounds, shifts = offsets(lengths), segments["start"].to_numpy() - offsets(sizes)[:-1]
+    starts = bounds[:-1] + np.repeat(shifts, segments["lengths"].value_lengths())
+    return [segments["doc_ids"].flatten(), starts, lengths, as_binaries(ids, bounds)]

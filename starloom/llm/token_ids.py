@@ -1,19 +1,18 @@
 """Turning texts into token ids with a vocabulary file of the tokenizers library."""
 
 import os
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from starloom.llm.batches import flat_bytes, split_words
+from starloom.llm.batches import as_binaries, flat_bytes, offsets, split_words
+from starloom.llm.memo import WordMemo
 
 ID_TYPE = np.dtype("<u4")
-# A worker forgets the words it has encoded when they take more memory than this.
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 150
-_ENCODED_AT_ONCE = 4096
+_REMEMBERED_IDS = 10
+_WORDS_AT_ONCE = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,37 +33,29 @@ class Encoder:
         self._end_id = end_id
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
         probe = " It's  a\tb.\n\n1 2\x0b-\x0c-\rend "
-        self._by_word = self._library_ids([probe]) == [b"".join(self._library_ids(probe.split()))]
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
+        self._memo = WordMemo(_REMEMBERED_IDS * ID_TYPE.itemsize)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offsets among them."""
         if self._by_word:
             words, word_bounds = split_words(texts)
-            data, bounds = flat_bytes(self._word_ids(words.dictionary).take(words.indices))
+            data, bounds = flat_bytes(self._memo.look_up(words.dictionary, self._encode_each).take(words.indices))
             bounds = bounds[word_bounds]
         else:
-            data, bounds = flat_bytes(pa.array(self._library_ids(texts.to_pylist()), pa.large_binary()))
+            data, bounds = flat_bytes(self._encode_each(texts))
         bounds = bounds // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _word_ids(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._library_ids([words[place] for place in new])):
-            found[place] = self._known[words[place]] = ids
-            self._known_bytes += _ENTRY_BYTES + len(words[place]) + len(ids)
-        return pa.array(found, pa.large_binary())
-
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(texts), _ENCODED_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _ENCODED_AT_ONCE], add_special_tokens=False
-            )
-        ]
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_each(self, parts: pa.Array) -> pa.Array:
+        """The ids of each string by itself. The library takes many at once as the words of one text."""
+        strings, ids, counts = parts.to_numpy(zero_copy_only=False).tolist(), [], []
+        for start in range(0, len(strings), _WORDS_AT_ONCE):
+            group = strings[start : start + _WORDS_AT_ONCE]
+            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            ids.append(encoding.ids)
+            counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)).tolist()
+        return as_binaries(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets(counts))
