@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,14 @@ def column(name: str) -> Column:
     return F.expr("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A lower-case name for a working column, lengthened until none of the tables has it."""
+    taken = {other.lower() for rows in tables for other in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _combine(conditions: list[Column], connective: Callable[[Column, Column], Column]) -> Column:
     """A balanced tree, because Spark runs out of stack on a chain of a thousand conditions."""
     if len(conditions) == 1:

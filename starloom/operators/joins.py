@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.columns import all_of, all_present, column
+from starloom.functions.columns import all_of, all_present, column, unused_name
 from starloom.session import task_count
 
 log = logging.getLogger(__name__)
@@ -119,18 +119,19 @@ def salted_join(
         hot = find_hot_keys(left, right, on)
 
     output = [*left.columns, *(name for name in right.columns if name not in on)]
+    left_salt, right_salt = (unused_name(f"_{side}_salt", left, right) for side in ("left", "right"))
     salts = []
     if hot.left:
         spread = _spread(on, hot.left)
-        left, right = _deal_out(left, "_left_salt", spread), _copy_out(right, "_left_salt", spread)
-        salts.append("_left_salt")
+        left, right = _deal_out(left, left_salt, spread), _copy_out(right, left_salt, spread)
+        salts.append(left_salt)
     if hot.right:
         spread = _spread(on, hot.right)
         copies = spread if null_safe else F.when(all_present(on), spread).otherwise(1)
-        left, right = _copy_out(left, "_right_salt", copies), _deal_out(right, "_right_salt", spread)
-        salts.append("_right_salt")
+        left, right = _copy_out(left, right_salt, copies), _deal_out(right, right_salt, spread)
+        salts.append(right_salt)
 
-    partner = {name: f"_partner_{place}" for place, name in enumerate([*on, *salts])}
+    partner = {name: unused_name(f"_partner_{place}", left, right) for place, name in enumerate([*on, *salts])}
     right = right.withColumnsRenamed(partner)
     same_key = all_of(
         column(name).eqNullSafe(F.col(other)) if null_safe and name in on else column(name) == F.col(other)
@@ -139,7 +140,7 @@ def salted_join(
     joined = left.join(right, same_key if condition is None else same_key & condition, how)
     if hot.right and how == "left":
         # A copy that met no partner is not an unmatched row: its partners were dealt to the other copies.
-        joined = joined.where(F.col(partner["_right_salt"]).isNotNull() | (copies == 1))
+        joined = joined.where(F.col(partner[right_salt]).isNotNull() | (copies == 1))
     return joined.select(*map(column, output))
 
 
@@ -184,6 +185,6 @@ def enrich(
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An unsalted join on columns of the same name, in which null is a value like any other."""
-    partner = {name: f"_partner_{place}" for place, name in enumerate(on)}
+    partner = {name: unused_name(f"_partner_{place}", left, right) for place, name in enumerate(on)}
     condition = all_of(column(name).eqNullSafe(F.col(other)) for name, other in partner.items())
     return left.join(right.withColumnsRenamed(partner), condition, how).drop(*partner.values())
