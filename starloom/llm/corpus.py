@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import unused_name
 from starloom.operators.joins import look_up
 
 
@@ -29,23 +30,15 @@ def _digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A column name that the rows don't have yet."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add a column from a table (text_key, value) that has at most one row per text. Other texts get null."""
-    key = unused_name(docs, "text_key")
+    key = unused_name("text_key", docs)
     return look_up(docs.withColumn(key, text_key()), findings.toDF(key, name), [key]).drop(key)
 
 
 def pick_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One document for each row of a table with a unique row_key, together with that table's other columns."""
-    key, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
+    key, copy = unused_name("row_key", docs), unused_name("copy", docs)
     # Spark drops the later copies in each task before the shuffle, and the join needs no second one.
     number = F.row_number().over(Window.partitionBy(key).orderBy(key))
     numbered = docs.withColumn(key, row_key()).withColumn(copy, number)

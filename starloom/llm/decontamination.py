@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import text_key, texts, unused_name, whole_text, with_finding
+from starloom.functions.columns import unused_name
+from starloom.llm.corpus import text_key, texts, whole_text, with_finding
 from starloom.llm.workspace import Workspace
 from starloom.operators.joins import salted_join
 
@@ -67,7 +68,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Keep the rows that hold no benchmark item, null and empty texts among them."""
-    name = unused_name(docs, "leak")
+    name = unused_name("leak", docs)
     return with_finding(docs, _leaks(docs, benchmark, overlap), name).where(F.isnull(name)).drop(name)
 
 

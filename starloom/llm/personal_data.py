@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import first_match
-from starloom.llm.corpus import text_key, texts, unused_name, whole_text, with_finding
+from starloom.functions.columns import first_match, unused_name
+from starloom.llm.corpus import text_key, texts, whole_text, with_finding
 from starloom.llm.workspace import Workspace
 from starloom.operators.joins import look_up
 
@@ -54,7 +54,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), seeds
     by kind and start. Those found by their context follow, with "likely_" before the kind. Of two kinds with equal
     confidence, the later in the alphabet wins. seeds can add known identifiers as rows (value, kind).
     """
-    order = F.coalesce(F.nullif(F.array_position(F.lit(list(STANDARD_FORMS)), F.col("kind")), F.lit(0)), F.lit(99))
+    place = F.array_position(F.lit(list(STANDARD_FORMS)), F.col("kind"))
+    order = F.when(place > 0, place).otherwise(len(STANDARD_FORMS) + 1)
     in_order = F.array_sort(F.collect_list(F.struct(order.alias("order"), "kind", "start", "end", "confidence")))
     listed = F.transform(in_order, lambda span: span.dropFields("order"))
     found = with_finding(texts(docs), _spans(docs, settings, seeds).groupBy("text_key").agg(listed), "spans")
@@ -75,7 +76,7 @@ def redact(docs: DataFrame, settings: Bootstrap = Bootstrap(), seeds: DataFrame
         .groupBy("text_key")
         .agg(F.struct(F.array_sort(F.collect_list(edit)).alias("marks"), F.max("end").alias("end")))
     )
-    name = unused_name(docs, "edits")
+    name = unused_name("edits", docs)
 
     def rewrite(chars: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import unused_name
 from starloom.llm.batches import Batches, expand, map_batches, map_texts, offsets, share, slices
-from starloom.llm.corpus import texts, unused_name, whole_text
+from starloom.llm.corpus import texts, whole_text
 from starloom.llm.folding import folded_words
 from starloom.llm.workspace import Workspace
 
@@ -90,7 +91,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Keep the rows that score under 0.5, null and empty texts among them. Nothing is shuffled."""
-    matcher, name = share(docs.sparkSession, _Matcher(lexicon)), unused_name(docs, "density")
+    matcher, name = share(docs.sparkSession, _Matcher(lexicon)), unused_name("density", docs)
 
     @F.arrow_udf("double")
     def density(batch: pa.Array) -> pa.Array:

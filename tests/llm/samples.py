@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import frame
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING_NAMES = "text_key row_key copy size score density spans start length offset leak edits fingerprint a.b".split()
+CLASHING_NAMES = "text_key row_key copy size density spans start length leak edits fingerprint _partner_0 a.b".split()
 AWKWARD_CHARACTERS = "aAbe'sltrv  \t\n\r\x0b\x1c\x85\xa0 ​12²٣.!<|>éÉéßİΣ世😀\U0001e4d0\x00"
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starloom.llm import packing
 from starloom.session import default_settings
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import library_ids
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tests.llm.test_tokens import library_ids
 from tests.plans import AT_SCALE
 
 

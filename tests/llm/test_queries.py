@@ -12,8 +12,8 @@ from starloom.llm import queries
 from starloom.llm.workspace import Workspace
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
+from tests.llm.brute_force import library_ids
 from tests.llm.samples import ODD_ROWS, documents, edited, prose
-from tests.llm.test_tokens import library_ids
 from tests.rows import frame
 
 COLUMNS = {

@@ -15,26 +15,23 @@ from starloom.llm.token_counts import count_tokens
 from starloom.llm.token_files import read_tokens, write_tokens
 from starloom.llm.token_ids import Encoder
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import library_ids
 from tests.llm.samples import AWKWARD_CHARACTERS, ODD_ROWS, documents, prose
 
 
 def awkward_texts(number: int) -> list[str]:
     chance = random.Random(number)
     parts = [*AWKWARD_CHARACTERS, "'re", "'ll", " the", "<|endoftext|>", "<|ENDOFTEXT|>", "-" * 30, "a" * 9, "ing"]
+    parts += [" The", " J", "\u030c", ",", "×", "<|Endoftext|>"]
     return ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(number)]
 
 
-def library_ids(path: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
-
-
 @pytest.mark.parametrize("vocabulary", ["word_tokenizer", "byte_tokenizer"])
 def test_ids_are_the_library_s_even_when_remembered_words_displace_each_other(request, monkeypatch, vocabulary):
     monkeypatch.setattr(memo, "_SLOTS", 101)
-    path, texts = request.getfixturevalue(vocabulary), awkward_texts(3000)
+    path, awkward = request.getfixturevalue(vocabulary), awkward_texts(3000)
     encoder = Encoder(path, end_id=1)
-    for _ in range(2):
+    for texts in (awkward, [*awkward, "the separator \x01 itself"]):
         ids, bounds = encoder.encode(pa.array(texts))
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [[*own, 1] for own in library_ids(path, texts)]
 
