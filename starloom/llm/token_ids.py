@@ -12,7 +12,10 @@ from starloom.llm.memo import WordMemo
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_IDS = 10
-_WORDS_AT_ONCE = 128
+_WORDS_AT_ONCE = 64
+# A control character, which is one token and hardly ever occurs.
+_SEPARATOR = " \x01 "
+_PROBE = " It's  a\tb.\n\nThe Quiz, café., 1.2\x0b-\x0c),\rEnd. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,7 +26,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the library gives without special tokens, followed by an end id.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and each distinct word is encoded once.
+    If the tokenizer drops white space, ignores case and parts letters from punctuation, a text's ids are those of
+    its words, and the library is asked only for the words that a worker doesn't remember.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -32,30 +36,54 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
-        probe = " It's  a\tb.\n\n1 2\x0b-\x0c-\rend "
-        self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
         self._memo = WordMemo(_REMEMBERED_IDS * ID_TYPE.itemsize)
+        self._separator = self._library_ids([_SEPARATOR])[0]
+        by_word = self._library_ids(_plain_words(pa.array([_PROBE]))[0].to_pylist())[0]
+        self._by_word = len(self._separator) == 1 and np.array_equal(by_word, self._library_ids([_PROBE])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offsets among them."""
+        # A task has one core, so the library's own threads would only get in the way of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self._by_word:
-            words, word_bounds = split_words(texts)
-            data, bounds = flat_bytes(self._memo.look_up(words.dictionary, self._encode_each).take(words.indices))
-            bounds = bounds[word_bounds]
+            words, word_bounds = _plain_words(texts)
+            data, bounds = flat_bytes(self._memo.look_up(words.dictionary, self._encode_words).take(words.indices))
+            ids, bounds = data.view(ID_TYPE), bounds[word_bounds] // ID_TYPE.itemsize
         else:
-            data, bounds = flat_bytes(self._encode_each(texts))
-        bounds = bounds // ID_TYPE.itemsize
-        return np.insert(data.view(ID_TYPE), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_each(self, parts: pa.Array) -> pa.Array:
-        """The ids of each string by itself. The library takes many at once as the words of one text."""
-        strings, ids, counts = parts.to_numpy(zero_copy_only=False).tolist(), [], []
-        for start in range(0, len(strings), _WORDS_AT_ONCE):
-            group = strings[start : start + _WORDS_AT_ONCE]
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)).tolist()
-        return as_binaries(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets(counts))
+            ids, bounds = self._library_ids(texts.to_pylist())
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets(list(map(len, ids)))
+
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        """The library is much faster on lines of words, so they go in one by one only if the separator is ambiguous."""
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        groups = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
+        ids, _ = self._library_ids([_SEPARATOR.join(group) + _SEPARATOR for group in groups])
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) != len(words):
+            return as_binaries(*self._library_ids(words))
+        return as_binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Like split_words, but "Word," becomes "word" and ",", which halves the number of distinct words.
+
+    Only letters of Latin-1 are touched, and only where no Unicode normalisation can see the difference.
+    """
+    data, bounds = flat_bytes(texts)
+    data = np.pad(data, 2)
+    capitals = np.flatnonzero(_is_letter(data, "A"))
+    data[capitals[(data[capitals - 1] <= ord(" ")) & _is_letter(data[capitals + 1], "a")]] += ord("a") - ord("A")
+
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_accented = (data[stops - 2] == 0xC3) & ~np.isin(data[stops - 1], list("×÷".encode()))
+    stops = stops[_is_letter(data[stops - 1], "a") | is_accented] - 2
+    spaced = as_binaries(np.insert(data[2:-2], stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
+    return split_words(spaced.view(pa.large_string()))
+
+
+def _is_letter(data: np.ndarray, first: str) -> np.ndarray:
+    return data - np.uint8(ord(first)) < 26
