@@ -64,10 +64,6 @@ def with_types(cells: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     return cells.withColumns({name: column(name).cast(kind) for name, kind in kinds.items()})
 
 
-def with_inferred_types(cells: DataFrame) -> DataFrame:
-    return with_types(cells, inferred_types(cells))
-
-
 def inferred_types(cells: DataFrame) -> dict[str, str]:
     """For each text column, the narrowest of bigint, double and string that holds all its cells. This takes a pass.
 

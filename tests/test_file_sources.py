@@ -48,7 +48,8 @@ def test_values_never_land_in_the_wrong_column(spark, tmp_path, second, complain
 
 def test_types_are_inferred_from_all_cells(spark, tmp_path):
     (tmp_path / "a.csv").write_text("whole,gaps,fraction,odd,day\n1,1,1,1,2024-01-15\n +2 ,NA,2.5,12d,2024-01-16\n")
-    typed = csv.with_inferred_types(csv.read_csv(spark, str(tmp_path), multi_line=False))
+    cells = csv.read_csv(spark, str(tmp_path), multi_line=False)
+    typed = csv.with_types(cells, csv.inferred_types(cells))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "double", "string", "string"]
     assert_same_rows(typed, [(1, 1.0, 1.0, "1", "2024-01-15"), (2, None, 2.5, "12d", "2024-01-16")])
 
