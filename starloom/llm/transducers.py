@@ -53,7 +53,7 @@ def _split_step(state: State, char: Char) -> tuple[State, int]:
 class Splitter:
     """Runs the first transducer over all characters at once.
 
-    A chunk of text acts as a map from the state before it to the state after it. Only a few dozen such maps exist,
+    A chunk of text acts as a map from the state before it to the state after it. Only some twenty such maps exist,
     so they are numbered, and composing two is one table look-up. A prefix scan then gives the state at every place.
     """
 
