@@ -78,11 +78,16 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         nodes = workspace.store(_distinct_sets(rows))
         postings = _shared_postings(nodes, join, workspace)
         wanted = nodes.join(postings.select("node").distinct(), "node").select("node", "first.row_key")
-        segments = workspace.store(_segments(pick_rows(docs, wanted).select("node", "text"), order, join))
+        candidates = workspace.store(pick_rows(docs, wanted).select("node", "text"))
 
-        to_hubs = connected_components(_linked(workspace.store(_hub_pairs(postings, join)), segments, join))
-        open_pairs = workspace.store(_open_pairs(workspace.store(_with_root(postings, to_hubs)), join))
-        roots = connected_components(to_hubs.union(_linked(open_pairs, segments, join)))
+        def links_among(pairs: DataFrame) -> DataFrame:
+            pairs = workspace.store(pairs)
+            paired = pairs.select(F.explode(F.array("node", "other_node")).alias("node")).distinct()
+            return _linked(pairs, workspace.store(_segments(candidates.join(paired, "node"), order, join)), join)
+
+        to_hubs = connected_components(workspace.store(links_among(_hub_pairs(postings, join))))
+        open_pairs = _open_pairs(workspace.store(_with_root(postings, to_hubs)), join)
+        roots = connected_components(to_hubs.union(links_among(open_pairs)))
         return workspace.result(_with_first_of_group(rows, workspace.store(_with_root(nodes.drop("prefix"), roots))))
 
 
@@ -138,7 +143,7 @@ def _as_other(rows: DataFrame, *same: str) -> DataFrame:
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Each pair once, with the greater node first."""
-    sides = [F.struct(F.col(f"{side}node").alias("node"), F.col(f"{side}size").alias("size")) for side in ("", "other_")]
+    sides = F.struct("node", "size"), F.struct(F.col("other_node").alias("node"), F.col("other_size").alias("size"))
     ordered = pairs.select(F.greatest(*sides).alias("one"), F.least(*sides).alias("other"))
     return ordered.select("one.*", "other.*").toDF("node", "size", "other_node", "other_size").distinct()
 
