@@ -30,6 +30,9 @@ from starloom.llm.workspace import Workspace
 from starloom.operators.components import connected_components
 from starloom.operators.joins import find_hot_keys, look_up, salted_join
 
+# A pair is four numbers. More pairs than these meet their segments by a shuffle.
+MAX_BROADCAST_PAIRS = 500_000
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -82,8 +85,9 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
         def links_among(pairs: DataFrame) -> DataFrame:
             pairs = workspace.store(pairs)
-            paired = pairs.select(F.explode(F.array("node", "other_node")).alias("node")).distinct()
-            return _linked(pairs, workspace.store(_segments(candidates.join(paired, "node"), order, join)), join)
+            are_few = pairs.count() <= MAX_BROADCAST_PAIRS
+            paired = candidates.join(F.broadcast(_sides(pairs)) if are_few else _sides(pairs), "node")
+            return _linked(pairs, workspace.store(_segments(paired, order, join)), join, are_few)
 
         to_hubs = connected_components(workspace.store(links_among(_hub_pairs(postings, join))))
         open_pairs = _open_pairs(workspace.store(_with_root(postings, to_hubs)), join)
@@ -125,6 +129,12 @@ def _shared_postings(nodes: DataFrame, join: JaccardJoin, workspace: Workspace)
     return workspace.store(hopeful.drop("least_size"))
 
 
+def _sides(pairs: DataFrame) -> DataFrame:
+    """The nodes that are in a pair, and on which sides."""
+    ends = pairs.select(F.posexplode(F.array("node", "other_node")).alias("side", "node"))
+    return ends.groupBy("node").agg((F.min("side") == 0).alias("is_one"), (F.max("side") == 1).alias("is_other"))
+
+
 def _segments(docs: DataFrame, order: Broadcast, join: JaccardJoin) -> DataFrame:
     def cut_segments(batch: pa.Array) -> list:
         grams, bounds = order.value.sets(batch)
@@ -134,7 +144,8 @@ def _segments(docs: DataFrame, order: Broadcast, join: JaccardJoin) -> DataFrame
         return [as_lists(segments, np.arange(len(bounds)) * join.fragments)]
 
     cut = map_texts(docs, cut_segments, "segments array<array<long>>")
-    return cut.select("node", F.posexplode("segments").alias("fragment", "grams")).where(F.size("grams") > 0)
+    segments = cut.select("node", "is_one", "is_other", F.posexplode("segments").alias("fragment", "grams"))
+    return segments.where(F.size("grams") > 0)
 
 
 def _as_other(rows: DataFrame, *same: str) -> DataFrame:
@@ -179,13 +190,16 @@ def _open_pairs(postings: DataFrame, join: JaccardJoin) -> DataFrame:
     return _distinct_pairs(met)
 
 
-def _linked(pairs: DataFrame, segments: DataFrame, join: JaccardJoin) -> DataFrame:
+def _linked(pairs: DataFrame, segments: DataFrame, join: JaccardJoin, are_few: bool) -> DataFrame:
     """Count each pair's overlap in every fragment, sum the counts, and keep the links as (node, parent)."""
     by_fragment = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(join.fragments - 1))))
-    one_side = look_up(by_fragment, segments, ["node", "fragment"], "inner")
-    others = _as_other(segments, "fragment")
+    ones, others = (segments.where(side).select("node", "fragment", "grams") for side in ("is_one", "is_other"))
+    if are_few:
+        one_side = ones.join(F.broadcast(pairs), "node")
+    else:
+        one_side = look_up(by_fragment, ones, ["node", "fragment"], "inner")
     return (
-        look_up(one_side, others, ["other_node", "fragment"], "inner", like_rows=by_fragment)
+        look_up(one_side, _as_other(others, "fragment"), ["other_node", "fragment"], "inner", like_rows=by_fragment)
         .groupBy(*pairs.columns)
         .agg(F.sum(F.size(F.array_intersect("grams", "other_grams"))).alias("overlap"))
         .where(join.links(F.col("overlap")))

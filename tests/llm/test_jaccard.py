@@ -29,7 +29,8 @@ def test_odd_rows_chains_and_links_at_the_threshold(spark):
     assert_same_rows(groups, jaccard_groups(rows, 4, 85))
 
 
-def test_no_link_is_lost_when_all_shingles_are_common_and_their_order_is_poor(spark):
+def test_no_link_is_lost_when_all_shingles_are_common_and_their_order_is_poor(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MAX_BROADCAST_PAIRS", 0)
     chance = random.Random(1)
     rows = [(n, " ".join(map(str, chance.sample(range(18), chance.randint(1, 12))))) for n in range(250)]
     with default_settings(spark, AT_SCALE):
