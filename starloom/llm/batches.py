@@ -1,5 +1,6 @@
 """Running numpy and Arrow code over a table in slices of bounded size."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -26,12 +27,19 @@ def map_batches(rows: DataFrame, task: Task, schema: str | T.StructType) -> Data
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.record_batch(list(map(_as_array, columns, arrow_layout.types)), schema=arrow_layout)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     run.__name__ = task.__name__
     return rows.mapInArrow(run, layout)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and Arrow and glibc would keep it all."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _as_array(values: Sequence, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
 

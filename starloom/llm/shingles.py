@@ -13,6 +13,8 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from starloom.llm.batches import Batches, expand, map_batches, offsets, slices, split_words
+from starloom.llm.workspace import SMALL_BATCHES
+from starloom.session import default_settings
 
 LEVEL_BITS = 7
 _SKETCH_PARTS = 256
@@ -77,7 +79,8 @@ def rare_first_order(texts: DataFrame, words: int, sketch_bits: int) -> GramOrde
 
     layout = "part int, counts binary"
     by_task = map_batches(texts.select("text"), count_shingles, layout)
-    parts = map_batches(by_task.repartition("part"), add_sketches, layout).toArrow().sort_by("part")["counts"]
+    with default_settings(texts.sparkSession, SMALL_BATCHES):
+        parts = map_batches(by_task.repartition("part"), add_sketches, layout).toArrow().sort_by("part")["counts"]
     return GramOrder(words, _levels(list(map(_unpack, parts)) or [np.zeros(1, np.float32)]))
 
 

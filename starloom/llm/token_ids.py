@@ -36,7 +36,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
-        self._memo = WordMemo(_REMEMBERED_IDS * ID_TYPE.itemsize)
+        self._memo_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._memo = WordMemo(_REMEMBERED_IDS * self._memo_type.itemsize)
         self._separator = self._library_ids([_SEPARATOR])[0]
         by_word = self._library_ids(_plain_words(pa.array([_PROBE]))[0].to_pylist())[0]
         self._by_word = len(self._separator) == 1 and np.array_equal(by_word, self._library_ids([_PROBE])[0])
@@ -48,7 +49,7 @@ class Encoder:
         if self._by_word:
             words, word_bounds = _plain_words(texts)
             data, bounds = flat_bytes(self._memo.look_up(words.dictionary, self._encode_words).take(words.indices))
-            ids, bounds = data.view(ID_TYPE), bounds[word_bounds] // ID_TYPE.itemsize
+            ids, bounds = data.view(self._memo_type).astype(ID_TYPE), bounds[word_bounds] // self._memo_type.itemsize
         else:
             ids, bounds = self._library_ids(texts.to_pylist())
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
@@ -63,9 +64,11 @@ class Encoder:
         groups = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
         ids, _ = self._library_ids([_SEPARATOR.join(group) + _SEPARATOR for group in groups])
         ends = np.flatnonzero(ids == self._separator)
-        if len(ends) != len(words):
-            return as_binaries(*self._library_ids(words))
-        return as_binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        if len(ends) == len(words):
+            ids, bounds = np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        else:
+            ids, bounds = self._library_ids(words)
+        return as_binaries(ids.astype(self._memo_type), bounds)
 
 
 def _plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.files import ScratchSpace, materialize
 from starloom.session import default_settings
 
+# Spark's own batches hold up to 64 MB of text, of which the JVM and the Python worker each keep several copies.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 # Once a step is stored, nothing can need its shuffle files again, not even after the loss of an executor.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -17,10 +19,10 @@ class Workspace(ScratchSpace):
         self._label = label
 
     def store(self, rows: DataFrame) -> DataFrame:
-        with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        with default_settings(rows.sparkSession, SMALL_BATCHES | _FREE_SHUFFLES):
             return super().store(rows)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Store rows that stay readable after the block, until the application ends."""
-        with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        with default_settings(rows.sparkSession, SMALL_BATCHES | _FREE_SHUFFLES):
             return materialize(rows, self._label)
