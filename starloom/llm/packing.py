@@ -23,6 +23,9 @@ from starloom.llm.token_ids import Encoder
 from starloom.llm.workspace import Workspace
 from starloom.operators.windows import with_row_number
 
+# Encoding needs many times the size of its text in working memory.
+_SLICE_BYTES = 512 << 10
+
 
 class Placement(NamedTuple):
     """So many pieces of a length, from first_rank on, go `each` at a time to consecutive sequences at an offset."""
@@ -112,7 +115,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     encoder = share(docs.sparkSession, Encoder(tokenizer_path, end_id))
 
     def cut_documents(batches: Batches) -> Iterator[list]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             ids, bounds = encoder.value.encode(batch["text"])
             sizes = np.diff(bounds)
             row, piece = expand(-(-sizes // capacity))
