@@ -9,7 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from starloom.llm.batches import as_binaries, flat_bytes, offsets
 
-_SLOTS = 1_500_007
+SLOTS = 1_500_007
 _WORD_BYTES = 23
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -20,17 +20,17 @@ class WordMemo:
     Words are compared in full, so a hit is never wrong. Words and values that don't fit are computed every time.
     """
 
-    def __init__(self, value_bytes: int) -> None:
-        self._value_bytes = value_bytes
+    def __init__(self, value_bytes: int, slots: int = SLOTS) -> None:
+        self._value_bytes, self._slots = value_bytes, slots
 
     @cached_property
     def _table(self) -> np.ndarray:
-        return np.zeros((_SLOTS, _WORD_BYTES + self._value_bytes + 2), np.uint8)
+        return np.zeros((self._slots, _WORD_BYTES + self._value_bytes + 2), np.uint8)
 
     def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The binary values of distinct, non-empty words. `compute` gets those that aren't known."""
         keys, word_fits = _as_rows(words, _WORD_BYTES)
-        slots = (keys.view(np.uint64) @ _MIXERS % np.uint64(_SLOTS)).view(np.int64)
+        slots = (keys.view(np.uint64) @ _MIXERS % np.uint64(self._slots)).view(np.int64)
         stored_keys, stored = np.hsplit(self._table.take(slots, axis=0), [_WORD_BYTES + 1])
         new = np.flatnonzero(~word_fits | (stored_keys != keys).any(axis=1))
         computed = compute(words.take(new))

@@ -25,6 +25,8 @@ from starloom.operators.windows import with_row_number
 
 # Encoding needs many times the size of its text in working memory.
 _SLICE_BYTES = 512 << 10
+# Packing ends a pipeline, when the executors' heaps have grown and leave the least room for Python.
+_REMEMBERED_WORDS = 500_009
 
 
 class Placement(NamedTuple):
@@ -112,7 +114,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     Gives doc_id, piece (from 0), start (the document's ids before it), length, and ids as little-endian 32-bit
     integers. A null or empty text is one piece with the end id alone. Every row is cut, whatever its id.
     """
-    encoder = share(docs.sparkSession, Encoder(tokenizer_path, end_id))
+    encoder = share(docs.sparkSession, Encoder(tokenizer_path, end_id, _REMEMBERED_WORDS))
 
     def cut_documents(batches: Batches) -> Iterator[list]:
         for batch in slices(batches, size=_SLICE_BYTES):

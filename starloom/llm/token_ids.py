@@ -8,7 +8,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from starloom.llm.batches import as_binaries, flat_bytes, offsets, split_words
-from starloom.llm.memo import WordMemo
+from starloom.llm.memo import SLOTS, WordMemo
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_IDS = 10
@@ -27,17 +27,18 @@ class Encoder:
     """Gives the ids that the library gives without special tokens, followed by an end id.
 
     If the tokenizer drops white space, ignores case and parts letters from punctuation, a text's ids are those of
-    its words, and the library is asked only for the words that a worker doesn't remember.
+    its words, and the library is asked only for the words that a worker doesn't remember. Remembering fewer words
+    saves memory and costs time; it changes no id.
     """
 
-    def __init__(self, path: str, end_id: int) -> None:
+    def __init__(self, path: str, end_id: int, remembered_words: int = SLOTS) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self._memo_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
-        self._memo = WordMemo(_REMEMBERED_IDS * self._memo_type.itemsize)
+        self._memo = WordMemo(_REMEMBERED_IDS * self._memo_type.itemsize, remembered_words)
         self._separator = self._library_ids([_SEPARATOR])[0]
         by_word = self._library_ids(_plain_words(pa.array([_PROBE]))[0].to_pylist())[0]
         self._by_word = len(self._separator) == 1 and np.array_equal(by_word, self._library_ids([_PROBE])[0])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from starloom.llm import memo, transducers
+from starloom.llm import transducers
 from starloom.llm.huffman import HuffmanCode, code_lengths
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.token_files import read_tokens, write_tokens
@@ -27,10 +27,9 @@ def awkward_texts(number: int) -> list[str]:
 
 
 @pytest.mark.parametrize("vocabulary", ["word_tokenizer", "byte_tokenizer"])
-def test_ids_are_the_library_s_even_when_remembered_words_displace_each_other(request, monkeypatch, vocabulary):
-    monkeypatch.setattr(memo, "_SLOTS", 101)
+def test_ids_are_the_library_s_even_when_remembered_words_displace_each_other(request, vocabulary):
     path, awkward = request.getfixturevalue(vocabulary), awkward_texts(3000)
-    encoder = Encoder(path, end_id=1)
+    encoder = Encoder(path, end_id=1, remembered_words=101)
     for texts in (awkward, [*awkward, "the separator \x01 itself"]):
         ids, bounds = encoder.encode(pa.array(texts))
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [[*own, 1] for own in library_ids(path, texts)]
