@@ -4,18 +4,21 @@ Items and documents become templates, in which typed placeholders stand for thes
 joined by hash. The windows that put a document and an item into the same alignment are then checked together: a
 name or unit of the item must be replaced by the same one throughout, and different ones by different ones.
 
+A bare window, one of placeholders alone, would fit every list of numbers or names. It is joined with its names and
+units spelled out, and its template is compared only at the place where an alignment expects it.
+
 Everything here runs in the JVM. Only the windows that match leave the task that reads a document.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import unused_name
 from starloom.llm.corpus import text_key, texts, whole_text, with_finding
 from starloom.llm.workspace import Workspace
-from starloom.operators.joins import salted_join
+from starloom.operators.joins import look_up, salted_join
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 NUMBER_WORDS = """
@@ -33,6 +36,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|(?<=\p{N})[%\p{Sc}]"
 _MEASURES = ("matched_tokens", "coverage", "changed_slots")
+_PAIR = ("text_key", "item_id", "form", "length")
 _BLOCK_TOKENS = 256
 _CELL_BYTES = 64
 
@@ -42,8 +46,9 @@ class Overlap:
     """When a document holds an item.
 
     Consistent windows must cover enough_tokens of the item, or enough_share of a shorter one. An item of under
-    `window` tokens is one window. A window needs min_words tokens that aren't placeholders, so an item with fewer
-    never matches. An alignment is consistent if min_consistency of its names and units are replaced one to one.
+    `window` tokens is one window. An alignment needs min_words words of the item, unchanged names and units among
+    them, so an item with fewer words besides its numbers never matches. It is consistent if min_consistency of its
+    names and units are replaced one to one.
     """
 
     window: int = 8
@@ -78,9 +83,8 @@ def _with_template(rows: DataFrame) -> DataFrame:
     Any capitalised word may be a name, since the start of a sentence can't tell.
     """
     spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), " "))
-    template = F.col("text")
+    template = _without_numbers(F.col("text"))
     for pattern, replacement in (
-        (rf" (?:\p{{N}}[^ ]*+|{_one_of(NUMBER_WORDS)})", f" {NUMBER}"),
         (rf"{NUMBER} (?:[%\p{{Sc}}]|{_one_of(UNIT_WORDS, 's?')})", f"{NUMBER} {UNIT}"),
         (r" \p{Lu}\p{Ll}[^ ]*+", f" {NAME}"),
     ):
@@ -90,6 +94,11 @@ def _with_template(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", spaced).withColumns(split).drop("text")
 
 
+def _without_numbers(line: Column) -> Column:
+    """Put the placeholder for every number, in tokens that each follow a space."""
+    return F.regexp_replace(line, rf" (?:\p{{N}}[^ ]*+|{_one_of(NUMBER_WORDS)})", f" {NUMBER}")
+
+
 def _one_of(words: list[str], ending: str = "") -> str:
     """A pattern for a whole token in any case. It gives up on most tokens at their first letters."""
     first, second = ("".join(sorted({f"{word} "[place] for word in words})) for place in (0, 1))
@@ -101,20 +110,36 @@ def _window_of(array: str) -> Column:
     return F.slice(array, F.col("place") + 1, F.col("size"))
 
 
+def _window_keys() -> dict[str, Column]:
+    """Whether a window is bare, the hash of its template (shape), and the hash by which it is joined."""
+    quick_test = F.get("template", F.col("place")).startswith("<")
+    bare = quick_test & (F.size(F.array_except(_window_of("template"), F.lit([NUMBER, NAME, UNIT]))) == 0)
+    spelled = F.split(F.ltrim(_without_numbers(F.concat_ws(" ", F.lit(""), _window_of("tokens")))), " ")
+    shape = F.xxhash64(_window_of("template"))
+    return {"bare": bare, "shape": shape, "hash": F.when(bare, F.xxhash64(spelled)).otherwise(shape)}
+
+
+def _word_count(template: Column) -> Column:
+    return F.size(F.array_remove(F.array_remove(template, NUMBER), ""))
+
+
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Every item's windows, as written and in lower case, in which a copy shows no names."""
+    """Every item's windows, as written and in lower case, in which a copy shows no names.
+
+    A window of numbers alone has no hash, since it can only extend an alignment.
+    """
     spellings = benchmark.select("item_id", F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"))
     forms = _with_template(spellings).groupBy("tokens", "template").agg(F.min("item_id").alias("item_id"))
     length = F.size("tokens")
     cells = F.arrays_zip(F.sequence(F.lit(1), length).alias("at"), F.col("template").alias("type"), "tokens")
-    words = F.filter(_window_of("template"), lambda token: ~token.isin(NUMBER, NAME, UNIT, ""))
     return (
-        forms.withColumns({"form": F.xxhash64("tokens", "template"), "cells": cells, "length": length})
+        forms.where(_word_count(F.col("template")) >= overlap.min_words)
+        .withColumns({"form": F.xxhash64("tokens", "template"), "cells": cells, "length": length})
         .withColumn("size", F.least("length", F.lit(overlap.window)))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("size"))))
-        .where(F.size(words) >= overlap.min_words)
-        .select("item_id", "form", "length", "size", "place", _window_of("cells"), F.xxhash64(_window_of("template")))
-        .toDF("item_id", "form", "length", "size", "item_place", "cells", "hash")
+        .withColumns({**_window_keys(), "item_place": F.col("place"), "cells": _window_of("cells")})
+        .withColumn("hash", F.when(_word_count(_window_of("template")) > 0, F.col("hash")))
+        .select("item_id", "form", "length", "size", "item_place", "cells", "bare", "shape", "hash")
     )
 
 
@@ -133,33 +158,74 @@ def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
         .select("text_key", F.inline(F.transform(firsts, block)))
         .withColumn("size", F.explode(F.lit(sizes)))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.least(F.size("tokens"), F.lit(_BLOCK_TOKENS)) - 1)))
-        .withColumn("hash", F.xxhash64(_window_of("template")))
+        .withColumns({**_window_keys(), "text_place": F.col("first") + F.col("place")})
         .drop("template", "size")
     )
 
 
+def _slim(windows: DataFrame, key: str, overlap: Overlap) -> DataFrame:
+    """Document windows without their blocks, for a shuffle."""
+    fillers = F.slice("tokens", F.col("place") + 1, overlap.window)
+    return windows.select("text_key", "text_place", key, fillers.alias("fillers"))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """For each contaminated text: text_key and its best match."""
     with Workspace(docs.sparkSession, "contamination") as workspace:
         items = workspace.store(_item_windows(benchmark, overlap))
+        hashed, bare = items.where(F.col("hash").isNotNull()).drop("bare", "shape"), items.where("bare")
         row_bytes = 2 * F.octet_length(F.array_join("cells.tokens", "")) + (F.col("size") + 2) * _CELL_BYTES
-        bytes_by_size = dict(items.groupBy("size").agg(F.sum(row_bytes)).collect())
+        bytes_by_size = dict(hashed.groupBy("size").agg(F.sum(row_bytes)).collect())
         windows = _document_windows(docs, sorted(bytes_by_size) or [overlap.window])
         if sum(bytes_by_size.values()) <= MAX_BROADCAST_BYTES:
-            matches = windows.join(F.broadcast(items), "hash").withColumn("fillers", _window_of("tokens"))
+            matches = windows.join(F.broadcast(hashed), "hash").withColumn("fillers", _window_of("tokens"))
         else:
-            slim = windows.withColumn("fillers", F.slice("tokens", F.col("place") + 1, overlap.window)).drop("tokens")
-            matches = salted_join(slim, items, ["hash"], "inner")
-        return workspace.result(_best_items(_alignments(matches), overlap))
+            matches = salted_join(_slim(windows, "hash", overlap), hashed, ["hash"], "inner")
+        alignments = _alignments(_filled(matches)).where(_kept_words(F.col("aligned")) >= overlap.min_words)
+        if not bare.isEmpty():
+            alignments = _extended(workspace.store(alignments), docs, bare, overlap)
+        return workspace.result(_best_items(alignments, overlap))
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
-    """The item's tokens that each alignment covers, with the document's. There are no more than the item has."""
+def _filled(matches: DataFrame) -> DataFrame:
+    """Each matching window as an alignment of its own."""
     parts = (F.col("cells")[name].alias(name) for name in ("at", "type", "tokens"))
     filled = F.arrays_zip(*parts, F.slice("fillers", 1, F.col("size")).alias("filler"))
-    shift = F.col("first") + F.col("place") - F.col("item_place")
-    cells = F.array_distinct(F.flatten(F.collect_set(filled)))
-    return matches.groupBy("text_key", "item_id", "form", "length", shift).agg(cells.alias("aligned"))
+    return matches.select(*_PAIR, (F.col("text_place") - F.col("item_place")).alias("shift"), filled.alias("aligned"))
+
+
+def _alignments(parts: DataFrame) -> DataFrame:
+    """The item's tokens that each alignment covers, with the document's. There are no more than the item has."""
+    return parts.groupBy(*_PAIR, "shift").agg(F.array_distinct(F.flatten(F.collect_set("aligned"))).alias("aligned"))
+
+
+def _kept_words(cells: Column) -> Column:
+    return F.size(F.filter(cells, lambda cell: (cell["type"] != NUMBER) & (cell["tokens"] == cell["filler"])))
+
+
+def _extended(alignments: DataFrame, docs: DataFrame, bare: DataFrame, overlap: Overlap) -> DataFrame:
+    """Add to each alignment the bare windows of its item whose template the document has at their place."""
+    expected = salted_join(alignments.select("text_key", "form", "shift"), bare, ["form"], "inner")
+    expected = expected.withColumn("text_place", F.col("shift") + F.col("item_place"))
+    keyed = docs.select(text_key().alias("text_key"), whole_text().alias("text"))
+    suspects = look_up(keyed, expected.select("text_key").distinct(), ["text_key"], "inner").distinct()
+    windows = _slim(_document_windows(suspects, [overlap.window]).where("bare"), "shape", overlap)
+    matches = windows.join(expected, ["text_key", "text_place", "shape"])
+    return _alignments(alignments.unionByName(_filled(matches)))
+
+
+def _without_echoes(alignments: DataFrame) -> DataFrame:
+    """A stretch of text that fits several places of a repetitive item counts once, where it fits best."""
+    cells, places = F.col("aligned"), F.col("aligned.at")
+    first, last = (F.col("shift") + end(places) for end in (F.array_min, F.array_max))
+    order = Window.partitionBy(*_PAIR).orderBy(first, -last, -F.size(cells), F.size(_changed(cells)), "shift")
+    unbroken_to = F.when(last - first + 1 == F.size(cells), last)
+    reached = F.max(unbroken_to).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return alignments.withColumn("echo", F.coalesce(reached >= last, F.lit(False))).where(~F.col("echo"))
+
+
+def _changed(cells: Column) -> Column:
+    return F.filter(cells, lambda cell: cell["tokens"] != cell["filler"])
 
 
 def _is_consistent(cells: Column, overlap: Overlap) -> Column:
@@ -178,12 +244,11 @@ def _best_items(alignments: DataFrame, overlap: Overlap) -> DataFrame:
         return F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort(cells["at"])))))
 
     cells, matched = F.col("aligned"), F.col("matched_tokens")
-    changed = F.filter(cells, lambda cell: cell["tokens"] != cell["filler"])
     match = F.struct("item_id", *_MEASURES)
     return (
-        alignments.where(_is_consistent(cells, overlap))
-        .groupBy("text_key", "item_id", "form", "length")
-        .agg(places(cells).alias("matched_tokens"), places(changed).alias("changed_slots"))
+        _without_echoes(alignments.where(_is_consistent(cells, overlap)))
+        .groupBy(*_PAIR)
+        .agg(places(cells).alias("matched_tokens"), places(_changed(cells)).alias("changed_slots"))
         .withColumn("coverage", matched / F.col("length"))
         .where((matched >= overlap.enough_tokens) | (F.col("coverage") >= overlap.enough_share))
         .groupBy("text_key")

@@ -9,6 +9,7 @@ import math
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import batched
 
 import ahocorasick
 import numpy as np
@@ -22,6 +23,7 @@ from starloom.llm.batches import Batches, expand, map_batches, map_texts, offset
 from starloom.llm.corpus import texts, whole_text
 from starloom.llm.folding import folded_words
 from starloom.llm.workspace import Workspace
+from starloom.operators.joins import look_up
 
 # Every text counts as this many words longer, so that one word doesn't decide a short text by itself.
 PRIOR_WORDS = 20
@@ -32,6 +34,10 @@ _MAX_USES = 3
 _MIN_RATIO = 20
 _MIN_EXCEPTION_DOCUMENTS = 3
 _BUCKETS_PER_DOUBLING = 8
+# Two examples are near copies if they agree in this many of the MinHash values of their sketches.
+_MIN_AGREEMENT, _SKETCH_SIZE = 48, 64
+_PERMUTATIONS = np.random.RandomState(0).randint(1 << 32, size=_SKETCH_SIZE, dtype=np.uint32) | 1
+_SHINGLES_PER_STEP = 4096
 
 
 @dataclass(frozen=True)
@@ -111,10 +117,10 @@ def learn_lexicon(
 
     It learns from at most max_examples labelled ids, drawn by hash, and adds at most max_entries entries and as many
     exceptions, the best attested first. Null labels and ids are ignored, and an id with both labels is toxic.
-    Unless there are examples of both classes, the seed is returned.
+    Near copies with the same label mostly count once. Unless there are examples of both classes, the seed is returned.
     """
     with Workspace(docs.sparkSession, "lexicon") as workspace:
-        examples = workspace.store(_examples(docs, labels, max_examples))
+        examples = _without_near_copies(workspace.store(_examples(docs, labels, max_examples)), workspace)
         if examples.select("toxic").distinct().count() < 2:
             return seed
         learned = _learn_weights(workspace.store(_entry_counts(examples)), max_entries)
@@ -124,7 +130,7 @@ def learn_lexicon(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Folded labelled texts. Near copies mostly count once, or every rare word of a much copied text would be toxic."""
+    """Folded labelled texts, one for each label and sketch."""
     drawn = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -135,16 +141,37 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
     def fold_examples(batch: pa.Array) -> list:
         folded = list(map(folded_words, batch.to_pylist()))
-        return [list(map(_min_hash, folded)), list(map(" ".join, folded))]
+        return [list(map(_sketch, folded)), list(map(" ".join, folded))]
 
-    labelled = map_texts(texts(docs).join(F.broadcast(drawn), "doc_id"), fold_examples, "family long, text string")
-    families = labelled.where(F.col("text") != "").groupBy("toxic", "family")
-    return families.agg(F.min("text").alias("text")).drop("family")
+    labelled = texts(docs).join(F.broadcast(drawn), "doc_id")
+    sketched = map_texts(labelled, fold_examples, "sketch array<int>, text string")
+    return sketched.where(F.col("text") != "").groupBy("toxic", "sketch").agg(F.min("text").alias("text"))
 
 
-def _min_hash(words: list[str]) -> int:
+def _sketch(words: list[str]) -> list[int]:
+    """MinHash values of the five-word shingles."""
     shingles = zip(*(words[shift:] for shift in range(min(5, len(words)))))
-    return min(map(zlib.crc32, map(str.encode, map(" ".join, shingles))), default=0)
+    least = np.full(_SKETCH_SIZE, 0xFFFFFFFF, np.uint32)
+    for hashes in batched(map(zlib.crc32, map(str.encode, map(" ".join, shingles))), _SHINGLES_PER_STEP):
+        least = np.minimum(least, np.outer(np.array(hashes, np.uint32), _PERMUTATIONS).min(axis=0))
+    return least.view(np.int32).tolist()
+
+
+def _without_near_copies(examples: DataFrame, workspace: Workspace) -> DataFrame:
+    """Near copies mostly count once, or every rare word of a much copied text would be toxic.
+
+    Examples meet in families by a few MinHash values, and one goes only if its whole sketch is close to that of
+    the family's head. Narrow families come first, because a stranger with a shared passage can head a wide one.
+    """
+    key = F.xxhash64("toxic", "sketch")
+    agreement = F.size(F.array_remove(F.zip_with("sketch", "head", lambda own, other: own == other), False))
+    kept = examples.select("toxic", "sketch")
+    for first, values in ((1, 4), (5, 1)):
+        members = kept.withColumn("family", F.xxhash64("toxic", F.slice("sketch", first, values)))
+        compared = look_up(members, members.groupBy("family").agg(F.min("sketch").alias("head")), ["family"])
+        distinct = compared.where((F.col("sketch") == F.col("head")) | (agreement < _MIN_AGREEMENT))
+        kept = workspace.store(distinct.select("toxic", "sketch", key.alias("key")))
+    return examples.withColumn("key", key).join(F.broadcast(kept.select("key")), "key", "semi").select("toxic", "text")
 
 
 def _entry_counts(examples: DataFrame) -> DataFrame:

@@ -21,23 +21,35 @@ def propose_labels(rows: DataFrame, key: str, known: str, proposed: str) -> Data
 
     It learns from the rows that have a known label and aren't held_out. The model is a table of the (label, feature)
     pairs that occur, and is applied by a join, so there is no limit to labels or features. A row is given the best
-    of the labels that it shares a feature with, failing that the commonest, and null if nothing could be learned.
+    of all labels by those of its features that were learned, without any the commonest, and null if nothing could be
+    learned.
     """
     label = F.when(~F.col("held_out"), F.col(known)).alias("label")
     uses = rows.select(key, label, F.inline("features"))
     counts = materialize(uses.dropna().groupBy("label", "feature").agg(F.sum("uses").alias("count")), "weights")
     all_uses = F.aggregate("features.uses", F.lit(0).cast("long"), lambda total, more: total + more)
     labels = materialize(rows.groupBy(label).agg(F.count("*").alias("rows"), F.sum(all_uses).alias("total")).dropna())
-    vocabulary = counts.agg(F.count_distinct("feature")).scalar()
+    learned = materialize(counts.select("feature").distinct(), "features")
+    vocabulary = learned.agg(F.count("*")).scalar()
     commonest = labels.agg(F.min_by("label", F.struct(-F.col("rows"), "label"))).scalar()
 
+    score = F.log("rows") + F.col("evidence") - F.col("all_uses") * F.log(F.col("total") + vocabulary)
+    # Rounding keeps the order of a sum from deciding a tie.
+    loss, winner = -F.round(score, 9), F.min_by("label", F.struct("loss", "label"))
+
+    # A feature that no label has is no evidence. Counted, it would speak for the smallest label.
+    known_uses = look_up(uses.drop("label"), learned, ["feature"], "inner")
+    lengths = materialize(known_uses.groupBy(key).agg(F.sum("uses").alias("all_uses")), "lengths")
     evidence = (
-        salted_join(rows.select(key, all_uses.alias("all_uses"), F.inline("features")), counts, ["feature"], "inner")
-        .groupBy(key, "all_uses", "label")
+        salted_join(uses.drop("label"), counts, ["feature"], "inner")
+        .groupBy(key, "label")
         .agg(F.sum(F.col("uses") * F.log1p("count")).alias("evidence"))
+        .join(lengths, key)
     )
-    score = F.log("rows") + F.col("evidence") - F.col("all_uses") * F.log(F.col("total") + vocabulary)
-    # Rounding keeps the order of a sum from deciding a tie.
-    scored = look_up(evidence, labels, ["label"], "inner").withColumn("loss", -F.round(score, 9))
-    best = scored.groupBy(key).agg(F.min_by("label", F.struct("loss", "label")).alias(proposed))
+    # Evidence only raises a score, so a label that has none can win only if it leads before any is counted.
+    bare = lengths.select("all_uses", F.lit(0.0).alias("evidence")).distinct().crossJoin(labels)
+    leaders = bare.withColumn("loss", loss).groupBy("all_uses", "evidence").agg(winner.alias("label"))
+    candidates = evidence.unionByName(look_up(lengths, materialize(leaders, "leaders"), ["all_uses"], "inner"))
+    scored = look_up(candidates, labels, ["label"], "inner").withColumn("loss", loss)
+    best = scored.groupBy(key).agg(winner.alias(proposed))
     return rows.drop("features").join(best, key, "left").withColumn(proposed, F.coalesce(proposed, commonest))

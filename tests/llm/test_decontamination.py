@@ -43,6 +43,40 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, benchm
     assert_same_rows(found, [(doc_id, text in LEAKS, *LEAKS.get(text, (None, 0))) for doc_id, text in rows])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_questions_of_mostly_numbers_names_and_units_are_covered_whole(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    race = "{} runs {} km in 30 minutes, {} 8 km in 45 minutes and Carl 10 km in {} minutes. Who is fastest?".format
+    capital = "Which of {}, London, Rome, Berlin or {} is the capital of {}?".format
+    laps = "Rank {} 1 km in 5 min, Ben 2 km in 9 min, Carl 3 km in 14 min, Dana 4 km in 21 min.".format
+
+    def numbers(first: int, count: int) -> str:
+        return ", ".join(str(first + 3 * n) for n in range(count))
+
+    # Each question with its number of tokens, a variant, and the slots that the variant changes.
+    questions = [
+        (race("Ana", 5, "Ben", 50), 23, race("Eli", 7, "Fay", 55), 4),
+        (capital("Paris", "Madrid", "Spain"), 13, capital("Oslo", "Lima", "Peru"), 3),
+        (f"What is the mean of {numbers(12, 9)} and 39?", 16, f"What is the mean of {numbers(1, 9)} and 2?", 10),
+        (f"Find the largest value among {numbers(5, 40)}.", 45, f"Find the largest value among {numbers(6, 40)}.", 40),
+        ("Order Paris 2, London 9, Rome 3, Berlin 4", 9, "Order Paris 5, London 1, Rome 3, Berlin 8", 3),
+        (laps("Ana"), 25, laps("Eli"), 1),
+    ]
+    clean = [
+        numbers(0, 300),
+        f"{numbers(12, 9)} and 39",
+        f"Find the largest value among {numbers(1, 3)} {prose(60, 3)} {numbers(1, 60)}",
+        "Visit Oslo 2, Lima 9, Cairo 3, Quito 4",
+        "Tom 3 km in 20 min, Sue 4 km in all",
+    ]
+    expected = dict.fromkeys(clean, (False, None, 0, 0.0, 0))
+    for item_id, (question, length, variant, changed) in enumerate(questions):
+        expected |= {question: (True, item_id, length, 1.0, 0), variant: (True, item_id, length, 1.0, changed)}
+    items = frame(spark, "item_id long, text string", [(n, question[0]) for n, question in enumerate(questions)])
+    docs = documents(spark, [(n, f"{prose(245, n)} {text} {prose(9, n)}") for n, text in enumerate(expected)])
+    assert_same_rows(find_contamination(docs, items), [(n, *found) for n, found in enumerate(expected.values())])
+
+
 def test_an_item_is_covered_whole_wherever_it_lies_in_a_long_text(spark, benchmark):
     rows = [(before, f"{prose(before, before)} {PASSAGE}") for before in [*range(190, 260), 30_000]]
     found = find_contamination(documents(spark, rows), benchmark)

@@ -169,3 +169,14 @@ def test_any_number_of_categories_is_learned(spark):
     rows = [article(f"{n}-{last}", title=f"the word{n}", category=f"desk{n}") for n in range(300) for last in (1, 2, 5)]
     predicted = articles.predict_categories(table(spark, RAW_ARTICLES, rows))
     assert predicted.where("predicted_category = known_category").count() == len(rows)
+
+
+def test_a_large_category_can_win_without_sharing_a_word(spark):
+    rows = [article(f"{n}-1", title="goal", category="sport") for n in range(30)]
+    rows.append(article("rare-1", title="quince pear plum fig lime date", category="garden"))
+    # One quince gives sport 30 * 1/37 and garden 1 * 2/13. Three give them 30 * (1/37)**3 and 1 * (2/13)**3.
+    expected = {"quince": "sport", "quince quince quince": "garden", "quince in a new light": "sport", "new": "sport"}
+    rows += [article(f"{title}-5", title=title) for title in expected]
+    predicted = articles.predict_categories(table(spark, RAW_ARTICLES, rows)).where("held_out")
+    proposals = [(f"{title}-5", category) for title, category in expected.items()]
+    assert_same_rows(predicted.select("article_id", "predicted_category"), proposals)
