@@ -47,8 +47,9 @@ class Overlap:
 
     Consistent windows must cover enough_tokens of the item, or enough_share of a shorter one. An item of under
     `window` tokens is one window. An alignment needs min_words words of the item, unchanged names and units among
-    them, so an item with fewer words besides its numbers never matches. It is consistent if min_consistency of its
-    names and units are replaced one to one.
+    them. One word will do if the numbers are the item's own for a window's worth of tokens. So only items of numbers
+    alone, or of under min_words tokens, never match. An alignment is consistent if min_consistency of its names and
+    units are replaced one to one.
     """
 
     window: int = 8
@@ -133,7 +134,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     length = F.size("tokens")
     cells = F.arrays_zip(F.sequence(F.lit(1), length).alias("at"), F.col("template").alias("type"), "tokens")
     return (
-        forms.where(_word_count(F.col("template")) >= overlap.min_words)
+        forms.where((_word_count(F.col("template")) > 0) & (length >= overlap.min_words))
         .withColumns({"form": F.xxhash64("tokens", "template"), "cells": cells, "length": length})
         .withColumn("size", F.least("length", F.lit(overlap.window)))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("size"))))
@@ -181,7 +182,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
             matches = windows.join(F.broadcast(hashed), "hash").withColumn("fillers", _window_of("tokens"))
         else:
             matches = salted_join(_slim(windows, "hash", overlap), hashed, ["hash"], "inner")
-        alignments = _alignments(_filled(matches)).where(_kept_words(F.col("aligned")) >= overlap.min_words)
+        alignments = _alignments(_filled(matches)).where(_is_specific(F.col("aligned"), overlap))
         if not bare.isEmpty():
             alignments = _extended(workspace.store(alignments), docs, bare, overlap)
         return workspace.result(_best_items(alignments, overlap))
@@ -199,8 +200,11 @@ def _alignments(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_PAIR, "shift").agg(F.array_distinct(F.flatten(F.collect_set("aligned"))).alias("aligned"))
 
 
-def _kept_words(cells: Column) -> Column:
-    return F.size(F.filter(cells, lambda cell: (cell["type"] != NUMBER) & (cell["tokens"] == cell["filler"])))
+def _is_specific(cells: Column, overlap: Overlap) -> Column:
+    """Whether an alignment keeps enough of the item to tell it from any other text of the same shape."""
+    kept = F.filter(cells, lambda cell: cell["tokens"] == cell["filler"])
+    words, is_literal = _word_count(kept["type"]), F.size(kept) >= F.least("length", F.lit(overlap.window))
+    return (words >= overlap.min_words) | ((words > 0) & is_literal)
 
 
 def _extended(alignments: DataFrame, docs: DataFrame, bare: DataFrame, overlap: Overlap) -> DataFrame:

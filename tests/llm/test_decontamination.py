@@ -77,6 +77,19 @@ def test_questions_of_mostly_numbers_names_and_units_are_covered_whole(spark, mo
     assert_same_rows(find_contamination(docs, items), [(n, *found) for n, found in enumerate(expected.values())])
 
 
+def test_questions_of_few_words_are_recognised_by_their_own_numbers(spark):
+    def total(first: int) -> str:
+        return " + ".join(str(first + 7 * n) for n in range(14))
+
+    questions = {"What is 348 times 927?": 5, f"What is {total(12)}?": 16, f"{total(500)} equals?": 15}
+    clean = ["What is 6 times 927?", f"What is {total(13)}?", total(12), total(500)]
+    items = frame(spark, "item_id long, text string", [*enumerate(questions)])
+    rows = [(n, f"{prose(250, n)} {text} {prose(9, n)}") for n, text in enumerate([*questions, *clean])]
+    expected = [(n, True, n, length, 1.0, 0) for n, length in enumerate(questions.values())]
+    expected += [(n, False, None, 0, 0.0, 0) for n, _ in enumerate(clean, start=len(questions))]
+    assert_same_rows(find_contamination(documents(spark, rows), items), expected)
+
+
 def test_an_item_is_covered_whole_wherever_it_lies_in_a_long_text(spark, benchmark):
     rows = [(before, f"{prose(before, before)} {PASSAGE}") for before in [*range(190, 260), 30_000]]
     found = find_contamination(documents(spark, rows), benchmark)
