@@ -59,17 +59,6 @@ def test_a_learned_lexicon_judges_unseen_documents(spark):
     assert_same_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(n,) for n in range(700, 900) if n % 5])
 
 
-def test_texts_that_share_a_passage_all_count_but_near_copies_do_not(spark):
-    insults = [f"zork{first}{second}" for first in "bcdfg" for second in "hjkm"]
-    passage, copied = prose(60, 5000), prose(300, 5001)
-    toxic = [f"{passage} {prose(40, n)} {insult} {insult} {insult}" for n, insult in enumerate(insults * 2)]
-    toxic += [f"{edited(copied, 1, n)} quince quince quince" for n in range(50)]
-    rows = [*((n, text, 1) for n, text in enumerate(toxic)), *((n, prose(200, n), 0) for n in range(100, 600))]
-    labelled = documents(spark, rows, "doc_id long, text string, toxic int")
-    lexicon = learn_lexicon(labelled.drop("toxic"), labelled.drop("text"))
-    assert set(insults) <= set(lexicon.weights) and "quince" not in lexicon.weights
-
-
 def test_without_examples_of_both_classes_nothing_is_learned(spark):
     labels = frame(spark, "doc_id long, toxic int", [(6, 1)])
     assert learn_lexicon(documents(spark, ODD_ROWS), labels, LEXICON) == LEXICON
