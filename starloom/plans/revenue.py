@@ -4,9 +4,10 @@ Sales are summed per customer or product before any join, which leaves a hot key
 over one row per day or week, so their groups are bounded by the calendar.
 """
 
-from itertools import product
+from collections.abc import Sequence
+from itertools import product, starmap
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, iso_week_year, month_start, week_start
@@ -40,28 +41,47 @@ def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
     As in the fact, an order counts once per valid version of its customer. The all_ flags tell a dimension that was
     totalled over from a real null.
     """
-    versions = F.coalesce("versions", F.lit(1))
-    subsets = (
-        F.struct(*(F.lit(totalled).alias(flag) for flag, totalled in zip(CUBE_FLAGS.values(), subset)))
-        for subset in product((False, True), repeat=len(CUBE_FLAGS))
-    )
-    cell = [*CUBE_FLAGS, *CUBE_FLAGS.values()]
-    # cube with count_distinct would shuffle every row eight times. With a customer's few monthly rows in one task,
-    # its cells are worked out there, and only the cells' totals are shuffled.
-    per_customer = (
-        monthly_totals(sales, "channel", "customer_id")
-        .repartition("customer_id")
-        .join(_segments(customers), "customer_id", "left")
-        .select("*", F.inline(F.array(*subsets)))
+
+    def is_first(within: Sequence[str], by: Sequence[str]) -> Column:
+        return F.row_number().over(Window.partitionBy("customer_id", *within).orderBy(*by)) == 1
+
+    # A cell counts a customer on just one of that customer's rows in it. This makes the counts additive, so the
+    # subtotals come from the finest cells, and no task keeps an entry for each customer and cell.
+    marked = monthly_totals(sales, "channel", "customer_id").repartition("customer_id")
+    marked = marked.withColumn("first_of_channel", is_first(["channel"], ["order_month"]))
+    marked = marked.withColumn("first_of_month", is_first(["order_month"], ["channel"]))
+    marked = marked.withColumn("first_of_all", is_first([], ["order_month", "channel"]))
+    segments = _segments(customers).withColumn("first_segment", is_first([], ["customer_segment"]))
+
+    def totals(all_months: bool, all_channels: bool, all_segments: bool) -> Column:
+        if all_months:
+            counted = F.col("first_of_all" if all_channels else "first_of_channel")
+        else:
+            counted = F.col("first_of_month") if all_channels else F.lit(True)
+        if all_segments:
+            counted &= F.coalesce("first_segment", F.lit(True))
+        flags = zip(CUBE_FLAGS.values(), (all_months, all_channels, all_segments))
+        versions = F.coalesce("versions", F.lit(1))
+        return F.struct(
+            *(F.lit(totalled).alias(flag) for flag, totalled in flags),
+            *(F.sum(F.col(name) * versions).alias(name) for name in ("total_revenue", "order_count")),
+            F.count_if(counted).alias("customers"),
+        )
+
+    subsets = F.array(*starmap(totals, product((False, True), repeat=len(CUBE_FLAGS))))
+    return (
+        marked.join(segments, "customer_id", "left")
+        .groupBy(*CUBE_FLAGS)
+        .agg(subsets.alias("subsets"))
+        .select(*CUBE_FLAGS, F.inline("subsets"))
         .withColumns({dimension: F.when(~F.col(flag), F.col(dimension)) for dimension, flag in CUBE_FLAGS.items()})
-        .groupBy("customer_id", *cell)
-        .agg(*(F.sum(F.col(name) * versions).alias(name) for name in ("total_revenue", "order_count")))
-    )
-    return per_customer.groupBy(*cell).agg(
-        F.sum("total_revenue").alias("total_revenue"),
-        F.sum("order_count").alias("order_count"),
-        (F.sum("total_revenue") / F.sum("order_count")).alias("avg_order_value"),
-        F.count("*").alias("unique_customers"),
+        .groupBy(*CUBE_FLAGS, *CUBE_FLAGS.values())
+        .agg(
+            F.sum("total_revenue").alias("total_revenue"),
+            F.sum("order_count").alias("order_count"),
+            (F.sum("total_revenue") / F.sum("order_count")).alias("avg_order_value"),
+            F.sum("customers").alias("unique_customers"),
+        )
     )
 
 

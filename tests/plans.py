@@ -1,5 +1,7 @@
 """Looking at how Spark runs a DataFrame."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +19,21 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and describe the plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def _operators(plan) -> Iterator:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    yield plan
+    children = plan.children()
+    below = [plan.plan()] if plan.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
+    for child in below:
+        yield from _operators(child)
+
+
+def metric_values(rows: DataFrame, name: str) -> list[int]:
+    """Run a DataFrame and give a metric, such as numOutputRows, of each operator that has it."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    metrics = (operator.metrics() for operator in _operators(execution.executedPlan()))
+    return [own.apply(name).value() for own in metrics if own.contains(name)]

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starloom.plans import audits, corrections, customers, revenue, star
 from starloom.schemas import CUSTOMER_CHANGES, RAW_ORDERS
 from tests.compare import assert_same_rows
+from tests.plans import metric_values
 from tests.rows import at, customer, day, order, table
 
 
@@ -48,3 +51,26 @@ def test_a_delivery_in_cents_or_without_a_column_has_drifted(spark):
     drifted = audits.delivery_drift(table(spark, RAW_ORDERS, rows)).where("drifted").select("batch_date", "trait")
     expected = [(8, "amount_klein"), (8, "amount_groß"), (15, "null_channel")]
     assert_same_rows(drifted, ((dt.date(2024, 1, date), trait) for date, trait in expected))
+
+
+def test_the_cube_counts_customers_exactly_without_a_row_per_customer_and_cell(spark):
+    sales = spark.range(10_000).selectExpr(
+        "CAST(id % 2000 AS STRING) AS customer_id",
+        "make_timestamp_ntz(2024, nullif(pmod(hash(id), 3), 0), 1, 0, 0, 0) AS order_date",
+        "CAST(nullif(pmod(hash(id, 1), 3), 0) AS STRING) AS channel",
+        "id + 1D AS amount",
+    )
+    segments = [None, "plus", "plus", "basis"]
+    versions = [customer(str(n), segment=segment) for n in range(100) for segment in segments[n % 3 : n % 5]]
+    known = table(spark, CUSTOMER_CHANGES, versions)
+    expected = (
+        sales.join(known, F.col("customer_id") == F.col("id"), "left")
+        .withColumns({"order_month": F.to_date("order_date"), "customer_segment": F.col("segment")})
+        .cube(*revenue.CUBE_FLAGS)
+        .agg(
+            *(F.grouping(dimension) == 1 for dimension in revenue.CUBE_FLAGS),
+            *(F.sum("amount"), F.count("*"), F.avg("amount"), F.count_distinct("customer_id")),
+        )
+    )
+    assert_same_rows(revenue.revenue_cube(sales, known), expected.collect())
+    assert max(metric_values(revenue.revenue_cube(sales, known), "numOutputRows")) <= 10_000
