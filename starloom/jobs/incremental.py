@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.files import exists, materialize
 from starloom.functions.columns import all_present, any_of
 from starloom.functions.dates import date_literal, month_start, timestamp_literal
-from starloom.operators.joins import find_hot_keys, join_null_safe, look_up, salted_join
+from starloom.operators.joins import find_hot_keys, join_null_safe, look_up, salted_join, split_by_keys
 from starloom.operators.versions import latest_versions
 from starloom.plans import corrections, customers, editorial, extracts, star
 from starloom.run import Run
@@ -31,8 +31,8 @@ from starloom.schemas import (
     RAW_ORDERS,
     Table,
 )
-from starloom.session import cached, one_row
-from starloom.sinks.parquet import in_partitions, replace_partitions
+from starloom.session import cached, default_settings, one_row
+from starloom.sinks.parquet import UNSORTED_WRITES, gathered, in_partitions, large_partitions, replace_partitions
 from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.parquet import conform, empty_table, read_table
@@ -202,37 +202,39 @@ def repair_late_customers(folder: str, source_customers: DataFrame, changes: Dat
     """Fill in segment and name on stored fact rows whose customer was only delivered later, among the changes.
 
     source_customers is the table that the fact was built from. Returns the rows that had no customer there, as they
-    are now stored, with the flag repaired.
+    are now stored, with the flag repaired. Of a large month, only the rows that may be among these are shuffled.
     """
-    spark = changes.sparkSession
+    spark, key, by_month = changes.sparkSession, ["customer_id"], FACT_ORDERS.partition_by
+    fact, late = read_table(spark, folder, FACT_ORDERS), F.col("late")
     usable = all_present(CUSTOMERS.required)
-    known = extracts.active_customers(source_customers.where(usable), ["id"]).distinct()
+    known = extracts.active_customers(source_customers.where(usable), ["id"]).distinct().toDF(*key)
     candidates = extracts.active_customers(changes.where(usable), ["id", "updated_at", "segment", "name"])
-    lookup = materialize(
-        latest_versions(candidates, "id", ["updated_at", "segment", "name"])
-        .select("id", F.struct("segment", "name").alias("late"))
-        .join(known.withColumn("known", F.lit(True)), "id", "full")
-        .withColumnRenamed("id", "customer_id"),
-        "late-customers",
-    )
-    hot = find_hot_keys(read_table(spark, folder, FACT_ORDERS), lookup, ["customer_id"], unique_right=True)
-    unmatched, late = F.col("known").isNull(), F.col("late")
-    late_customers = lookup.where(unmatched).drop("known")
-
-    def stored_with(partners: DataFrame, how: str, where: Column | None = None) -> DataFrame:
-        fact = read_table(spark, folder, FACT_ORDERS)
-        return salted_join(fact if where is None else fact.where(where), partners, ["customer_id"], how, hot=hot)
-
-    outdated = stored_with(late_customers, "inner").where(F.struct("customer_segment", "customer_name") != late)
-    if months := outdated.select(*FACT_ORDERS.partition_by).distinct().collect():
-        repaired = stored_with(late_customers, "left", in_partitions(months)).withColumns(
+    latest = latest_versions(candidates, "id", ["updated_at", "segment", "name"])
+    labels = latest.select("id", F.struct("segment", "name")).toDF(*key, "late")
+    unknown = fact.select(*key).distinct().join(known, key, "anti")
+    unmatched = materialize(unknown.join(labels, key, "left"), "late-customers")
+    late_customers = unmatched.where(late.isNotNull())
+    hot = find_hot_keys(fact, unmatched, key, unique_right=True)
+
+    def stored_with(partners: DataFrame) -> DataFrame:
+        likely, _ = split_by_keys(read_table(spark, folder, FACT_ORDERS), partners, key)
+        return salted_join(likely, partners, key, "inner", hot=hot, null_safe=True)
+
+    outdated = stored_with(late_customers).where(F.struct("customer_segment", "customer_name") != late)
+    if months := outdated.select(*by_month).distinct().collect():
+        rewritten = fact.where(in_partitions(months))
+        is_large = in_partitions(large_partitions(rewritten, by_month))
+        likely, unchanged = split_by_keys(rewritten.where(is_large), late_customers, key)
+        # A small month passes through the join whole, so that it stays one file.
+        repaired = salted_join(likely.union(rewritten.where(~is_large)), late_customers, key, hot=hot).withColumns(
             {
                 f"customer_{name}": F.when(late.isNotNull(), late[name]).otherwise(F.col(f"customer_{name}"))
                 for name in ("segment", "name")
             }
         )
-        rows = repaired.select(*FACT_ORDERS.columns)
-        replace_partitions(rows, folder, FACT_ORDERS.partition_by, FACT_ORDERS.small_partitions)
+        rows = gathered(repaired.select(*FACT_ORDERS.columns), by_month).union(unchanged)
+        with default_settings(spark, UNSORTED_WRITES):
+            replace_partitions(rows, folder, by_month)
     log.info("repaired fact rows in %d months", len(months))
 
-    return stored_with(lookup, "left").where(unmatched).select(*FACT_ORDERS.columns, late.isNotNull().alias("repaired"))
+    return stored_with(unmatched).select(*FACT_ORDERS.columns, late.isNotNull().alias("repaired"))

@@ -106,7 +106,8 @@ def fact_late_customer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, fill in the customers that arrived after their orders, and give the rows that lacked one."""
     inputs = Inputs(spark, data_dir)
     root = scratch_folder(spark, "fact")
-    publish(RUN.stamp(star.build_fact(inputs.orders(), inputs.active_customers())), root, schemas.FACT_ORDERS)
+    fact = star.build_fact(inputs.orders(), inputs.active_customers())
+    publish(RUN.stamp(fact), root, schemas.FACT_ORDERS, like_rows=star.order_months(inputs.orders()))
     folder = table_folder(root, schemas.FACT_ORDERS)
     unmatched = jobs.repair_late_customers(folder, inputs.source_customers(), inputs.customer_changes())
     return unmatched.select(

@@ -22,14 +22,15 @@ from starloom.sinks.warehouse import Mode, ParquetWarehouse, TableExistsError
 from starloom.sources.parquet import empty_table
 
 
-def _published(rows: DataFrame, table: schemas.Table) -> DataFrame:
-    return publish(RUN.stamp(rows), scratch_folder(rows.sparkSession, table.name), table)
+def _published(rows: DataFrame, table: schemas.Table, like_rows: DataFrame | None = None) -> DataFrame:
+    return publish(RUN.stamp(rows), scratch_folder(rows.sparkSession, table.name), table, like_rows)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order fact: valid orders with size band, calendar columns and their customer's segment and name."""
     inputs = Inputs(spark, data_dir)
-    return _published(star.build_fact(inputs.orders(), inputs.active_customers()), schemas.FACT_ORDERS)
+    fact = star.build_fact(inputs.orders(), inputs.active_customers())
+    return _published(fact, schemas.FACT_ORDERS, like_rows=star.order_months(inputs.orders()))
 
 
 FACT_ORDERS_SQL = f"SELECT *, {sql.AUDIT} FROM {sql.fact()}"

@@ -37,3 +37,20 @@ def metric_values(rows: DataFrame, name: str) -> list[int]:
     execution.toRdd().count()
     metrics = (operator.metrics() for operator in _operators(execution.executedPlan()))
     return [own.apply(name).value() for own in metrics if own.contains(name)]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a DataFrame and count the rows that all its shuffles move."""
+    return sum(metric_values(rows, "shuffleRecordsWritten"))
+
+
+def shuffles_before(monkeypatch, module: object, writer: str) -> dict[str, int]:
+    """From now on, note by folder the shuffled_rows of whatever a module hands to one of its writing functions."""
+    write, shuffled = getattr(module, writer), {}
+
+    def noting(rows: DataFrame, folder: str, *layout):
+        shuffled[folder] = shuffled.get(folder, 0) + shuffled_rows(rows)
+        return write(rows, folder, *layout)
+
+    monkeypatch.setattr(module, writer, noting)
+    return shuffled

@@ -10,10 +10,12 @@ from starloom import schemas
 from starloom.jobs import incremental as jobs
 from starloom.plans import customers, editorial, star
 from starloom.run import Run
+from starloom.session import default_settings
 from starloom.sinks.parquet import write_parquet
 from starloom.sinks.snapshots import Snapshots
-from starloom.sources.parquet import read_table
+from starloom.sources.parquet import conform, read_table
 from tests.compare import assert_same_rows
+from tests.plans import AT_SCALE, shuffled_rows, shuffles_before
 from tests.rows import article, at, customer, day, order, table
 
 RUN = Run(day("2024-02-29"), at("2024-02-29 03:00"))
@@ -120,6 +122,22 @@ def test_the_repair_touches_unmatched_rows_once_and_nothing_else(spark, folder):
     assert_same_rows(spark.read.parquet(folder).select("order_id", "customer_segment"), expected)
 
 
+def test_the_repair_shuffles_few_rows_of_a_large_month_and_keeps_a_small_one_in_one_file(spark, folder, monkeypatch):
+    stored = spark.range(260_000).selectExpr(
+        "id AS order_id", "nullif(id % 1000, 999) AS customer_id", "IF(id < 1000, NULL, 1) AS order_month"
+    )
+    write_parquet(conform(stored, schemas.FACT_ORDERS), folder, schemas.FACT_ORDERS.partition_by)
+    source, arrived = changes(spark, *(customer(str(n)) for n in range(2, 999))), changes(spark, customer("0"))
+    shuffled = shuffles_before(monkeypatch, jobs, "replace_partitions")
+    with default_settings(spark, AT_SCALE):
+        unmatched = jobs.repair_late_customers(folder, source, arrived)
+        assert shuffled[folder] < 5000 and shuffled_rows(unmatched) < 5000
+    expected = [("0", True, 260), ("1", False, 260), (None, False, 260)]
+    assert_same_rows(unmatched.groupBy("customer_id", "repaired").count(), expected)
+    assert_same_rows(spark.read.parquet(folder).groupBy("customer_segment").count(), [("plus", 260), (None, 259_740)])
+    assert sum(path.parent.name != "order_month=1" for path in data_files(folder)) == 1
+
+
 def assert_equals_rebuild(spark, state, delivered):
     current = editorial.current_articles(table(spark, schemas.RAW_ARTICLES, delivered))
     assert_same_rows(jobs.current_performance(state), star.article_performance(current).drop("batch_date"))

@@ -69,3 +69,20 @@ def test_enrich_suffixes_taken_names_and_matches_null_with_null(spark):
     assert enriched.columns == ["customer_id", "name", "name_customer", "city"]
     expected = [("1", "a", "x", "u"), ("1", "a", "y", "v"), (None, "b", "z", "w"), ("9", "c", None, None)]
     assert_same_rows(enriched, expected)
+
+
+def test_cleaning_within_the_join_does_not_change_the_result(spark, three_rows_are_hot):
+    sizes = {"both": (9, 4), "left": (9, 1), "right": (2, 3), "usual": (2, 2), "alone": (2, 0), None: (4, 3)}
+    left = frame(spark, "key string, a int", [(key, n // 2) for key, (size, _) in sizes.items() for n in range(size)])
+    right = frame(spark, "key string, b int", [(key, n) for key, (_, size) in sizes.items() for n in range(size)])
+    joined = joins.clean_and_join(left, right, ["key"], lambda rows: rows.distinct())
+    assert_same_rows(joined, left.distinct().join(right, "key", "left"))
+
+
+@pytest.mark.parametrize(("max_words", "most_let_through"), [(1 << 20, 300), (1, 10_000)])
+def test_a_split_by_keys_loses_no_partner_even_if_its_filter_is_full(spark, monkeypatch, max_words, most_let_through):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
+    rows = spark.range(10_000).selectExpr("CAST(nullif(id, 0) AS STRING) AS key", "id")
+    likely, others = joins.split_by_keys(rows, rows.where("id % 100 = 0"), ["key"])
+    assert_same_rows(likely.union(others), rows)
+    assert others.where("id % 100 = 0").isEmpty() and likely.count() <= most_let_through

@@ -11,12 +11,14 @@ from starloom import files
 from starloom.run import Days
 from starloom.schemas import FACT_ORDERS, INT, STRING, Table
 from starloom.session import default_settings
+from starloom.sinks import lake
 from starloom.sinks.lake import Zone, publish
 from starloom.sinks.parquet import replace_partitions, write_parquet
 from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import Mode, TableExistsError, mode_by_name
 from starloom.sources.parquet import conform
 from tests.compare import assert_same_rows
+from tests.plans import shuffles_before
 from tests.rows import at, day, frame
 
 MONTHLY = Table("monthly", {"month": INT, "value": STRING}, partition_by=("month",))
@@ -164,6 +166,14 @@ def test_a_stray_month_gets_one_file_while_a_dominant_month_is_split(spark, fold
     assert dominant > 2 and stray == 1
 
 
+def test_a_month_that_is_known_to_dominate_is_written_without_a_shuffle(spark, folder, monkeypatch):
+    months = spark.range(260_000, numPartitions=4).selectExpr("IF(id % 1000 = 0, NULL, 1) AS order_month")
+    rows, shuffled = conform(months, FACT_ORDERS), shuffles_before(monkeypatch, lake, "write_parquet")
+    stored = publish(rows, folder, FACT_ORDERS, like_rows=rows)
+    assert_same_rows(stored.groupBy("order_month").count(), [(None, 260), (1, 259_740)])
+    assert list(shuffled.values()) == [260] and len(stored.inputFiles()) == 4 + 1
+
+
 def test_reading_a_snapshot_lists_no_versions(spark, folder, monkeypatch):
     stored = Snapshots(spark, folder, MONTHLY)
     for version in range(6):

@@ -6,7 +6,10 @@ import pytest
 
 from starloom.plans import csv_star, editorial, star
 from starloom.schemas import ARTICLES, CUSTOMERS, RAW_ORDERS
+from starloom.session import default_settings
+from starloom.sources.parquet import conform
 from tests.compare import assert_same_rows
+from tests.plans import AT_SCALE, largest_share, shuffled_rows
 from tests.rows import NAN, article, at, customer, day, frame, order, table
 
 LOADED_AT = at("2024-01-15 03:00")
@@ -28,6 +31,17 @@ def test_two_customer_versions_double_an_order_and_one_without_email_matches_non
     assert_same_rows(fact.select("order_id", "customer_segment"), [("a", "plus"), ("a", "basis"), ("b", None)])
 
 
+def test_the_fact_shuffles_usual_orders_once_and_collapses_a_flood_of_copies_first(spark):
+    delivered = spark.range(60_000).selectExpr(
+        "least(id, 20000) AS order_id", "IF(id < 20000, id % 5000, -1) AS customer_id", "1 AS amount"
+    )
+    with default_settings(spark, AT_SCALE):
+        fact = star.build_fact(conform(delivered, RAW_ORDERS), table(spark, CUSTOMERS, [customer("7"), customer("-1")]))
+        assert_same_rows(fact.groupBy("customer_segment").count(), [(None, 19_996), ("plus", 5)])
+        assert largest_share(fact) < 0.2
+        assert shuffled_rows(fact) < 20_100
+
+
 def test_the_lake_groups_undated_orders_under_null(spark):
     orders = [
         order("a", order_date=None, channel=" WEB ", quantity=None),
