@@ -1,20 +1,25 @@
 """Merging the small files that repeated appends leave in a partitioned Parquet table."""
 
 import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_null_safe
+from starloom.operators.summaries import union_all
 from starloom.schemas import FACT_ORDERS, Table
-from starloom.sinks.parquet import in_partitions, replace_partitions
+from starloom.session import default_settings
+from starloom.sinks.parquet import UNSORTED_WRITES, in_partitions, replace_partitions
 
 log = logging.getLogger(__name__)
 
 TARGET_BYTES = 128 << 20
 # Merged files are smaller than their parts, so a first pass can cut a partition into too many.
 _MAX_PASSES = 3
+# Merging without a shuffle takes a scan per partition. To keep the plan small, only the largest partitions get one.
+_MAX_SCANS = 128
 
 
 def _scan(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -31,30 +36,59 @@ def partition_files(spark: SparkSession, folder: str, table: Table = FACT_ORDERS
 def compact(spark: SparkSession, folder: str, target_bytes: int = TARGET_BYTES, table: Table = FACT_ORDERS) -> int:
     """Rewrite the partitions whose files average under a quarter of the target or over twice it. Returns how many.
 
-    No row changes. Spark swaps a partition's files only after all new ones are written, so a compaction whose tasks
-    fail leaves the table as it was. Nothing else may write to the table meanwhile.
+    No row changes. Small files are merged by the tasks that read them, and files that are too large are split by a
+    shuffle. Spark swaps a partition's files only after all new ones are written, so a compaction whose tasks fail
+    leaves the table as it was. Nothing else may write to the table meanwhile.
     """
     worth = F.col("bytes") / target_bytes
-    is_untidy = (F.col("files") > F.ceil(4 * worth)) | (F.col("files") < worth / 2)
+    has_small_files = F.col("files") > F.ceil(4 * worth)
+    is_untidy = has_small_files | (F.col("files") < worth / 2)
     rewritten = set()
     for _ in range(_MAX_PASSES):
         untidy = spark.createDataFrame(partition_files(spark, folder, table).where(is_untidy).toArrow())
         if not (partitions := untidy.drop("files", "bytes").collect()):
             break
-        # One row per partition.
-        plan = F.broadcast(_with_file_numbers(untidy, table.partition_by, target_bytes))
-        rows = _scan(spark, folder, table).where(in_partitions(partitions))
-        # A row's origin spreads even equal rows, and stays the same when a task is retried.
-        placed = rows.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        file_number = (F.col("first_file") + F.pmod("origin", F.col("files"))).cast("int")
-        tasks = plan.agg(F.sum("files")).first()[0]
-        dealt = join_null_safe(placed, plan, table.partition_by, "inner").repartitionById(tasks, file_number)
-        replace_partitions(dealt.select(*table.columns), folder, table.partition_by)
+        sizes = untidy.where(has_small_files).select(F.struct(*table.partition_by), "bytes")
+        merged, rows = dict(sizes.orderBy(F.desc("bytes")).take(_MAX_SCANS)), _scan(spark, folder, table)
+        parts = [
+            rows.where(in_partitions([partition])).coalesce(math.ceil(size / target_bytes))
+            for partition, size in merged.items()
+        ]
+        if others := [partition for partition in partitions if partition not in merged]:
+            parts.append(_dealt_to_files(rows, others, untidy, table.partition_by, target_bytes))
+        with default_settings(spark, _merge_settings(target_bytes)):
+            replace_partitions(union_all(part.select(*table.columns) for part in parts), folder, table.partition_by)
         rewritten.update(partitions)
     log.info("compacted %d partitions of %s", len(rewritten), folder)
     return len(rewritten)
 
 
+def _merge_settings(target_bytes: int) -> dict[str, object]:
+    return {
+        **UNSORTED_WRITES,
+        # coalesce gives each new file equally many pieces of a scan, so the pieces must be alike in their true bytes.
+        "spark.sql.files.maxPartitionBytes": math.ceil(target_bytes / 4),
+        "spark.sql.files.openCostInBytes": math.ceil(target_bytes / 1024),
+        "spark.sql.files.minPartitionNum": 1,
+        # Otherwise Spark runs a union of parts that have one task each as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+
+
+def _dealt_to_files(
+    scan: DataFrame, partitions: Sequence[Row], sizes: DataFrame, keys: Sequence[str], target_bytes: int
+) -> DataFrame:
+    """The partitions' rows, shuffled into one task for each file that they should have."""
+    # One row per partition.
+    plan = F.broadcast(_with_file_numbers(sizes.where(in_partitions(partitions)), keys, target_bytes))
+    rows = scan.where(in_partitions(partitions))
+    # A row's origin spreads even equal rows, and stays the same when a task is retried.
+    placed = rows.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    file_number = (F.col("first_file") + F.pmod("origin", F.col("files"))).cast("int")
+    tasks = plan.agg(F.sum("files")).first()[0]
+    return join_null_safe(placed, plan, keys, "inner").repartitionById(tasks, file_number)
+
+
 def _with_file_numbers(partitions: DataFrame, keys: Sequence[str], target_bytes: int) -> DataFrame:
     """The files that each partition should have, and the number of its first among all."""
     wanted = partitions.select(*keys, F.ceil(F.col("bytes") / target_bytes).alias("files"))

@@ -17,6 +17,7 @@ from starloom.run import Days, Run
 from starloom.sinks.lake import Lake, publish
 from starloom.sinks.warehouse import ParquetWarehouse
 from tests.compare import assert_same_rows
+from tests.plans import shuffles_before
 from tests.rows import at, customer, day, order, table
 
 FIRST, SECOND = (Run(day(date), at("2024-01-20")) for date in ("2024-01-15", "2024-01-16"))
@@ -213,3 +214,19 @@ def test_compaction_merges_and_splits_only_where_needed_and_keeps_every_row(spar
     assert_same_rows(compaction.partition_files(spark, folder, layout).drop("bytes"), [(None, 1), (1, 1), (2, 4)])
     assert [path.parent.name for path in before if path.exists()] == ["month=1"]
     assert_same_rows(spark.read.parquet(folder), stored)
+
+
+# With too few scans, the smallest partition's 100 rows are shuffled, and so is its row in the plan of files.
+@pytest.mark.parametrize(("scans", "moved"), [(3, 0), (2, 100 + 1)])
+def test_compaction_merges_small_files_without_a_shuffle_in_a_task_per_file(spark, folder, monkeypatch, scans, moved):
+    layout = schemas.Table("t", {"value": schemas.LONG, "month": schemas.INT}, partition_by=("month",))
+    month = "IF(id % 9 = 0, NULL, CAST(id % 2 AS INT)) AS month"
+    rows = spark.range(900, numPartitions=6).selectExpr("xxhash64(id) AS value", month)
+    rows.write.parquet(folder, "append", "month")
+    monkeypatch.setattr(compaction, "_MAX_SCANS", scans, raising=False)
+    shuffled = shuffles_before(monkeypatch, compaction, "replace_partitions")
+    assert compaction.compact(spark, folder, table=layout) == 3
+    assert_same_rows(spark.read.parquet(folder), rows)
+    assert shuffled == {folder: moved}
+    tasks = [path.name.split("-")[1] for path in Path(folder).rglob("*.parquet")]
+    assert len(tasks) == len(set(tasks)) == 3
