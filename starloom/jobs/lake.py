@@ -111,15 +111,18 @@ def transform(spark: SparkSession, run: Run, input_path: str, output_path: str)
     for table in STAR:
         check_partition_columns(table.columns, table.partition_by)
 
-    def publish_stamped(rows: DataFrame, table: Table) -> DataFrame:
-        return publish(run.stamp(rows), output_path, table)
+    def publish_stamped(rows: DataFrame, table: Table, like_rows: DataFrame | None = None) -> DataFrame:
+        return publish(run.stamp(rows), output_path, table, like_rows)
 
     def publish_orders(customers: DataFrame) -> None:
-        staged = _read_staged(spark, input_path, ORDERS)
-        orders = _validation(staged, ORDERS)
-        valid = orders.rows.where(star.is_valid_order())
-        fact = publish_stamped(star.order_fact(valid, customers, star.hot_customers(staged, customers)), FACT_ORDERS)
-        orders.report()
+        staged, audits = _read_staged(spark, input_path, ORDERS), []
+
+        def audited(orders: DataFrame) -> DataFrame:
+            audits.append(_validation(orders, ORDERS))
+            return audits[-1].rows.where(star.is_valid_order())
+
+        fact = publish_stamped(star.validated_fact(staged, customers, audited), FACT_ORDERS, star.order_months(staged))
+        AuditedCleaning.report(*audits)
         publish_stamped(star.daily_revenue(fact), AGG_DAILY_REVENUE)
 
     def publish_commerce() -> None:

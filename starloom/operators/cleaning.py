@@ -7,6 +7,7 @@ most columns are filled (mostly_filled). Both are conditions, so every operator
 import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,8 +160,9 @@ class AuditedCleaning:
         self._measured = Measured(count_copies(rows), [*cleaning_measures(complete), *null_measures(required)])
         self.rows = self._measured.rows.where(complete).drop("copies")
 
-    def report(self) -> dict[str, int]:
-        """Log and return the counts of cleaning_measures and null_measures."""
-        counts = self._measured.values()
+    def report(self, *other_parts: Self) -> dict[str, int]:
+        """Log and return the counts of cleaning_measures and null_measures, summed with the table's other parts."""
+        measured = [part._measured.values() for part in (self, *other_parts)]
+        counts = {name: sum(values[name] for values in measured) for name in measured[0]}
         log.info("cleaned %s: %s", self.name, counts)
         return counts

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -14,10 +15,12 @@ from starloom.jobs import lake as jobs
 from starloom.jobs.catch_up import catch_up
 from starloom.jobs.csv_load import ServiceUnavailableError, load_typed_csv, run_csv_load
 from starloom.run import Days, Run
+from starloom.session import default_settings
 from starloom.sinks.lake import Lake, publish
 from starloom.sinks.warehouse import ParquetWarehouse
+from starloom.sources.parquet import conform
 from tests.compare import assert_same_rows
-from tests.plans import shuffles_before
+from tests.plans import AT_SCALE, shuffled_rows, shuffles_before
 from tests.rows import at, customer, day, order, table
 
 FIRST, SECOND = (Run(day(date), at("2024-01-20")) for date in ("2024-01-15", "2024-01-16"))
@@ -230,3 +233,38 @@ def test_compaction_merges_small_files_without_a_shuffle_in_a_task_per_file(spar
     assert shuffled == {folder: moved}
     tasks = [path.name.split("-")[1] for path in Path(folder).rglob("*.parquet")]
     assert len(tasks) == len(set(tasks)) == 3
+
+
+def transform_many_orders(spark, folder: str) -> dict[str, int]:
+    """300,000 orders and 1,000 repeats. A customer has 5% of them, 1% have none, and one in 999 has no date."""
+    delivered = spark.range(301_000).selectExpr(
+        "id % 300000 AS order_id",
+        "CASE WHEN order_id % 20 = 0 THEN -1 WHEN order_id % 100 <> 1 THEN order_id END AS customer_id",
+        "1 AS amount",
+        "IF(order_id % 999 = 0, NULL, TIMESTAMP_NTZ '2024-01-15') AS order_date",
+    )
+    publish(conform(delivered, schemas.ORDERS), f"{folder}/in", schemas.ORDERS)
+    publish(table(spark, schemas.CUSTOMERS, [customer("-1"), customer("2")]), f"{folder}/in", schemas.CUSTOMERS)
+    with default_settings(spark, AT_SCALE):
+        return dict(jobs.transform(spark, FIRST, f"{folder}/in", f"{folder}/out").collect())
+
+
+def test_the_transform_shuffles_most_orders_once_on_their_way_to_the_fact(spark, folder, monkeypatch):
+    write, written = DataFrameWriter.parquet, {}
+
+    def noting(writer, path):
+        written[path] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    assert transform_many_orders(spark, folder)["fact_orders"] == 297_000
+    with default_settings(spark, AT_SCALE):
+        assert shuffled_rows(written[f"{folder}/out/table=fact_orders"]) < 350_000
+
+
+def test_the_transform_reports_each_order_once_however_the_orders_are_divided(spark, folder, caplog):
+    with caplog.at_level(logging.INFO, "starloom"):
+        transform_many_orders(spark, folder)
+    (counts,) = (record.args[1] for record in caplog.records if record.getMessage().startswith("cleaned orders"))
+    names = ("rows_before", "repeats", "incomplete", "missing_customer_id", "rows_after")
+    assert [counts[name] for name in names] == [301_000, 1000, 3000, 3000, 297_000]
