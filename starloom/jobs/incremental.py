@@ -31,8 +31,8 @@ from starloom.schemas import (
     RAW_ORDERS,
     Table,
 )
-from starloom.session import cached, default_settings, one_row
-from starloom.sinks.parquet import UNSORTED_WRITES, gathered, in_partitions, large_partitions, replace_partitions
+from starloom.session import cached, one_row
+from starloom.sinks.parquet import gathered, in_partitions, large_partitions, replace_partitions
 from starloom.sinks.snapshots import Snapshots
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.parquet import conform, empty_table, read_table
@@ -233,8 +233,7 @@ def repair_late_customers(folder: str, source_customers: DataFrame, changes: Dat
             }
         )
         rows = gathered(repaired.select(*FACT_ORDERS.columns), by_month).union(unchanged)
-        with default_settings(spark, UNSORTED_WRITES):
-            replace_partitions(rows, folder, by_month)
+        replace_partitions(rows, folder, by_month)
     log.info("repaired fact rows in %d months", len(months))
 
     return stored_with(unmatched).select(*FACT_ORDERS.columns, late.isNotNull().alias("repaired"))
